@@ -183,3 +183,127 @@ def orphan_location_refs(spark: SparkSession, root: str) -> DataFrame:
     tables = {n: read_table(spark, root, n)
               for n in ("fetch_requests", "archive_responses", "daily_observations")}
     return quality.orphan_location_refs(read_table(spark, root, "locations"), tables)
+
+
+# Landed files -------------------------------------------------------------
+
+def _lines(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "landed_csv_lines")
+
+
+def file_glob_scan(spark: SparkSession, root: str) -> DataFrame:
+    from meteolake.sources import landed
+    return landed.file_glob_scan(_lines(spark, root))
+
+
+def year_from_file_name(spark: SparkSession, root: str) -> DataFrame:
+    from meteolake.sources import landed
+    return landed.with_file_year(landed.file_glob_scan(_lines(spark, root))).select(
+        "file_path", "file_name", "year")
+
+
+def csv_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Typed rows of accepted files; rejected files are listed, with their
+    reason, in a table of the run's workspace."""
+    from meteolake.session import new_workspace
+    from meteolake.sources import landed
+    scan = landed.csv_scan(_lines(spark, root))
+    scan.rejected.write.parquet(f"{new_workspace(spark, 'csv-scan')}/rejected_files")
+    return scan.rows
+
+
+def validate_csv_headers(spark: SparkSession, root: str) -> DataFrame:
+    from meteolake.sources import landed
+    return landed.validate_csv_headers(_lines(spark, root))
+
+
+def skip_loaded_years(spark: SparkSession, root: str) -> DataFrame:
+    from meteolake.operators import requests
+    return requests.skip_loaded_years(_lines(spark, root), _raw(spark, root))
+
+
+def load_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    from meteolake.operators import requests
+    return requests.load_reconciliation(_lines(spark, root), _raw(spark, root))
+
+
+# Archive requests and responses -------------------------------------------
+
+# Public endpoint of the historical daily weather archive.
+ARCHIVE_BASE = "https://archive-api.open-meteo.com/v1/archive"
+
+
+def _responses(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "archive_responses")
+
+
+def _requests(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "fetch_requests")
+
+
+def parse_daily_json(spark: SparkSession, root: str) -> DataFrame:
+    """Status of every response; responses that are not ok are quarantined
+    in a table of the run's workspace."""
+    from meteolake.session import new_workspace
+    from meteolake.sources import archive
+    ws = new_workspace(spark, "responses")
+    classified = archive.classify_responses(_responses(spark, root)).drop("_v")
+    classified.write.partitionBy("status").parquet(f"{ws}/classified")
+    stored = spark.read.parquet(f"{ws}/classified")
+    return stored.select("response_id", "status", "n_days")
+
+
+def arrays_to_rows(spark: SparkSession, root: str) -> DataFrame:
+    from meteolake.sources import archive
+    return archive.arrays_to_rows(_responses(spark, root))
+
+
+def latest_response_per_request(spark: SparkSession, root: str) -> DataFrame:
+    from meteolake.sources import archive
+    return archive.latest_response_per_request(_responses(spark, root))
+
+
+def request_status_report(spark: SparkSession, root: str) -> DataFrame:
+    from meteolake.operators import requests
+    return requests.request_status_report(_requests(spark, root), _responses(spark, root),
+                                          _lines(spark, root))
+
+
+def trailing_year_requests(spark: SparkSession, root: str,
+                           as_of: dt.date = dt.date(2025, 6, 1), n: int = 5) -> DataFrame:
+    from meteolake.operators import requests
+    return requests.trailing_year_requests(read_table(spark, root, "locations"), as_of, n)
+
+
+def request_url(spark: SparkSession, root: str, base: str = ARCHIVE_BASE) -> DataFrame:
+    from meteolake.functions.names import request_url as url
+    return _requests(spark, root).select("request_id", url(base).alias("url"))
+
+
+def yearly_target_names(spark: SparkSession, root: str) -> DataFrame:
+    from meteolake.operators import requests
+    return requests.yearly_target_names(_requests(spark, root))
+
+
+def skip_landed_requests(spark: SparkSession, root: str) -> DataFrame:
+    from meteolake.operators import requests
+    return requests.skip_landed_requests(_requests(spark, root), _lines(spark, root)).select(
+        "request_id", "location_id", "year")
+
+
+def archive_vs_landed_diff(spark: SparkSession, root: str) -> DataFrame:
+    from meteolake.operators import requests
+    return requests.archive_vs_landed_diff(_responses(spark, root), _lines(spark, root))
+
+
+def archive_fetch(spark: SparkSession, root: str, base: str = ARCHIVE_BASE) -> DataFrame:
+    """Fetch every request, answered from the recorded archive responses
+    (the same call takes ``archive.http_transport()`` to go to the network)."""
+    from meteolake.sources import archive
+    return archive.archive_fetch(_requests(spark, root), base,
+                                 archive.recorded_transport(_responses(spark, root)))
+
+
+def location_catalog_dedupe(spark: SparkSession, root: str) -> DataFrame:
+    from meteolake.operators.locations import location_catalog_dedupe as dedupe
+    return dedupe(read_table(spark, root, "locations"))
