@@ -247,7 +247,7 @@ def parse_daily_json(spark: SparkSession, root: str) -> DataFrame:
     from meteolake.session import new_workspace
     from meteolake.sources import archive
     ws = new_workspace(spark, "responses")
-    classified = archive.classify_responses(_responses(spark, root)).drop("_v")
+    classified = archive.classify_responses(_responses(spark, root)).drop("_items")
     classified.write.partitionBy("status").parquet(f"{ws}/classified")
     stored = spark.read.parquet(f"{ws}/classified")
     return stored.select("response_id", "status", "n_days")
@@ -307,3 +307,55 @@ def archive_fetch(spark: SparkSession, root: str, base: str = ARCHIVE_BASE) -> D
 def location_catalog_dedupe(spark: SparkSession, root: str) -> DataFrame:
     from meteolake.operators.locations import location_catalog_dedupe as dedupe
     return dedupe(read_table(spark, root, "locations"))
+
+
+# Stored statistics and the climatology ------------------------------------
+
+def _warehouse(spark: SparkSession, name: str):
+    from meteolake.plans.warehouse import Warehouse
+    from meteolake.session import new_workspace
+    return Warehouse(spark, new_workspace(spark, name))
+
+
+def _years_present(raw: DataFrame) -> list[int]:
+    """Calendar years of the raw dates (a small set, one value per year)."""
+    from pyspark.sql import functions as F
+    return sorted(r.y for r in raw.where(F.col("date").isNotNull())
+                  .select(F.year("date").alias("y")).distinct().collect())
+
+
+def rebuild_year_stats(spark: SparkSession, root: str, target_year: int = 2020) -> DataFrame:
+    from meteolake.plans import statistics
+    return statistics.rebuild_year_stats(spark, _warehouse(spark, "stats"), _raw(spark, root), target_year)
+
+
+def _built_warehouse(spark: SparkSession, root: str):
+    from meteolake.plans import statistics
+    wh, raw = _warehouse(spark, "stats"), _raw(spark, root)
+    statistics.rebuild_years(spark, wh, raw, _years_present(raw))
+    return wh
+
+
+def yearly_tables_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Statistics of 2020-2024 after every year present in the raw dates was built."""
+    from meteolake.plans import statistics
+    return statistics.yearly_tables_scan(_built_warehouse(spark, root))
+
+
+def climatology_refresh(spark: SparkSession, root: str) -> DataFrame:
+    from meteolake.plans import statistics
+    return statistics.climatology_refresh(spark, _built_warehouse(spark, root))
+
+
+def backfill_years(spark: SparkSession, root: str) -> DataFrame:
+    from meteolake.plans import statistics
+    return statistics.backfill_years(spark, _warehouse(spark, "stats"), _raw(spark, root))
+
+
+def export_climatology_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Backfill the default years, then export the climatology as one CSV."""
+    from meteolake.plans import statistics
+    wh = _warehouse(spark, "stats")
+    statistics.backfill_years(spark, wh, _raw(spark, root))
+    rows, _count = statistics.export_climatology_csv(spark, wh, wh.path("export/climatology_csv"))
+    return rows

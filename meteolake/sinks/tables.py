@@ -18,16 +18,26 @@ def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
+def path_exists(spark: SparkSession, location: str) -> bool:
+    """Whether ``location`` exists on its file system (a metadata call)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
 def create_table_if_absent(spark: SparkSession, name: str, schema: T.StructType, location: str,
                            partition_by: Sequence[str] = ()) -> None:
     """Create a Parquet table at ``location`` unless ``name`` exists; an
-    existing table (and its rows) is left alone.  Partitions already stored
-    at the location are registered."""
+    existing table (and its rows) is left alone.  When the table is
+    registered over a folder that already holds data (a new session), its
+    partitions are recovered from the folders."""
+    if spark.catalog.tableExists(name):
+        return
     parts = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(schema)}) USING parquet {parts} LOCATION '{location}'"
     )
-    if partition_by:
+    if partition_by and path_exists(spark, location):
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
 
 

@@ -14,20 +14,50 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meteolake.functions.names import request_url
-from meteolake.functions.payload import day_items, parsed_body, payload_status
+from meteolake.functions.payload import (
+    daily_arrays,
+    day_columns,
+    day_items,
+    looks_like_object,
+    parsed_body,
+    payload_status,
+    typed_body,
+    typed_day_items,
+    typed_status,
+)
 from meteolake.schemas import SOURCE_MEASURES
 
 
 def classify_responses(responses: DataFrame) -> DataFrame:
-    """The responses with ``status`` (see ``payload_status``), ``n_days`` for
-    ok payloads, and the parsed body ``_v`` for later extraction."""
-    with_v = responses.withColumn("_v", parsed_body("body"))
-    status = payload_status("http_status", "body", "_v")
-    return with_v.withColumn("status", status).withColumn(
-        "n_days",
-        F.when(F.col("status") == "ok",
-               F.array_size(F.try_variant_get("_v", "$.daily.time", "array<variant>"))).cast("int"),
+    """The responses with ``status`` (http_error, no_body, invalid_json,
+    no_daily, uneven_arrays, bad_value or ok), ``n_days`` and, for ok
+    payloads, ``_items``: the zipped day arrays.
+
+    The typed parse decides every body it can read; only the bodies it
+    rejects are parsed again as VARIANT to name the problem.
+    """
+    j = responses.withColumn("_j", F.when(
+        (F.col("http_status") == 200) & looks_like_object("body"), typed_body("body")))
+    needs_variant = (F.col("http_status") == 200) & F.col("body").isNotNull() & (
+        F.col("_j").isNull() | F.col("_j._corrupt").isNotNull())
+    v = j.withColumn("_v", F.when(needs_variant, parsed_body("body")))
+    a = v.withColumn("_a", daily_arrays("_v"))
+    status = (
+        F.when(F.col("http_status") != 200, "http_error")
+        .when(F.col("body").isNull(), "no_body")
+        .when(~needs_variant, typed_status("_j"))
+        .otherwise(payload_status("http_status", "body", "_v", "_a"))
     )
+    items = (
+        F.when(~needs_variant, typed_day_items("_j"))
+        .otherwise(day_items("_v"))
+    )
+    classified = a.withColumn("status", status)
+    return classified.select(
+        *responses.columns, "status",
+        F.when(F.col("status") == "ok", items).alias("_items"),
+    ).select(*responses.columns, "status",
+             F.when(F.col("status") == "ok", F.size("_items")).cast("int").alias("n_days"), "_items")
 
 
 def parse_daily_json(responses: DataFrame) -> DataFrame:
@@ -37,10 +67,15 @@ def parse_daily_json(responses: DataFrame) -> DataFrame:
 
 def arrays_to_rows(responses: DataFrame) -> DataFrame:
     """One row per array position of every ok response."""
-    ok = classify_responses(responses).where(F.col("status") == "ok")
-    return ok.select(
-        "response_id", "request_id", "location_id", "year", F.inline(day_items("_v"))
-    ).select("response_id", "day_index", "request_id", "location_id", "year", "time", *SOURCE_MEASURES)
+    # Non-ok responses carry no items (filtering on status instead would
+    # copy the whole classification into the pushed-down filter).
+    # The outer explode keeps Spark from inferring a filter on the items,
+    # which it would push below the classification and so compute it twice.
+    return classify_responses(responses).select(
+        "response_id", "request_id", "location_id", "year",
+        F.posexplode_outer("_items").alias("day_index", "_d"),
+    ).where(F.col("_d").isNotNull()).select("response_id", F.col("day_index").cast("int"), "request_id", "location_id", "year",
+             *day_columns("_d"))
 
 
 def _newest(*cols):
@@ -64,10 +99,14 @@ def latest_ok_answers(responses: DataFrame, keys=("location_id", "year")) -> Dat
     The winner is chosen by a partially aggregated ``max_by`` that carries the
     parsed arrays, so at most one candidate per key leaves each map task.
     """
-    ok = classify_responses(responses).where(F.col("status") == "ok")
-    best = F.max_by(F.struct("response_id", "request_id", day_items("_v").alias("items")), _newest())
-    return ok.groupBy(*keys).agg(best.alias("_b")).select(
-        *keys, "_b.response_id", "_b.request_id", "_b.items"
+    c = classify_responses(responses)
+    # max_by skips rows whose ordering is null: only ok responses compete.
+    newest_ok = F.when(F.col("status") == "ok", _newest())
+    best = F.max_by(F.struct("response_id", "request_id", F.col("_items").alias("items")), newest_ok)
+    return (
+        c.groupBy(*keys).agg(best.alias("_b"))
+        .where(F.col("_b").isNotNull())
+        .select(*keys, "_b.response_id", "_b.request_id", "_b.items")
     )
 
 
@@ -75,14 +114,15 @@ def latest_answers(responses: DataFrame, keys=("location_id", "year")) -> DataFr
     """Per key, the latest response whatever its status, with its status and
     (for ok payloads) its day items."""
     c = classify_responses(responses)
-    items = F.when(F.col("status") == "ok", day_items("_v"))
-    best = F.max_by(F.struct("response_id", "status", items.alias("items")), _newest())
+    best = F.max_by(F.struct("response_id", "status", F.col("_items").alias("items")), _newest())
     return c.groupBy(*keys).agg(best.alias("_b")).select(*keys, "_b.response_id", "_b.status", "_b.items")
 
 
 def explode_items(answers: DataFrame, keys=("location_id", "year")) -> DataFrame:
-    """One row per day item of each answer."""
-    return answers.select(*keys, "response_id", F.inline("items"))
+    """One row per day item of each answer, with its 0-based ``day_index``."""
+    return answers.select(
+        *keys, "response_id", F.posexplode("items").alias("day_index", "_d")
+    ).select(*keys, "response_id", F.col("day_index").cast("int"), *day_columns("_d"))
 
 
 # --- Fetching ---------------------------------------------------------------

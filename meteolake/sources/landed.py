@@ -128,7 +128,7 @@ def csv_scan(lines: DataFrame) -> CsvScan:
 
     def field(name: str) -> Column:
         pos = F.array_position(F.col("names"), name)
-        return F.when(pos > 0, F.element_at(fields, pos.cast("int")))
+        return F.when(pos > 0, F.try_element_at(fields, pos.cast("int")))
 
     raw_time = field("time")
     raw_measures = [field(m) for m in SOURCE_MEASURES]
