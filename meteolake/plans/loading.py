@@ -84,8 +84,12 @@ def incremental_load(spark: SparkSession, lines: DataFrame, raw_table: str,
     skipped and rejected files), then the chosen files are appended, so the
     report and the appended rows agree.  Returns the appended rows.
     """
+    # Another session (a stream's micro-batches) may have appended since this
+    # session last listed the table's files.
+    spark.catalog.refreshTable(raw_table)
     stamp = spark.sql("SELECT current_timestamp() AS t").first().t
     decide_files(lines, spark.table(raw_table)).write.mode("errorifexists").parquet(report_path)
     decisions = spark.read.parquet(report_path)
     write_atomic_per_file(rows_to_load(lines, decisions, stamp), raw_table)
+    spark.catalog.refreshTable(raw_table)
     return spark.table(raw_table).where(F.col("loaded_at") == F.lit(stamp)).select(*RAW_COLUMNS)

@@ -92,24 +92,31 @@ def latest_response_per_request(responses: DataFrame) -> DataFrame:
     )
 
 
-def latest_ok_answers(responses: DataFrame, keys=("location_id", "year")) -> DataFrame:
-    """Per key, the ok response with the greatest fetched_at (then
-    response_id), with its parsed day items.
+def best_ok_answers(classified: DataFrame, keys=("location_id", "year")) -> DataFrame:
+    """Per key, among classified responses, the ok one with the greatest
+    fetched_at (then response_id), with its day items.
 
     The winner is chosen by a partially aggregated ``max_by`` that carries the
     parsed arrays, so at most one candidate per key leaves each map task.
     """
-    c = classify_responses(responses)
-    # max_by skips rows whose ordering is null: only ok responses compete.
+    # max_by skips rows whose ordering is null: only ok responses compete
+    # (filtering on status instead would copy the whole classification into
+    # the pushed-down filter).
     newest_ok = F.when(F.col("status") == "ok", _newest())
-    best = F.max_by(F.struct("response_id", "request_id", F.col("_items").alias("items")), newest_ok)
+    best = F.max_by(F.struct("response_id", "request_id", "fetched_at", F.col("_items").alias("items")),
+                    newest_ok)
     return (
-        c.groupBy(*keys).agg(best.alias("_b"))
+        classified.groupBy(*keys).agg(best.alias("_b"))
         .where(F.col("_b").isNotNull())
-        .select(*keys, "_b.response_id", "_b.request_id", "_b.items")
+        .select(*keys, "_b.response_id", "_b.request_id", "_b.fetched_at", "_b.items")
     )
 
 
+def latest_ok_answers(responses: DataFrame, keys=("location_id", "year")) -> DataFrame:
+    """Per key, the latest ok response with its parsed day items."""
+    return best_ok_answers(classify_responses(responses), keys)
+
+
 def latest_answers(responses: DataFrame, keys=("location_id", "year")) -> DataFrame:
     """Per key, the latest response whatever its status, with its status and
     (for ok payloads) its day items."""
