@@ -173,3 +173,17 @@ UNION ALL
 SELECT 'daily_observations', location_id, count(*) FROM daily_observations
 WHERE location_id NOT IN (SELECT location_id FROM locations) GROUP BY 2
 """
+
+LOCATION_SERIES_SUMMARY_SQL = """
+WITH s AS (
+  SELECT location_id, member, min(date) AS first_date, max(date) AS last_date, count(*) AS n_rows,
+         count(DISTINCT date) AS n_dates,
+         count(*) FILTER (WHERE temperature_min IS NULL OR temperature_max IS NULL OR precipitation IS NULL)
+           AS n_null_rows,
+         count(DISTINCT source_file) AS n_files
+  FROM daily_observations GROUP BY 1, 2)
+SELECT s.location_id, s.member,
+       regexp_replace(l.name, '^[\\s\\pZ]+|[\\s\\pZ]+$', '', 'g') AS name,
+       first_date, last_date, n_rows, n_dates, n_null_rows, n_files
+FROM s LEFT JOIN locations l USING (location_id)
+"""

@@ -143,3 +143,47 @@ def archive_vs_landed_diff(responses: DataFrame, lines: DataFrame) -> DataFrame:
         .when(differs, "different")
     )
     return joined.select(*keys, "time", status.alias("status")).where(F.col("status").isNotNull())
+
+
+# DuckDB statements stating what the operators above return.
+_LANDED_PATH = "'landing/loc=' || CAST(location_id AS VARCHAR) || '/weather_' || CAST(year AS VARCHAR) || '.csv'"
+
+YEARLY_TARGET_NAMES_SQL = f"""
+SELECT request_id, 'weather_' || CAST(year AS VARCHAR) || '.csv' AS file_name,
+       {_LANDED_PATH} AS file_path, 'weather_meta_' || CAST(year AS VARCHAR) AS stats_name
+FROM fetch_requests
+"""
+
+SKIP_LANDED_REQUESTS_SQL = f"""
+SELECT request_id, location_id, year FROM fetch_requests
+WHERE {_LANDED_PATH} NOT IN (SELECT file_path FROM landed_csv_lines)
+"""
+
+SKIP_LOADED_YEARS_SQL = """
+WITH files AS (
+  SELECT file_path,
+         CAST(regexp_extract(file_path, '(^|/)loc=([0-9]+)(/|$)', 2) AS BIGINT) AS location_id,
+         COALESCE(TRY_CAST(NULLIF(regexp_extract(file_path, '(^|/)member=([0-9]+)(/|$)', 2), '') AS INTEGER), 0)
+           AS member,
+         CASE WHEN regexp_full_match(split_part(regexp_extract(file_path, '_([^_/]*)$', 1), '.', 1), '[0-9]{1,9}')
+              THEN CAST(split_part(regexp_extract(file_path, '_([^_/]*)$', 1), '.', 1) AS INTEGER) END AS year
+  FROM (SELECT DISTINCT file_path FROM landed_csv_lines)
+  WHERE starts_with(regexp_extract(file_path, '[^/]*$'), 'weather_')
+    AND suffix(regexp_extract(file_path, '[^/]*$'), '.csv'))
+SELECT file_path, location_id, member, year FROM files f
+WHERE year IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM daily_observations d
+  WHERE d.location_id = f.location_id AND d.member = f.member AND d.year = f.year)
+"""
+
+TRAILING_YEAR_REQUESTS_SQL = """
+SELECT location_id, CAST(y AS INTEGER) AS year, lat, lon FROM locations, range(2020, 2025) AS t(y)
+"""
+
+LATEST_RESPONSE_PER_REQUEST_SQL = """
+SELECT request_id, response_id, http_status, fetched_at, n_responses FROM (
+  SELECT request_id, response_id, http_status, fetched_at,
+         count(*) OVER (PARTITION BY request_id) AS n_responses,
+         row_number() OVER (PARTITION BY request_id ORDER BY fetched_at DESC, response_id DESC) AS rn
+  FROM archive_responses) WHERE rn = 1
+"""

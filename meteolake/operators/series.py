@@ -122,3 +122,36 @@ FROM (SELECT location_id, member, date,
       FROM (SELECT DISTINCT location_id, member, date FROM daily_observations WHERE date IS NOT NULL))
 WHERE nxt - date > 1
 """
+
+LONGEST_DRY_SPELL_SQL = f"""
+WITH valid_days AS ({VALID_CURRENT_ROWS_SQL}),
+k AS (SELECT location_id, member, CAST(year(date) AS INTEGER) AS y, date, precipitation FROM valid_days),
+yrs AS (SELECT DISTINCT location_id, member, y FROM k),
+dry AS (
+  SELECT *, date - CAST(row_number() OVER (PARTITION BY location_id, member, y ORDER BY date) AS INTEGER) AS grp
+  FROM k WHERE precipitation IS NOT NULL AND precipitation < 1.0),
+runs AS (SELECT location_id, member, y, count(*) AS len, min(date) AS start FROM dry
+         GROUP BY location_id, member, y, grp),
+best AS (SELECT *, row_number() OVER (PARTITION BY location_id, member, y ORDER BY len DESC, start) AS rn
+         FROM runs)
+SELECT yrs.location_id, yrs.member, yrs.y AS year,
+       CAST(COALESCE(b.len, 0) AS INTEGER) AS longest_dry_days, b.start AS spell_start
+FROM yrs LEFT JOIN (SELECT * FROM best WHERE rn = 1) b USING (location_id, member, y)
+"""
+
+MISSING_DAY_FILL_SQL = f"""
+WITH valid_days AS ({VALID_CURRENT_ROWS_SQL}),
+b AS (
+  SELECT location_id, member, date,
+         CAST(temperature_min AS DOUBLE) AS lo0, CAST(temperature_max AS DOUBLE) AS hi0,
+         lead(date) OVER w AS d1,
+         lead(CAST(temperature_min AS DOUBLE)) OVER w AS lo1,
+         lead(CAST(temperature_max AS DOUBLE)) OVER w AS hi1
+  FROM valid_days WINDOW w AS (PARTITION BY location_id, member ORDER BY date)),
+g AS (SELECT *, CAST(d1 - date AS INTEGER) AS span FROM b WHERE d1 - date BETWEEN 2 AND 8),
+e AS (SELECT *, unnest(range(1, span)) AS i FROM g)
+SELECT location_id, member, CAST(date + CAST(i AS INTEGER) AS DATE) AS date,
+       lo0 + (lo1 - lo0) * (i / span) AS temperature_min,
+       hi0 + (hi1 - hi0) * (i / span) AS temperature_max
+FROM e
+"""

@@ -105,3 +105,16 @@ def export_climatology_csv(spark: SparkSession, wh: Warehouse, path: str) -> tup
     schema = ", ".join(f"{c} {t}" for c, t in zip(
         CLIMATOLOGY_COLUMNS, ("bigint", "int", "double", "double", "double")))
     return spark.read.schema(schema).option("header", True).csv(path), n
+
+
+# DuckDB statements stating what the stored tables hold after the jobs above
+# ran over the raw table (statistics built for every year present).
+YEARLY_TABLES_SCAN_SQL = """
+SELECT * FROM ({stats}) WHERE year BETWEEN 2020 AND 2024
+""".format(stats=monthly.MONTHLY_STATS_ALL_YEARS_SQL)
+
+CLIMATOLOGY_OF_LISTED_YEARS_SQL = """
+SELECT location_id, month, avg(avg_temp_min) AS avg_temp_min,
+       avg(avg_temp_max) AS avg_temp_max, avg(avg_precip) AS avg_precip
+FROM ({scan}) GROUP BY 1, 2
+""".format(scan=YEARLY_TABLES_SCAN_SQL)

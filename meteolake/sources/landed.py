@@ -176,3 +176,53 @@ def csv_scan(lines: DataFrame) -> CsvScan:
 def landed_paths(lines: DataFrame) -> DataFrame:
     """Distinct landed file paths, whatever their names or contents."""
     return lines.select("file_path").distinct()
+
+
+# DuckDB statements over the landed lines stating what the functions above return.
+_GLOB_FILES = """
+SELECT file_path, regexp_extract(file_path, '[^/]*$') AS file_name
+FROM (SELECT DISTINCT file_path FROM landed_csv_lines)
+WHERE starts_with(regexp_extract(file_path, '[^/]*$'), 'weather_')
+  AND suffix(regexp_extract(file_path, '[^/]*$'), '.csv')
+"""
+
+FILE_GLOB_SCAN_SQL = f"""
+SELECT file_path, file_name,
+       TRY_CAST(NULLIF(regexp_extract(file_path, '(^|/)loc=([0-9]+)(/|$)', 2), '') AS BIGINT) AS location_id,
+       COALESCE(TRY_CAST(NULLIF(regexp_extract(file_path, '(^|/)member=([0-9]+)(/|$)', 2), '') AS INTEGER), 0)
+         AS member
+FROM ({_GLOB_FILES})
+"""
+
+YEAR_FROM_FILE_NAME_SQL = f"""
+SELECT file_path, file_name,
+       CASE WHEN regexp_full_match(split_part(regexp_extract(file_name, '_([^_]*)$', 1), '.', 1), '[0-9]{{1,9}}')
+            THEN CAST(split_part(regexp_extract(file_name, '_([^_]*)$', 1), '.', 1) AS INTEGER) END AS year
+FROM ({_GLOB_FILES})
+"""
+
+VALIDATE_CSV_HEADERS_SQL = f"""
+WITH files AS ({_GLOB_FILES}),
+clean AS (
+  SELECT l.file_path, l.line_no, regexp_replace(l.line, '\\r$', '') AS line
+  FROM landed_csv_lines l JOIN files USING (file_path)),
+heads AS (
+  SELECT file_path, arg_min(line, line_no) AS header, count(*) AS n
+  FROM clean WHERE line <> '' GROUP BY 1),
+classed AS (
+  SELECT f.file_path, h.n,
+    CASE WHEN h.header IS NULL THEN 'empty'
+         WHEN h.header = 'time,temperature_2m_min,temperature_2m_max,precipitation_sum' THEN 'exact'
+         WHEN len(string_split(h.header, ',')) = 4
+          AND list_sort(string_split(h.header, ','))
+              = ['precipitation_sum', 'temperature_2m_max', 'temperature_2m_min', 'time'] THEN 'reordered'
+         WHEN len(string_split(h.header, ',')) > 4
+          AND list_has_all(string_split(h.header, ','),
+                           ['time', 'temperature_2m_min', 'temperature_2m_max', 'precipitation_sum'])
+              THEN 'extra_columns'
+         ELSE 'missing_columns' END AS header_class
+  FROM files f LEFT JOIN heads h USING (file_path))
+SELECT file_path, header_class, CAST(COALESCE(n - 1, 0) AS BIGINT) AS n_data_lines,
+       header_class IN ('exact', 'reordered', 'extra_columns') AS loadable
+FROM classed
+"""
