@@ -120,10 +120,15 @@ def csv_scan(lines: DataFrame) -> CsvScan:
     header lacks a required column, a line has a different number of fields
     than the header, or a non-empty field is not an ISO date (``time``) or a
     decimal number (measures).  Empty fields are null.
+
+    Plan: one aggregate finds each file's header; every line is joined to
+    its header once; one aggregate over the joined lines gives the file's
+    verdict; accepted files' data lines are kept by a semi join.
     """
     clean = clean_lines(lines)
     heads = _headers(clean).select("file_path", "header_no", F.split("header", ",", -1).alias("names"))
-    body = clean.join(heads, "file_path").where(F.col("line_no") > F.col("header_no"))
+    joined = clean.join(heads, "file_path")
+    is_data = F.col("line_no") > F.col("header_no")
     fields = F.split("line", ",", -1)
 
     def field(name: str) -> Column:
@@ -140,34 +145,33 @@ def csv_scan(lines: DataFrame) -> CsvScan:
     def nullable(c: Column) -> Column:
         return F.when(c != "", c)
 
-    parsed = body.select(
-        "file_path", "line_no",
-        (F.size(fields) != F.size("names")).alias("bad_count"),
-        F.coalesce(bad_time | bad_measure, F.lit(False)).alias("bad_value"),
+    head_ok = F.forall(F.array(*[F.lit(c) for c in CSV_HEADER]),
+                       lambda c: F.array_contains(F.col("names"), c))
+    parsed = joined.select(
+        "file_path", "line_no", is_data.alias("is_data"),
+        head_ok.alias("head_ok"),
+        (is_data & (F.size(fields) != F.size("names"))).alias("bad_count"),
+        (is_data & F.coalesce(bad_time | bad_measure, F.lit(False))).alias("bad_value"),
         F.try_to_date(nullable(raw_time)).alias("time"),
         *[nullable(m).try_cast("double").alias(n) for m, n in zip(raw_measures, SOURCE_MEASURES)],
     )
-    head_ok = F.forall(F.array(*[F.lit(c) for c in CSV_HEADER]),
-                       lambda c: F.array_contains(F.col("names"), c))
-    line_verdict = parsed.groupBy("file_path").agg(
+    verdict = parsed.groupBy("file_path").agg(
+        F.min(F.col("head_ok").cast("int")).alias("head_ok"),
         F.max(F.col("bad_count").cast("int")).alias("any_bad_count"),
         F.max(F.col("bad_value").cast("int")).alias("any_bad_value"),
-        F.count(F.lit(1)).alias("n_body"),
+        F.count(F.when(F.col("is_data"), 1)).alias("n_lines"),
     )
-    files = (
-        heads.join(line_verdict, "file_path", "left")
-        .select(
-            "file_path",
-            F.when(~head_ok, "missing_columns")
-            .when(F.col("any_bad_count") == 1, "field_count")
-            .when(F.col("any_bad_value") == 1, "bad_value").alias("reason"),
-            F.coalesce("n_body", F.lit(0)).alias("n_lines"),
-        )
-        .select("file_path", "reason",
-                F.when(F.col("reason").isNull(), F.col("n_lines")).otherwise(F.lit(0)).alias("n_rows"))
+    reason = (
+        F.when(F.col("head_ok") == 0, "missing_columns")
+        .when(F.col("any_bad_count") == 1, "field_count")
+        .when(F.col("any_bad_value") == 1, "bad_value")
+    )
+    files = verdict.select(
+        "file_path", reason.alias("reason"),
+        F.when(reason.isNull(), F.col("n_lines")).otherwise(F.lit(0)).alias("n_rows"),
     )
     good = files.where(F.col("reason").isNull()).select("file_path")
-    rows = parsed.join(good, "file_path", "left_semi").select(
+    rows = parsed.where(F.col("is_data")).join(good, "file_path", "left_semi").select(
         "file_path", F.col("line_no").cast("int"), "time", *SOURCE_MEASURES
     )
     return CsvScan(rows=rows, files=files)
