@@ -88,23 +88,26 @@ def daily_extremes_top_k(days: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` hottest (by high) and coldest (by low) days of each location;
     ties go to the earlier date, then the smaller member.
 
-    ``row_number() <= k`` lets Spark insert a partial group limit before the
-    shuffle, so each map task sends at most ``k`` rows per location.
+    Each day becomes one candidate row per kind, with a sort key that ranks
+    ascending for both kinds (the negated high for the hottest), so one
+    window ranks both in a single pass.  ``row_number() <= k`` lets Spark
+    insert a partial group limit before the shuffle: each map task sends at
+    most ``k`` rows per location and kind.
     """
-    def ranked(kind: str, value: str, descending: bool) -> DataFrame:
-        order = F.col(value).desc() if descending else F.col(value).asc()
-        w = Window.partitionBy("location_id").orderBy(order, F.col("date"), F.col("member"))
-        return (
-            days.where(F.col(value).isNotNull())
-            .select("location_id", "date", "member", F.col(value).alias("value"),
-                    F.row_number().over(w).alias("rank"))
-            .where(F.col("rank") <= k)
-            .select("location_id", F.lit(kind).alias("kind"), F.col("rank").cast("int"),
-                    "date", "member", "value")
-        )
-
-    return ranked("hottest", "temperature_max", True).unionByName(
-        ranked("coldest", "temperature_min", False)
+    candidates = days.select(
+        "location_id", "date", "member",
+        F.explode(F.array(
+            F.struct(F.lit("hottest").alias("kind"), (-F.col("temperature_max")).alias("key"),
+                     F.col("temperature_max").alias("value")),
+            F.struct(F.lit("coldest").alias("kind"), F.col("temperature_min").alias("key"),
+                     F.col("temperature_min").alias("value")),
+        )).alias("_c"),
+    ).select("location_id", "date", "member", "_c.kind", "_c.key", "_c.value").where(F.col("value").isNotNull())
+    w = Window.partitionBy("location_id", "kind").orderBy("key", "date", "member")
+    return (
+        candidates.withColumn("rank", F.row_number().over(w))
+        .where(F.col("rank") <= k)
+        .select("location_id", "kind", F.col("rank").cast("int"), "date", "member", "value")
     )
 
 
