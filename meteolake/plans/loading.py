@@ -88,7 +88,12 @@ def incremental_load(spark: SparkSession, lines: DataFrame, raw_table: str,
     # session last listed the table's files.
     spark.catalog.refreshTable(raw_table)
     stamp = spark.sql("SELECT current_timestamp() AS t").first().t
-    decide_files(lines, spark.table(raw_table)).write.mode("errorifexists").parquet(report_path)
+    # Only the partitions of years named by candidate files can block them:
+    # a set of calendar years, small whatever the table's size.
+    years = [r.year for r in landed.with_file_year(landed.file_glob_scan(lines))
+             .where(F.col("year").isNotNull()).select("year").distinct().collect()]
+    stored = spark.table(raw_table).where(F.col("year").isin(years))
+    decide_files(lines, stored).write.mode("errorifexists").parquet(report_path)
     decisions = spark.read.parquet(report_path)
     write_atomic_per_file(rows_to_load(lines, decisions, stamp), raw_table)
     spark.catalog.refreshTable(raw_table)
