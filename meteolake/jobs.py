@@ -359,3 +359,21 @@ def export_climatology_csv(spark: SparkSession, root: str) -> DataFrame:
     statistics.backfill_years(spark, wh, _raw(spark, root))
     rows, _count = statistics.export_climatology_csv(spark, wh, wh.path("export/climatology_csv"))
     return rows
+
+
+# Further reports --------------------------------------------------------------
+
+def monthly_stats_per_member(spark: SparkSession, root: str) -> DataFrame:
+    """The seven monthly statistics per location, member and calendar month,
+    so ensemble members can be compared with each other and with the
+    deterministic series."""
+    return monthly.monthly_stats(_raw(spark, root), keys=("location_id", "member"))
+
+
+def climatology_by_canonical_place(spark: SparkSession, root: str) -> DataFrame:
+    """Month-of-year climatology per place: rows of a place registered under
+    several ids are pooled under its canonical id before the monthly
+    statistics, so its years count once."""
+    from meteolake.operators.locations import location_catalog_dedupe, with_canonical_location
+    mapping = location_catalog_dedupe(read_table(spark, root, "locations"))
+    return monthly.climatology(monthly.monthly_stats(with_canonical_location(_raw(spark, root), mapping)))

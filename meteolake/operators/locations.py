@@ -33,3 +33,12 @@ def location_catalog_dedupe(locations: DataFrame) -> DataFrame:
         F.coalesce("canonical_id", "location_id").alias("canonical_id"),
         F.coalesce("n_registrations", F.lit(1)).cast("bigint").alias("n_registrations"),
     )
+
+
+def with_canonical_location(rows: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Replace each row's ``location_id`` by its place's canonical id (ids
+    unknown to the catalog keep their own).  The mapping has one row per
+    registered location."""
+    ids = mapping.select("location_id", "canonical_id")
+    return rows.join(ids, "location_id", "left").withColumn(
+        "location_id", F.coalesce("canonical_id", "location_id")).drop("canonical_id")

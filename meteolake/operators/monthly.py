@@ -295,3 +295,13 @@ SELECT CAST(floor(l.lat / 10) * 10 AS INTEGER) AS band, c.month,
 FROM ({clim}) c JOIN locations l USING (location_id)
 WHERE c.avg_temp_max IS NOT NULL GROUP BY 1, 2
 """.format(clim=MONTHLY_CLIMATOLOGY_SQL)
+
+MONTHLY_STATS_PER_MEMBER_SQL = """
+SELECT location_id, member, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
+       avg(temperature_min) AS avg_temp_min, avg(temperature_max) AS avg_temp_max,
+       min(temperature_min) AS min_temp, max(temperature_max) AS max_temp,
+       avg(precipitation) AS avg_precip, min(precipitation) AS min_precip,
+       max(precipitation) AS max_precip
+FROM daily_observations WHERE date IS NOT NULL
+GROUP BY 1, 2, 3, 4
+"""

@@ -113,3 +113,28 @@ def test_anomalies_average_to_zero(spark, small_dir):
         sums[(r.location_id, r.month)] += r.anomaly_temp_max
         counts[(r.location_id, r.month)] += 1
     assert all(abs(sums[k] / counts[k]) < 1e-9 for k in sums)
+
+
+def test_averages_use_the_stored_32_bit_values(spark):
+    from meteolake.operators import monthly
+    from meteolake.schemas import RAW_DAILY
+    t = dt.datetime(2024, 1, 1)
+    raw = spark.createDataFrame([(1, 0, dt.date(2020, 6, 1), 0.1, 0.1, 0.1, 2020, "f", t)], RAW_DAILY)
+    row = monthly.monthly_stats(raw).first()
+    assert row.avg_temp_min == 0.10000000149011612
+    assert row.min_temp == pytest.approx(0.1, abs=1e-7)
+
+
+def test_pooled_climatology_counts_a_twice_registered_place_once(spark):
+    from meteolake.operators import monthly
+    from meteolake.operators.locations import with_canonical_location
+    from meteolake.schemas import RAW_DAILY
+    t = dt.datetime(2024, 1, 1)
+    # Made-up place registered twice, with one year of rows under each id.
+    locs = spark.createDataFrame([(1, "Elm Bay", 10.004, 20.0), (2, " elm  bay", 10.0, 20.001)],
+                                 "location_id long, name string, lat double, lon double")
+    raw = spark.createDataFrame([(1, 0, dt.date(2020, 1, 1), 1.0, 3.0, 0.0, 2020, "a", t),
+                                 (2, 0, dt.date(2021, 1, 1), 3.0, 5.0, 2.0, 2021, "b", t)], RAW_DAILY)
+    mapping = location_catalog_dedupe(locs)
+    clim = monthly.climatology(monthly.monthly_stats(with_canonical_location(raw, mapping))).collect()
+    assert [(r.location_id, r.month, r.avg_temp_min, r.avg_temp_max) for r in clim] == [(1, 1, 2.0, 4.0)]
