@@ -7,7 +7,7 @@ of a day, and impossible values.  These operators pick one current row per
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteolake.schemas import RAW_COLUMNS
@@ -22,17 +22,17 @@ VERSION_ORDER = ("loaded_at", "year", "source_file", "temperature_min", "tempera
 def latest_day_per_key(raw: DataFrame) -> DataFrame:
     """One row per (location_id, member, date): the highest-ranking version.
 
-    A grouped ``max`` over a struct whose leading fields are the ranking
-    columns: it is partially aggregated before the shuffle, so a day stored
-    many times costs one row per map task.
+    ``row_number() = 1`` over the day key lets Spark keep only the best
+    version per key in each map task before the shuffle (a partial group
+    limit), so a day stored many times costs one row per map task.
     """
-    rest = [c for c in RAW_COLUMNS if c not in DAY_KEY and c not in VERSION_ORDER]
-    best = F.max(F.struct(*VERSION_ORDER, *rest)).alias("_v")
+    order = [F.col(c).desc_nulls_last() for c in VERSION_ORDER]
+    w = Window.partitionBy(*DAY_KEY).orderBy(*order)
     return (
         raw.where(F.col("date").isNotNull())
-        .groupBy(*DAY_KEY)
-        .agg(best)
-        .select(*[F.col(c) if c in DAY_KEY else F.col(f"_v.{c}").alias(c) for c in RAW_COLUMNS])
+        .withColumn("_rank", F.row_number().over(w))
+        .where(F.col("_rank") == 1)
+        .select(*RAW_COLUMNS)
     )
 
 
