@@ -19,7 +19,13 @@ from pyspark.sql import functions as F
 from meteolake.operators import monthly
 from meteolake.plans.warehouse import Warehouse
 from meteolake.schemas import CLIMATOLOGY_COLUMNS, MONTHLY_STATS_COLUMNS
-from meteolake.sinks.tables import append_rows, overwrite_table, overwrite_year, single_csv_export
+from meteolake.sinks.tables import (
+    append_rows,
+    overwrite_partitions,
+    overwrite_table,
+    overwrite_year,
+    single_csv_export,
+)
 from meteolake.functions.calendar import year_range
 
 DEFAULT_YEARS = (2020, 2021, 2022, 2023, 2024)
@@ -43,8 +49,13 @@ def rebuild_years(spark: SparkSession, wh: Warehouse, raw: DataFrame, years: Seq
     staged_path = wh.path(f"_staging/stats-{uuid.uuid4().hex[:12]}")
     _stats_for_years(raw, years).write.parquet(staged_path)
     staged = spark.read.parquet(staged_path)
+    # Years with rows are replaced in one write; listed years that now have
+    # no rows are cleared one by one (there are few, and usually none).
+    with_rows = {r.year for r in staged.select("year").distinct().collect()}
+    overwrite_partitions(spark, stats_table, staged)
     for y in years:
-        overwrite_year(spark, stats_table, y, staged.where(F.col("year") == y))
+        if y not in with_rows:
+            overwrite_year(spark, stats_table, y, staged.where(F.lit(False)))
     stamp = spark.sql("SELECT current_timestamp() AS t").first().t
     log = spark.createDataFrame([(y, stamp) for y in years], "year int, built_at timestamp")
     append_rows(log, builds)

@@ -59,6 +59,27 @@ def overwrite_year(spark: SparkSession, table: str, year: int, rows: DataFrame)
     spark.catalog.dropTempView(view)
 
 
+def overwrite_partitions(spark: SparkSession, table: str, rows: DataFrame) -> None:
+    """Replace, in one write, every partition of ``table`` that ``rows`` has
+    rows for (dynamic partition overwrite); other partitions stay."""
+    cols = spark.table(table).columns
+    view = f"_rows_{table.replace('.', '_')}_dynamic"
+    rows.select(*cols).createOrReplaceTempView(view)
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, "dynamic")
+    try:
+        parts = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({', '.join(parts)}) "
+                  f"SELECT {', '.join(cols)} FROM {view}")
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
+        spark.catalog.dropTempView(view)
+
+
 def overwrite_table(df: DataFrame, table: str) -> None:
     """Replace every row of a catalog table."""
     spark = df.sparkSession
