@@ -112,14 +112,15 @@ class CsvScan:
         return self.files.where(F.col("reason").isNotNull()).select("file_path", "reason")
 
 
-def csv_scan(lines: DataFrame) -> CsvScan:
+def csv_scan(lines: DataFrame, empty_as_nan: bool = False) -> CsvScan:
     """Parse landed yearly files into typed daily rows.
 
     Columns are matched to the header by exact name in any order; extra
     columns are ignored.  A file is rejected (and gives no rows) when its
     header lacks a required column, a line has a different number of fields
     than the header, or a non-empty field is not an ISO date (``time``) or a
-    decimal number (measures).  Empty fields are null.
+    decimal number (measures).  Empty fields are null, or NaN for measures
+    with ``empty_as_nan`` (the way pandas-based loaders store blanks).
 
     Plan: one aggregate finds each file's header; every line is joined to
     its header once; one aggregate over the joined lines gives the file's
@@ -145,6 +146,12 @@ def csv_scan(lines: DataFrame) -> CsvScan:
     def nullable(c: Column) -> Column:
         return F.when(c != "", c)
 
+    def measure(c: Column) -> Column:
+        value = nullable(c).try_cast("double")
+        if empty_as_nan:
+            value = F.when(c == "", F.lit(float("nan"))).otherwise(value)
+        return value
+
     head_ok = F.forall(F.array(*[F.lit(c) for c in CSV_HEADER]),
                        lambda c: F.array_contains(F.col("names"), c))
     parsed = joined.select(
@@ -153,7 +160,7 @@ def csv_scan(lines: DataFrame) -> CsvScan:
         (is_data & (F.size(fields) != F.size("names"))).alias("bad_count"),
         (is_data & F.coalesce(bad_time | bad_measure, F.lit(False))).alias("bad_value"),
         F.try_to_date(nullable(raw_time)).alias("time"),
-        *[nullable(m).try_cast("double").alias(n) for m, n in zip(raw_measures, SOURCE_MEASURES)],
+        *[measure(m).alias(n) for m, n in zip(raw_measures, SOURCE_MEASURES)],
     )
     verdict = parsed.groupBy("file_path").agg(
         F.min(F.col("head_ok").cast("int")).alias("head_ok"),
