@@ -25,7 +25,6 @@ from meteolake.functions.payload import (
     typed_day_items,
     typed_status,
 )
-from meteolake.schemas import SOURCE_MEASURES
 
 
 def classify_responses(responses: DataFrame) -> DataFrame:
