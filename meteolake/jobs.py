@@ -93,7 +93,7 @@ def dedupe_daily_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_corrected_days(spark: SparkSession, root: str,
-                         cutoff: dt.datetime = dt.datetime(2025, 1, 1)) -> DataFrame:
+                         cutoff: dt.datetime = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
     from meteolake.plans.current_table import merge_corrections
     return merge_corrections(spark, _raw(spark, root), cutoff)
 
