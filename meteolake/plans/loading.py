@@ -25,6 +25,9 @@ from meteolake.sinks.tables import append_rows
 from meteolake.sources import landed
 
 SERIES_YEAR = ["location_id", "member", "year"]
+# Up to this many distinct file years, the stored table is pruned to their
+# partitions; beyond it (odd names), the whole table is read instead.
+MAX_PRUNED_YEARS = 1000
 
 
 def decide_files(lines: DataFrame, stored: DataFrame) -> DataFrame:
@@ -91,8 +94,11 @@ def incremental_load(spark: SparkSession, lines: DataFrame, raw_table: str,
     # Only the partitions of years named by candidate files can block them:
     # a set of calendar years, small whatever the table's size.
     years = [r.year for r in landed.with_file_year(landed.file_glob_scan(lines))
-             .where(F.col("year").isNotNull()).select("year").distinct().collect()]
-    stored = spark.table(raw_table).where(F.col("year").isin(years))
+             .where(F.col("year").isNotNull()).select("year").distinct().limit(MAX_PRUNED_YEARS + 1)
+             .collect()]
+    stored = spark.table(raw_table)
+    if len(years) <= MAX_PRUNED_YEARS:
+        stored = stored.where(F.col("year").isin(years))
     decide_files(lines, stored).write.mode("errorifexists").parquet(report_path)
     decisions = spark.read.parquet(report_path)
     write_atomic_per_file(rows_to_load(lines, decisions, stamp), raw_table)
