@@ -93,12 +93,11 @@ def incremental_load(spark: SparkSession, lines: DataFrame, raw_table: str,
     stamp = spark.sql("SELECT current_timestamp() AS t").first().t
     # Only the partitions of years named by candidate files can block them:
     # a set of calendar years, small whatever the table's size.
-    years = [r.year for r in landed.with_file_year(landed.file_glob_scan(lines))
-             .where(F.col("year").isNotNull()).select("year").distinct().limit(MAX_PRUNED_YEARS + 1)
-             .collect()]
+    file_years = (landed.with_file_year(landed.file_glob_scan(lines))
+                  .where(F.col("year").isNotNull()).select("year").distinct())
     stored = spark.table(raw_table)
-    if len(years) <= MAX_PRUNED_YEARS:
-        stored = stored.where(F.col("year").isin(years))
+    if file_years.count() <= MAX_PRUNED_YEARS:
+        stored = stored.where(F.col("year").isin([r.year for r in file_years.collect()]))
     decide_files(lines, stored).write.mode("errorifexists").parquet(report_path)
     decisions = spark.read.parquet(report_path)
     write_atomic_per_file(rows_to_load(lines, decisions, stamp), raw_table)
