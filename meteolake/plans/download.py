@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from meteolake.functions.names import landed_file_path
 from meteolake.operators.requests import skip_landed_requests
 from meteolake.schemas import CSV_HEADER, SOURCE_MEASURES
+from meteolake.sinks.files import write_yearly_csv
 from meteolake.sinks.tables import append_rows
 from meteolake.sources import archive
 
@@ -54,10 +55,14 @@ def plan_download(requests: DataFrame, responses: DataFrame, lines: DataFrame) -
 
 
 def download_missing_years(spark: SparkSession, requests: DataFrame, responses: DataFrame,
-                           lines_table: str, staging_path: str) -> DownloadResult:
+                           lines_table: str, staging_path: str, csv_root: str | None = None) -> DownloadResult:
     """Land every requested location-year that is not landed yet from the
     archive's latest answer; location-years without an ok answer are reported
-    as failed and the others go on."""
+    as failed and the others go on.
+
+    The landed years are appended to ``lines_table``; with ``csv_root`` they
+    are also written as CSV files with a header, one per location-year folder,
+    lines in array order."""
     lines = spark.table(lines_table)
     answered, _ = plan_download(requests, responses, lines)
     # Decisions and day rows are staged once, so the lines appended and the
@@ -73,5 +78,7 @@ def download_missing_years(spark: SparkSession, requests: DataFrame, responses:
     ok = decided.where(F.col("failure").isNull())
     rows = archive.explode_items(ok, KEYS)
     append_rows(file_lines(rows).repartition("file_path"), lines_table)
+    if csv_root:
+        write_yearly_csv(rows, csv_root, order_by=("day_index",))
     failed = decided.where(F.col("failure").isNotNull()).select(*KEYS, "failure")
     return DownloadResult(rows=rows.select(*KEYS, "time", *SOURCE_MEASURES), failed=failed)

@@ -83,3 +83,28 @@ def test_yearly_csv_sink_writes_one_folder_per_series_year(spark):
     back = spark.read.option("header", True).csv(f"{out}/location_id=7/year=2020")
     assert back.columns == ["time", "temperature_2m_min", "temperature_2m_max", "precipitation_sum"]
     assert [r.time for r in back.collect()] == ["2020-01-01", "2020-01-02"]
+
+
+def test_landed_years_also_written_as_csv_files(spark):
+    import os
+    from meteolake.plans.download import download_missing_years
+    from meteolake.plans.warehouse import Warehouse
+    from tests.test_archive import BODIES, responses_df
+
+    wh = Warehouse(spark, new_workspace(spark, "download"))
+    reqs = spark.createDataFrame([(100, 7, 2020)], "request_id long, location_id long, year int")
+    out = wh.path("csv")
+    result = download_missing_years(spark, reqs, responses_df(spark, BODIES[:1]), wh.landed_lines,
+                                    wh.path("staging"), csv_root=out)
+    assert result.rows.count() == 2
+    folder = f"{out}/location_id=7/year=2020"
+    files = [f for f in os.listdir(folder) if f.endswith(".csv")]
+    assert len(files) == 1
+    with open(os.path.join(folder, files[0])) as fh:
+        assert fh.read().splitlines() == [
+            "time,temperature_2m_min,temperature_2m_max,precipitation_sum",
+            "2020-01-01,-1.5,3.0,0.0", "2020-01-02,,4.25,1.2"]
+    spark.catalog.refreshTable(wh.landed_lines)
+    lines = sorted((r.line_no, r.line) for r in spark.table(wh.landed_lines).collect())
+    assert lines == [(1, "time,temperature_2m_min,temperature_2m_max,precipitation_sum"),
+                     (2, "2020-01-01,-1.5,3.0,0.0"), (3, "2020-01-02,,4.25,1.2")]
