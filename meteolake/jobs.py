@@ -11,8 +11,14 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-
-from meteolake.operators import current, daily, monthly, quality, series
+from pyspark.sql import functions as F
+
+from meteolake.functions import names
+from meteolake.operators import current, daily, locations, monthly, quality, requests, series
+from meteolake.plans import current_table, statistics
+from meteolake.plans.warehouse import Warehouse
+from meteolake.session import new_workspace
+from meteolake.sources import archive, landed
 from meteolake.sources.tables import read_table
 
 
@@ -94,13 +100,11 @@ def dedupe_daily_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def merge_corrected_days(spark: SparkSession, root: str,
                          cutoff: dt.datetime = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
-    from meteolake.plans.current_table import merge_corrections
-    return merge_corrections(spark, _raw(spark, root), cutoff)
+    return current_table.merge_corrections(spark, _raw(spark, root), cutoff)
 
 
 def validate_daily_rows(spark: SparkSession, root: str) -> DataFrame:
-    from meteolake.plans.current_table import validate_and_store
-    return validate_and_store(spark, _raw(spark, root))
+    return current_table.validate_and_store(spark, _raw(spark, root))
 
 
 # Daily reports --------------------------------------------------------------
@@ -192,12 +196,10 @@ def _lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def file_glob_scan(spark: SparkSession, root: str) -> DataFrame:
-    from meteolake.sources import landed
     return landed.file_glob_scan(_lines(spark, root))
 
 
 def year_from_file_name(spark: SparkSession, root: str) -> DataFrame:
-    from meteolake.sources import landed
     return landed.with_file_year(landed.file_glob_scan(_lines(spark, root))).select(
         "file_path", "file_name", "year")
 
@@ -205,25 +207,20 @@ def year_from_file_name(spark: SparkSession, root: str) -> DataFrame:
 def csv_scan(spark: SparkSession, root: str) -> DataFrame:
     """Typed rows of accepted files; rejected files are listed, with their
     reason, in a table of the run's workspace."""
-    from meteolake.session import new_workspace
-    from meteolake.sources import landed
     scan = landed.csv_scan(_lines(spark, root))
     scan.rejected.write.parquet(f"{new_workspace(spark, 'csv-scan')}/rejected_files")
     return scan.rows
 
 
 def validate_csv_headers(spark: SparkSession, root: str) -> DataFrame:
-    from meteolake.sources import landed
     return landed.validate_csv_headers(_lines(spark, root))
 
 
 def skip_loaded_years(spark: SparkSession, root: str) -> DataFrame:
-    from meteolake.operators import requests
     return requests.skip_loaded_years(_lines(spark, root), _raw(spark, root))
 
 
 def load_reconciliation(spark: SparkSession, root: str) -> DataFrame:
-    from meteolake.operators import requests
     return requests.load_reconciliation(_lines(spark, root), _raw(spark, root))
 
 
@@ -244,8 +241,6 @@ def _requests(spark: SparkSession, root: str) -> DataFrame:
 def parse_daily_json(spark: SparkSession, root: str) -> DataFrame:
     """Status of every response; responses that are not ok are quarantined
     in a table of the run's workspace."""
-    from meteolake.session import new_workspace
-    from meteolake.sources import archive
     ws = new_workspace(spark, "responses")
     classified = archive.classify_responses(_responses(spark, root)).drop("_items")
     classified.write.partitionBy("status").parquet(f"{ws}/classified")
@@ -254,83 +249,68 @@ def parse_daily_json(spark: SparkSession, root: str) -> DataFrame:
 
 
 def arrays_to_rows(spark: SparkSession, root: str) -> DataFrame:
-    from meteolake.sources import archive
     return archive.arrays_to_rows(_responses(spark, root))
 
 
 def latest_response_per_request(spark: SparkSession, root: str) -> DataFrame:
-    from meteolake.sources import archive
     return archive.latest_response_per_request(_responses(spark, root))
 
 
 def request_status_report(spark: SparkSession, root: str) -> DataFrame:
-    from meteolake.operators import requests
     return requests.request_status_report(_requests(spark, root), _responses(spark, root),
                                           _lines(spark, root))
 
 
 def trailing_year_requests(spark: SparkSession, root: str,
                            as_of: dt.date = dt.date(2025, 6, 1), n: int = 5) -> DataFrame:
-    from meteolake.operators import requests
     return requests.trailing_year_requests(read_table(spark, root, "locations"), as_of, n)
 
 
 def request_url(spark: SparkSession, root: str, base: str = ARCHIVE_BASE) -> DataFrame:
-    from meteolake.functions.names import request_url as url
-    return _requests(spark, root).select("request_id", url(base).alias("url"))
+    return _requests(spark, root).select("request_id", names.request_url(base).alias("url"))
 
 
 def yearly_target_names(spark: SparkSession, root: str) -> DataFrame:
-    from meteolake.operators import requests
     return requests.yearly_target_names(_requests(spark, root))
 
 
 def skip_landed_requests(spark: SparkSession, root: str) -> DataFrame:
-    from meteolake.operators import requests
     return requests.skip_landed_requests(_requests(spark, root), _lines(spark, root)).select(
         "request_id", "location_id", "year")
 
 
 def archive_vs_landed_diff(spark: SparkSession, root: str) -> DataFrame:
-    from meteolake.operators import requests
     return requests.archive_vs_landed_diff(_responses(spark, root), _lines(spark, root))
 
 
 def archive_fetch(spark: SparkSession, root: str, base: str = ARCHIVE_BASE) -> DataFrame:
     """Fetch every request, answered from the recorded archive responses
     (the same call takes ``archive.http_transport()`` to go to the network)."""
-    from meteolake.sources import archive
     return archive.archive_fetch(_requests(spark, root), base,
                                  archive.recorded_transport(_responses(spark, root)))
 
 
 def location_catalog_dedupe(spark: SparkSession, root: str) -> DataFrame:
-    from meteolake.operators.locations import location_catalog_dedupe as dedupe
-    return dedupe(read_table(spark, root, "locations"))
+    return locations.location_catalog_dedupe(read_table(spark, root, "locations"))
 
 
 # Stored statistics and the climatology ------------------------------------
 
 def _warehouse(spark: SparkSession, name: str):
-    from meteolake.plans.warehouse import Warehouse
-    from meteolake.session import new_workspace
     return Warehouse(spark, new_workspace(spark, name))
 
 
 def _years_present(raw: DataFrame) -> list[int]:
     """Calendar years of the raw dates (a small set, one value per year)."""
-    from pyspark.sql import functions as F
     return sorted(r.y for r in raw.where(F.col("date").isNotNull())
                   .select(F.year("date").alias("y")).distinct().collect())
 
 
 def rebuild_year_stats(spark: SparkSession, root: str, target_year: int = 2020) -> DataFrame:
-    from meteolake.plans import statistics
     return statistics.rebuild_year_stats(spark, _warehouse(spark, "stats"), _raw(spark, root), target_year)
 
 
 def _built_warehouse(spark: SparkSession, root: str):
-    from meteolake.plans import statistics
     wh, raw = _warehouse(spark, "stats"), _raw(spark, root)
     statistics.rebuild_years(spark, wh, raw, _years_present(raw))
     return wh
@@ -338,23 +318,19 @@ def _built_warehouse(spark: SparkSession, root: str):
 
 def yearly_tables_scan(spark: SparkSession, root: str) -> DataFrame:
     """Statistics of 2020-2024 after every year present in the raw dates was built."""
-    from meteolake.plans import statistics
     return statistics.yearly_tables_scan(_built_warehouse(spark, root))
 
 
 def climatology_refresh(spark: SparkSession, root: str) -> DataFrame:
-    from meteolake.plans import statistics
     return statistics.climatology_refresh(spark, _built_warehouse(spark, root))
 
 
 def backfill_years(spark: SparkSession, root: str) -> DataFrame:
-    from meteolake.plans import statistics
     return statistics.backfill_years(spark, _warehouse(spark, "stats"), _raw(spark, root))
 
 
 def export_climatology_csv(spark: SparkSession, root: str) -> DataFrame:
     """Backfill the default years, then export the climatology as one CSV."""
-    from meteolake.plans import statistics
     wh = _warehouse(spark, "stats")
     statistics.backfill_years(spark, wh, _raw(spark, root))
     rows, _count = statistics.export_climatology_csv(spark, wh, wh.path("export/climatology_csv"))
@@ -374,6 +350,5 @@ def climatology_by_canonical_place(spark: SparkSession, root: str) -> DataFrame:
     """Month-of-year climatology per place: rows of a place registered under
     several ids are pooled under its canonical id before the monthly
     statistics, so its years count once."""
-    from meteolake.operators.locations import location_catalog_dedupe, with_canonical_location
-    mapping = location_catalog_dedupe(read_table(spark, root, "locations"))
-    return monthly.climatology(monthly.monthly_stats(with_canonical_location(_raw(spark, root), mapping)))
+    mapping = locations.location_catalog_dedupe(read_table(spark, root, "locations"))
+    return monthly.climatology(monthly.monthly_stats(locations.with_canonical_location(_raw(spark, root), mapping)))
