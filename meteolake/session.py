@@ -15,24 +15,35 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings a session should carry for the library's plans: adaptive execution
-# (runtime coalescing, skew-join splitting, broadcast conversion from measured
-# sizes) and UTC session time, so that dates are never shifted.
+# (runtime coalescing toward ~128 MB partitions, skew-join splitting, broadcast
+# conversion from measured sizes) and UTC session time, so that timestamps
+# print the same everywhere (dates are never shifted in any case).
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "static",
 }
 
 
-def builder(app_name: str = "meteolake", master: str | None = None) -> SparkSession.Builder:
-    """A session builder with the recommended settings applied."""
+def builder(app_name: str = "meteolake", master: str | None = None,
+            shuffle_partitions: int | None = None) -> SparkSession.Builder:
+    """A session builder with the recommended settings applied.
+
+    ``shuffle_partitions`` sets the initial number of shuffle partitions;
+    size it to the shuffled bytes divided by about 128 MB (adaptive execution
+    coalesces small ones at run time but does not split large ones, apart
+    from skewed join partitions).
+    """
     b = SparkSession.builder.appName(app_name)
     if master:
         b = b.master(master)
     for k, v in RECOMMENDED_CONF.items():
         b = b.config(k, v)
+    if shuffle_partitions:
+        b = b.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return b
 
 
