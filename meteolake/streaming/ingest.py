@@ -58,7 +58,7 @@ def start_archive_ingest(responses_stream: DataFrame, answers_path: str, quarant
         classified = archive.classify_responses(batch).persist()
         try:
             bad = classified.where(F.col("status") != "ok").drop("_items")
-            bad.write.mode("append").parquet(quarantine_path)
+            append_version(bad, batch_id, quarantine_path)
             append_version(archive.best_ok_answers(classified, ANSWER_KEY), batch_id, answers_path)
         finally:
             classified.unpersist()
@@ -77,3 +77,10 @@ def read_kept_rows(spark: SparkSession, answers_path: str) -> DataFrame:
     kept = best.select(*ANSWER_KEY, "_b.response_id", "_b.items")
     return archive.explode_items(kept, ANSWER_KEY).select(
         *ANSWER_KEY, "response_id", "time", *SOURCE_MEASURES)
+
+
+def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
+    """Responses set aside as not ok, each once (a replayed micro-batch
+    writes its rows again under a new attempt)."""
+    versions = spark.read.option("basePath", quarantine_path).parquet(quarantine_path)
+    return versions.drop("batch_id", "batch", "attempt").dropDuplicates(["response_id"])
