@@ -61,11 +61,13 @@ def decide_files(lines: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def rows_to_load(lines: DataFrame, decisions: DataFrame, loaded_at=None) -> DataFrame:
-    """Raw-table rows of the files ``decisions`` marks as loaded."""
+def rows_to_load(lines: DataFrame, decisions: DataFrame, loaded_at=None,
+                 empty_as_nan: bool = False) -> DataFrame:
+    """Raw-table rows of the files ``decisions`` marks as loaded; blank
+    measures are null, or NaN with ``empty_as_nan``."""
     chosen = decisions.where(F.col("outcome") == "loaded").select("file_path", *SERIES_YEAR)
     stamp = F.lit(loaded_at) if loaded_at is not None else F.current_timestamp()
-    return landed.csv_scan(lines).rows.join(chosen, "file_path").select(
+    return landed.csv_scan(lines, empty_as_nan).rows.join(chosen, "file_path").select(
         "location_id", "member", F.col("time").alias("date"),
         *[F.col(s).cast("float").alias(t) for s, t in
           zip(SOURCE_MEASURES, ("temperature_min", "temperature_max", "precipitation"))],
@@ -79,7 +81,7 @@ def write_atomic_per_file(rows: DataFrame, table: str) -> None:
 
 
 def incremental_load(spark: SparkSession, lines: DataFrame, raw_table: str,
-                     report_path: str) -> DataFrame:
+                     report_path: str, empty_as_nan: bool = False) -> DataFrame:
     """Load every landed file whose series-year is not stored yet into
     ``raw_table`` (created beforehand); a second run adds nothing.
 
@@ -100,6 +102,6 @@ def incremental_load(spark: SparkSession, lines: DataFrame, raw_table: str,
         stored = stored.where(F.col("year").isin([r.year for r in file_years.collect()]))
     decide_files(lines, stored).write.mode("errorifexists").parquet(report_path)
     decisions = spark.read.parquet(report_path)
-    write_atomic_per_file(rows_to_load(lines, decisions, stamp), raw_table)
+    write_atomic_per_file(rows_to_load(lines, decisions, stamp, empty_as_nan), raw_table)
     spark.catalog.refreshTable(raw_table)
     return spark.table(raw_table).where(F.col("loaded_at") == F.lit(stamp)).select(*RAW_COLUMNS)

@@ -51,12 +51,11 @@ def classify_responses(responses: DataFrame) -> DataFrame:
         F.when(~needs_variant, typed_day_items("_j"))
         .otherwise(day_items("_v"))
     )
-    classified = a.withColumn("status", status)
-    return classified.select(
+    with_items = a.withColumn("status", status).select(
+        *responses.columns, "status", F.when(F.col("status") == "ok", items).alias("_items"))
+    return with_items.select(
         *responses.columns, "status",
-        F.when(F.col("status") == "ok", items).alias("_items"),
-    ).select(*responses.columns, "status",
-             F.when(F.col("status") == "ok", F.size("_items")).cast("int").alias("n_days"), "_items")
+        F.when(F.col("_items").isNotNull(), F.size("_items")).cast("int").alias("n_days"), "_items")
 
 
 def parse_daily_json(responses: DataFrame) -> DataFrame:
@@ -66,18 +65,20 @@ def parse_daily_json(responses: DataFrame) -> DataFrame:
 
 def arrays_to_rows(responses: DataFrame) -> DataFrame:
     """One row per array position of every ok response."""
-    # Non-ok responses carry no items (filtering on status instead would
-    # copy the whole classification into the pushed-down filter).
-    # The outer explode keeps Spark from inferring a filter on the items,
-    # which it would push below the classification and so compute it twice.
-    return classify_responses(responses).select(
+    # Non-ok responses carry no items, and the explode is an outer one: a
+    # filter on status, or the filter Spark infers from a plain explode,
+    # would be pushed below the classification and compute it twice.
+    exploded = classify_responses(responses).select(
         "response_id", "request_id", "location_id", "year",
         F.posexplode_outer("_items").alias("day_index", "_d"),
-    ).where(F.col("_d").isNotNull()).select("response_id", F.col("day_index").cast("int"), "request_id", "location_id", "year",
-             *day_columns("_d"))
+    )
+    return exploded.where(F.col("_d").isNotNull()).select(
+        "response_id", F.col("day_index").cast("int"), "request_id", "location_id", "year",
+        *day_columns("_d"))
 
 
-def _newest(*cols):
+def _newest():
+    """Ordering of responses: later fetch first, then the greater id."""
     return F.struct(F.col("fetched_at"), F.col("response_id"))
 
 
