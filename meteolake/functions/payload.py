@@ -17,8 +17,10 @@ from meteolake.schemas import SOURCE_MEASURES
 DAILY_MEMBERS = ("time",) + SOURCE_MEASURES
 # Variant schema of an array whose items are all numbers or null.
 NUMERIC_ARRAY = r"^ARRAY<(VOID|TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\([0-9]+,[0-9]+\))>$"
-# Comma-joined ISO dates (an empty list included).
-ISO_DATE_LIST = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}(,[0-9]{4}-[0-9]{2}-[0-9]{2})*)?$"
+# One ISO date of a comma-joined list, with its separator.  Removing every
+# match must leave nothing (a repeated group in one pattern would recurse
+# once per item in Java's regex engine and overflow on long arrays).
+ISO_DATE_ITEM = r"[0-9]{4}-[0-9]{2}-[0-9]{2}(,|$)"
 DAILY_ARRAYS = "struct<" + ", ".join(f"{m}: array<variant>" for m in DAILY_MEMBERS) + ">"
 TYPED_BODY = (
     "daily struct<time: array<string>, "
@@ -48,7 +50,7 @@ def looks_like_object(body: str | Column = "body") -> Column:
 
 def _iso_dates_ok(texts: Column, dates: Column, n: Column) -> Column:
     return (
-        F.array_join(texts, ",", "?").rlike(ISO_DATE_LIST)
+        (F.regexp_replace(F.array_join(texts, ",", "?"), ISO_DATE_ITEM, "") == "")
         & (F.size(F.array_compact(dates)) == n)
     )
 

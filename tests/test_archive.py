@@ -73,3 +73,19 @@ def test_latest_response_ties_break_on_id(spark):
     got = {r.request_id: (r.response_id, r.http_status, r.n_responses)
            for r in archive.latest_response_per_request(df).collect()}
     assert got == {10: (2, 200, 2), 11: (3, 504, 2)}
+
+
+def test_long_payloads_are_classified(spark):
+    # A made-up ten-year answer with one malformed date near the end.
+    days = [dt.date(2010, 1, 1) + dt.timedelta(days=i) for i in range(3653)]
+    times = [d.isoformat() for d in days]
+    values = ",".join("1.5" for _ in days)
+
+    def body(ts):
+        return ('{"daily":{"time":[' + ",".join(f'"{t}"' for t in ts) + '],"temperature_2m_min":['
+                + values + '],"temperature_2m_max":[' + values + '],"precipitation_sum":[' + values + ']}}')
+
+    bad = times[:-2] + ["2019-12-3x", times[-1]]
+    got = [(r.status, r.n_days) for r in archive.parse_daily_json(
+        responses_df(spark, [(200, body(times)), (200, body(bad))])).orderBy("response_id").collect()]
+    assert got == [("ok", 3653), ("bad_value", None)]
