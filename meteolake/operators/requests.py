@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteolake.functions.names import landed_file_path, stats_slice_name, yearly_file_name
@@ -115,7 +115,13 @@ def load_reconciliation(lines: DataFrame, raw: DataFrame) -> DataFrame:
 
 def archive_vs_landed_diff(responses: DataFrame, lines: DataFrame) -> DataFrame:
     """Days where a location-year's latest ok archive answer and its landed
-    yearly file disagree: archive_only, file_only or different."""
+    yearly file disagree: archive_only, file_only or different.
+
+    Each side is reduced to its first row per date, the sides meet in one
+    full outer join, and whether a location-year has rows on both sides is a
+    window flag over its days (at most two rows per calendar day), so
+    neither side is computed twice.
+    """
     keys = ["location_id", "year"]
     firsts = archive.explode_items(archive.latest_ok_answers(responses)).groupBy(*keys, "time").agg(
         F.min_by(F.struct(*SOURCE_MEASURES), "day_index").alias("a")
@@ -130,10 +136,12 @@ def archive_vs_landed_diff(responses: DataFrame, lines: DataFrame) -> DataFrame:
     f_firsts = file_rows.groupBy(*keys, "time").agg(
         F.min_by(F.struct(*SOURCE_MEASURES), "line_no").alias("f")
     )
-    both = firsts.select(*keys).distinct().join(f_firsts.select(*keys).distinct(), keys)
-    a = firsts.join(both, keys, "left_semi")
-    f = f_firsts.join(both, keys, "left_semi")
-    joined = a.join(f, [*keys, "time"], "full_outer")
+    per_key = Window.partitionBy(*keys)
+    joined = firsts.join(f_firsts, [*keys, "time"], "full_outer").select(
+        *keys, "time", "a", "f",
+        F.max(F.col("a").isNotNull().cast("int")).over(per_key).alias("_has_a"),
+        F.max(F.col("f").isNotNull().cast("int")).over(per_key).alias("_has_f"),
+    )
     differs = F.lit(False)
     for m in SOURCE_MEASURES:
         differs = differs | ~F.col(f"a.{m}").eqNullSafe(F.col(f"f.{m}"))
@@ -142,7 +150,11 @@ def archive_vs_landed_diff(responses: DataFrame, lines: DataFrame) -> DataFrame:
         .when(F.col("a").isNull(), "file_only")
         .when(differs, "different")
     )
-    return joined.select(*keys, "time", status.alias("status")).where(F.col("status").isNotNull())
+    return (
+        joined.where((F.col("_has_a") == 1) & (F.col("_has_f") == 1))
+        .select(*keys, "time", status.alias("status"))
+        .where(F.col("status").isNotNull())
+    )
 
 
 # DuckDB statements stating what the operators above return.
