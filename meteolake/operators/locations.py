@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meteolake.functions.text import normalize_name
+from meteolake.session import checkpoint_root
 
 
 def location_catalog_dedupe(locations: DataFrame) -> DataFrame:
@@ -14,14 +15,18 @@ def location_catalog_dedupe(locations: DataFrame) -> DataFrame:
     Two rows are one place when their normalised names are equal and their
     coordinates, rounded half away from zero to 2 decimals, are equal; a null
     name matches nothing.  Places are aggregated and joined back, so a place
-    registered very often is never gathered into one window partition.
+    registered very often is never gathered into one window partition.  The
+    normalised keys (one row per location, computed by a Python UDF) are
+    checkpointed to the shared checkpoint folder, so the UDF runs once for
+    both the aggregate and the join.
     """
+    checkpoint_root(locations.sparkSession)
     keyed = locations.select(
         "location_id",
         normalize_name(F.col("name")).alias("norm_name"),
         F.round("lat", 2).alias("_lat"),
         F.round("lon", 2).alias("_lon"),
-    )
+    ).checkpoint()
     place = ["norm_name", "_lat", "_lon"]
     places = (
         keyed.where(F.col("norm_name").isNotNull())
