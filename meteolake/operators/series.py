@@ -36,24 +36,27 @@ def rolling_mean_high(days: DataFrame, window_days: int = 7) -> DataFrame:
 def longest_dry_spell(days: DataFrame) -> DataFrame:
     """Longest run of consecutive dry days per series and calendar year.
 
-    Dry days are numbered within their series-year; consecutive dates share
-    ``day_number - row_number``, which labels each run (a missing, wet or null
-    day breaks it).  Runs are then aggregated, and the best run is chosen with
-    an aggregate, so no group is collected.
+    Rows are numbered within their series, year and dryness; consecutive
+    dry dates share ``day_number - row_number``, which labels each run (a
+    missing, wet or null day breaks it).  Runs are counted by an aggregate,
+    and the best dry run per year (longest, then earliest) by a grouped
+    ``max``, which also keeps years without a dry day.  One pass over the
+    days, no join.
     """
-    keyed = days.select(*SERIES, "date", "precipitation", year_of("date").alias("year"))
-    years = keyed.groupBy(*SERIES, "year").agg(F.count(F.lit(1)).alias("_n"))
-    dry = keyed.where(F.col("precipitation").isNotNull() & (F.col("precipitation") < DRY_DAY_MM))
-    w = Window.partitionBy(*SERIES, "year").orderBy("date")
+    keyed = days.select(
+        *SERIES, "date", year_of("date").alias("year"),
+        F.coalesce(F.col("precipitation") < DRY_DAY_MM, F.lit(False)).alias("_dry"),
+    )
+    w = Window.partitionBy(*SERIES, "year", "_dry").orderBy("date")
     runs = (
-        dry.withColumn("_run", day_number("date") - F.row_number().over(w))
-        .groupBy(*SERIES, "year", "_run")
+        keyed.withColumn("_run", day_number("date") - F.row_number().over(w))
+        .groupBy(*SERIES, "year", "_dry", "_run")
         .agg(F.count(F.lit(1)).cast("int").alias("length"), F.min("date").alias("start"))
     )
-    best = runs.groupBy(*SERIES, "year").agg(
-        F.max(F.struct(F.col("length"), (-day_number("start")).alias("_neg"), F.col("start"))).alias("_b")
-    )
-    return years.join(best, [*SERIES, "year"], "left").select(
+    dry_run = F.when(F.col("_dry"), F.struct(
+        F.col("length"), (-day_number("start")).alias("_neg"), F.col("start")))
+    best = runs.groupBy(*SERIES, "year").agg(F.max(dry_run).alias("_b"))
+    return best.select(
         *SERIES, "year",
         F.coalesce(F.col("_b.length"), F.lit(0)).cast("int").alias("longest_dry_days"),
         F.col("_b.start").alias("spell_start"),
