@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meteolake.session import new_workspace
+
 WHITE_SPACE = r"[ \t-\r]+"
 
 
@@ -50,3 +52,10 @@ def without_lines(text: Column, places: Column) -> Column:
     """The text without the lines at the places given; null places leave it as it is."""
     rest = F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains(places, i))
     return F.when(places.isNull(), text).otherwise(F.array_join(rest, "\n"))
+
+
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """The rows written to the shared working folder and read back, for steps that need them more than once."""
+    folder = new_workspace(rows.sparkSession, name)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -28,9 +28,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from meteolake.llm.expressions import stored
 from meteolake.llm.pair_index_bpe import slices
 from meteolake.llm.suffix_order import sort_suffixes
-from meteolake.session import new_workspace
 
 LENGTH, ANCHOR = 100, 32
 #: Different blocks of one anchor that a single task may receive.
@@ -217,7 +217,6 @@ def identity() -> list[Column]:
 
 def repeats(docs: DataFrame) -> DataFrame:
     """id, tie and the removed stretches (bytes) of every document that has some."""
-    spark = docs.sparkSession
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select(*identity(), "text")
     found = texts.mapInArrow(emit_blocks, "anchor long, content long, id long, tie long, place long")
     rank = F.struct("id", "tie", "place")
@@ -228,12 +227,9 @@ def repeats(docs: DataFrame) -> DataFrame:
               .withColumn("contested", ~F.col("known") & (F.min("content").over(group) != F.max("content").over(group)))
               .withColumn("crowded", F.sum((~F.col("known")).cast("int")).over(group) > CROWDED)
               .where("known or contested"))
-    folder = new_workspace(spark, "repeated-blocks")
-    (marked.groupBy("id", "tie")
-     .agg(F.collect_list(F.when(F.col("known"), F.col("place"))).alias("known"),
-          F.collect_list(F.when(F.col("contested"), F.struct("anchor", "place", "crowded"))).alias("contested"))
-     .write.parquet(folder))
-    marks = spark.read.schema("id long, tie long, known array<long>, contested array<struct<anchor:long,place:long,crowded:boolean>>").parquet(folder)
+    marks = stored(marked.groupBy("id", "tie").agg(
+        F.collect_list(F.when(F.col("known"), F.col("place"))).alias("known"),
+        F.collect_list(F.when(F.col("contested"), F.struct("anchor", "place", "crowded"))).alias("contested")), "repeated-blocks")
     contested = (texts.join(marks.where(F.size("contested") > 0).select("id", "tie", "contested"), ["id", "tie"])
                  .mapInArrow(emit_contested, "key long, id long, tie long, start long, bytes binary"))
     sorted_out = (contested.repartition("key").sortWithinPartitions("key")
