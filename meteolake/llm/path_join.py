@@ -26,9 +26,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meteolake.llm.components import connected
-from meteolake.llm.expressions import document_key, keyed_rows
+from meteolake.llm.expressions import document_key, keyed_rows, stored
 from meteolake.llm.pair_index_bpe import slices
-from meteolake.session import new_workspace
 
 WORDS, PERCENT, TREES = 5, 85, 10
 #: Documents of a node that one task compares; tokens by which a larger node branches again.
@@ -166,20 +165,23 @@ def pair_rows(links: list[tuple[bytes, bytes]]) -> pa.RecordBatch:
 
 def nodes(sets: DataFrame, small: int = SMALL) -> DataFrame:
     """The nodes in which each set is compared: shingle_set and node, one row per tree and block."""
-    rest = sets.select("shingle_set", "tokens", F.posexplode("tokens").alias("tree", "token")).withColumn("path", F.xxhash64("tree", "token"))
+    paths = [F.xxhash64("tree", "token").alias("path")]
+    for i in range(len(FURTHER)):
+        tokens = [F.get("tokens", F.pmod(F.col("tree") + step, F.lit(TREES))) for step in FURTHER[: i + 1]]
+        paths.append(F.xxhash64("tree", "token", *tokens).alias(f"path_{i + 1}"))
+    rest = (sets.select("shingle_set", "tokens", F.posexplode("tokens").alias("tree", "token"))
+            .select("shingle_set", *paths))
     found = []
-    for step in (*FURTHER, None):
+    for further in (*(f"path_{i + 1}" for i in range(len(FURTHER))), None):
         sizes = rest.groupBy("path").agg(F.count("*").alias("size")).where("size > 1")
         sized = rest.join(sizes, "path")
         found.append(sized.where(F.col("size") <= small).select("shingle_set", F.col("path").alias("node")))
-        rest = sized.where(F.col("size") > small).drop("size")
-        if step:
-            token = F.get("tokens", F.pmod(F.col("tree") + step, F.lit(TREES)))
-            rest = rest.withColumn("path", F.xxhash64("path", token))
+        large = sized.where(F.col("size") > small)
+        rest = large.drop("size", "path").withColumnRenamed(further, "path") if further else large
     blocks = F.ceil(F.col("size") / (small / 2))
     block = F.pmod(F.xxhash64("shingle_set"), blocks)
     pairs = F.transform(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda other: F.xxhash64("path", F.least(block, other), F.greatest(block, other)))
-    found.append(sized.where(F.col("size") > small).select("shingle_set", F.explode(pairs).alias("node")))
+    found.append(rest.select("shingle_set", F.explode(pairs).alias("node")))
     all_nodes = found[0]
     for more in found[1:]:
         all_nodes = all_nodes.union(more)
@@ -188,17 +190,16 @@ def nodes(sets: DataFrame, small: int = SMALL) -> DataFrame:
 
 def signatures(docs: DataFrame) -> DataFrame:
     """Key, set size, set digest and minwise tokens of every document, stored once for all later steps."""
-    folder = new_workspace(docs.sparkSession, "shingle-sets")
-    docs.select(document_key(), F.coalesce("text", F.lit("")).alias("text")).mapInArrow(sign, SIGNED).write.parquet(folder)
-    return docs.sparkSession.read.schema(SIGNED).parquet(folder)
+    texts = docs.select(document_key(), F.coalesce("text", F.lit("")).alias("text"))
+    return stored(texts.mapInArrow(sign, SIGNED), "shingle-sets")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Every document's group of near duplicates, named by the smallest doc_id in it."""
     signed = signatures(docs)
     rank = F.struct(F.col("key.doc_id").isNull().alias("no_id"), "key")
-    sets = (signed.where("n_shingles > 0").groupBy("shingle_set")
-            .agg(F.min(rank).alias("best"), F.min("tokens").alias("tokens")))
+    sets = stored(signed.where("n_shingles > 0").groupBy("shingle_set")
+                  .agg(F.min(rank).alias("best"), F.min("tokens").alias("tokens")), "distinct-sets")
     wanted = (nodes(sets).groupBy("shingle_set").agg(F.collect_list("node").alias("nodes"))
               .join(sets.select("shingle_set", "best.key"), "shingle_set"))
     texts = docs.select(document_key(), "text")
