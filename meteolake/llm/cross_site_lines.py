@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteolake.llm.expressions import keyed_rows, lines, without_lines
+from meteolake.llm.expressions import keyed_rows, lines, stored, without_lines
 
 LEAST_SITES = 10
 #: Estimates within this share of the limit are counted exactly; six standard errors of a 2^12 sketch.
@@ -38,7 +38,7 @@ def boilerplate(found: DataFrame, least_sites: int = LEAST_SITES) -> DataFrame:
 
 def removed_lines(docs: DataFrame, least_sites: int = LEAST_SITES) -> DataFrame:
     """Per document that loses lines: its key and their places."""
-    found = lines(docs, F.coalesce(F.col("source").cast("string"), F.lit("")).alias("site")).drop("chars")
+    found = stored(lines(docs, F.coalesce(F.col("source").cast("string"), F.lit("")).alias("site")).drop("chars"), "lines")
     stays = (F.col("key") == F.col("first.key")) & (F.col("place") == F.col("first.place"))
     return (found.join(boilerplate(found, least_sites), "line").where(~stays)
             .groupBy("key").agg(F.collect_set("place").alias("places")))

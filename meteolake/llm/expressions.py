@@ -22,12 +22,6 @@ def words(text: Column) -> Column:
     return F.filter(F.split(F.coalesce(text, F.lit("")), WHITE_SPACE), lambda w: w != "")
 
 
-def line_hash(line: Column) -> Column:
-    """Hash of a line in lower case, with digits as 0 and white space as single blanks."""
-    plain = F.trim(F.regexp_replace(F.lower(line), WHITE_SPACE, " "))
-    return F.xxhash64(F.regexp_replace(plain, "[0-9]", "0"))
-
-
 def document_key() -> Column:
     """Tells documents apart by doc_id and text, where ids may be null or repeat."""
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"),
@@ -40,12 +34,15 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
 
 
 def lines(docs: DataFrame, *others: Column) -> DataFrame:
-    """The lines that hold a word: key, the other columns, place, hash after normalising, and characters."""
-    filled = F.split(F.coalesce(F.col("text"), F.lit("")), "\n")
-    return (docs.select(document_key(), *others, F.posexplode(filled).alias("place", "line"))
-            .where(F.col("line").rlike(r"[^ \t-\r]"))
-            .withColumn("chars", F.char_length(F.regexp_replace("line", WHITE_SPACE, "")))
-            .withColumn("line", line_hash(F.col("line"))))
+    """The lines that hold a word: key, the other columns, place, hash and characters without blanks.
+
+    Lines are hashed in lower case, with digits as 0 and white space as single blanks.
+    """
+    text = F.regexp_replace(F.lower(F.coalesce(F.col("text"), F.lit(""))), r"[ \t\x0B-\r]{2,}|[\t\x0B-\r]", " ")
+    return (docs.select(document_key(), *others, F.posexplode(F.split(F.regexp_replace(text, "[0-9]", "0"), "\n")).alias("place", "line"))
+            .withColumn("line", F.trim("line")).where("line != ''")
+            .withColumn("chars", F.char_length(F.replace("line", F.lit(" "), F.lit(""))))
+            .withColumn("line", F.xxhash64("line")))
 
 
 def without_lines(text: Column, places: Column) -> Column:

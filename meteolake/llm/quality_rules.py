@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteolake.llm.expressions import bind, document_key, keyed_rows, lines, without_lines, words
+from meteolake.llm.expressions import bind, document_key, keyed_rows, lines, stored, without_lines, words
 
 SYMBOLS = "#*$%&|<>"
 
@@ -76,7 +76,7 @@ def base_statistics(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
 def frequent_lines(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """Per document with such lines: the places of lines above the host's limit, and their characters."""
     host = F.coalesce(F.col("source").cast("string"), F.lit("")).alias("host")
-    found = lines(docs, host)
+    found = stored(lines(docs, host), "lines")
     sizes = docs.select(host, document_key()).groupBy("host").agg(F.count_distinct("key.text_hash").alias("in_host"))
     frequent = (found.groupBy("host", "line").agg(F.count_distinct("key.text_hash").alias("documents"))
                 .where(F.col("documents") > limits.documents).join(sizes, "host")
