@@ -69,7 +69,7 @@ class PairIndexEncoder:
         self.rank_order = np.argsort(keys, kind="stable")
         self.keys = keys[self.rank_order]
         self.remembered = remembered
-        self.known: dict[str, bytes] = {}
+        self.forget()
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Merge rank of each pair of symbols, -1 where the pair never merges."""
@@ -77,10 +77,11 @@ class PairIndexEncoder:
         at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
         return np.where((self.keys[at] == keys) & (left >= 0) & (right >= 0), self.rank_order[at], -1)
 
-    def encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    def encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all non-empty pieces in one array, and where each piece ends in it."""
-        ends = np.cumsum(np.fromiter(map(len, pieces), np.int64, len(pieces)))
-        data = np.frombuffer(b"".join(pieces), np.uint8)
+        data = np.frombuffer("\n".join([*pieces, ""]).encode(), np.uint8)
+        breaks = np.flatnonzero(data == 10)
+        ends, data = breaks - np.arange(len(breaks)), data[data != 10]
         n = len(data)
         if not n:
             return np.empty(0, "<u4"), ends
@@ -146,32 +147,37 @@ class PairIndexEncoder:
                 text = text.replace(special, f" {special} ")
         return [x for x in WHITE_SPACE.split(text) if x] if SEPARATORS.search(text) else text.split()
 
+    def forget(self) -> None:
+        self.known = {x: np.array([i], "<u4").tobytes() for x, i in self.specials.items()}
+
     def learn(self, strings: Iterable[str]) -> None:
         """Encode the strings not met before and remember their ids."""
         if len(self.known) > self.remembered:
-            self.known.clear()
+            self.forget()
         new = [x for x in strings if x not in self.known]
-        pieces: list[bytes] = []
+        if not new:
+            return
+        pieces: list[str] = []
         counts = []
-        for x in new:
-            plain = unicodedata.normalize("NFC", x).replace("Σ", "σ").lower()
-            own = [plain] if plain.isalpha() else PIECES.findall(plain)
-            pieces += [p.encode() for p in own]
-            counts.append(len(own))
+        for x in unicodedata.normalize("NFC", "\n".join(new)).replace("Σ", "σ").lower().split("\n"):
+            if x.isalpha():
+                pieces.append(x)
+                counts.append(1)
+            else:
+                own = PIECES.findall(x)
+                pieces += own
+                counts.append(len(own))
         ids, ends = self.encode_pieces(pieces)
         stops = (np.append(0, ends)[np.cumsum(counts, dtype=np.int64)] * 4).tolist()
         data = ids.tobytes()
         self.known.update({x: data[a:b] for x, a, b in zip(new, [0, *stops], stops)})
-        self.known.update({x: np.array([i], "<u4").tobytes() for x, i in self.specials.items()})
 
     def encode_batch(self, texts: list[str | None]) -> Iterator[bytes]:
         """Each text's ids as little-endian unsigned 32-bit numbers."""
-        distinct: set[str] = set()
-        for text in texts:
-            distinct.update(self.strings(text))
-        self.learn(distinct)
-        for text in texts:
-            yield b"".join(map(self.known.__getitem__, self.strings(text)))
+        strings = [self.strings(text) for text in texts]
+        self.learn(set().union(*strings))
+        for own in strings:
+            yield b"".join(map(self.known.__getitem__, own))
 
     def decode(self, ids: Iterable[int]) -> str:
         """The tokens' strings, joined by one space; special tokens included."""
