@@ -37,21 +37,21 @@ def file_name_of(path: str | Column = "file_path") -> Column:
 
 def year_from_file_name(name: str | Column = "file_name") -> Column:
     """Text after the last ``_`` and before the next ``.``, as an integer;
-    null when it is not a plain decimal integer."""
+    null when it is not a plain decimal integer that fits one."""
     token = F.substring_index(F.substring_index(_col(name), "_", -1), ".", 1)
-    return F.when(token.rlike(r"^[0-9]{1,9}$"), token.cast("int"))
+    return F.when(token.rlike(r"\A[0-9]+\z"), token.try_cast("int"))
 
 
 def location_from_path(path: str | Column = "file_path") -> Column:
     """The digits after ``loc=`` in a landed path."""
-    digits = F.regexp_extract(_col(path), r"(?:^|/)loc=([0-9]{1,18})(?:/|$)", 1)
-    return F.when(digits != "", digits.cast("bigint"))
+    digits = F.regexp_extract(_col(path), r"(?:^|/)loc=([0-9]+)(?:/|$)", 1)
+    return F.when(digits != "", digits.try_cast("bigint"))
 
 
 def member_from_path(path: str | Column = "file_path") -> Column:
     """The digits after ``member=`` when the path has such a folder, else 0."""
-    digits = F.regexp_extract(_col(path), r"(?:^|/)member=([0-9]{1,9})(?:/|$)", 1)
-    return F.when(digits != "", digits.cast("int")).otherwise(F.lit(0))
+    digits = F.regexp_extract(_col(path), r"(?:^|/)member=([0-9]+)(?:/|$)", 1)
+    return F.coalesce(F.when(digits != "", digits.try_cast("int")), F.lit(0))
 
 
 def plain_decimal(x: str | Column) -> Column:

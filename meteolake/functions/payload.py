@@ -22,10 +22,12 @@ NUMERIC_ARRAY = r"^ARRAY<(VOID|TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\
 # once per item in Java's regex engine and overflow on long arrays).
 ISO_DATE_ITEM = r"[0-9]{4}-[0-9]{2}-[0-9]{2}(,|$)"
 DAILY_ARRAYS = "struct<" + ", ".join(f"{m}: array<variant>" for m in DAILY_MEMBERS) + ">"
+# The body stands in an array of its own, so that anything after its first
+# object makes the whole text invalid or the array longer.
 TYPED_BODY = (
-    "daily struct<time: array<string>, "
+    "body array<struct<daily: struct<time: array<string>, "
     + ", ".join(f"{m}: array<double>" for m in SOURCE_MEASURES)
-    + ">, _corrupt string"
+    + ">>>, _corrupt string"
 )
 # Strict JSON: no NaN/Infinity tokens, no single-quoted strings.
 TYPED_OPTIONS = {
@@ -37,15 +39,25 @@ TYPED_OPTIONS = {
 
 
 def typed_body(body: str | Column = "body") -> Column:
-    """The body parsed into ``daily`` arrays (time as text, measures as
-    double) plus ``_corrupt``, which holds the text when it does not fit."""
+    """``body``, an array of the one object with its ``daily`` arrays (time as
+    text, measures as double), plus ``_corrupt``, which holds the text when it
+    does not fit."""
+    return F.from_json(_in_array(body), TYPED_BODY, TYPED_OPTIONS)
+
+
+def _in_array(body: str | Column) -> Column:
     b = F.col(body) if isinstance(body, str) else body
-    return F.from_json(b, TYPED_BODY, TYPED_OPTIONS)
+    return F.concat(F.lit('{"body":['), b, F.lit("]}"))
+
+
+def _daily(j: Column) -> Column:
+    return F.get(j.getField("body"), F.lit(0)).getField("daily")
 
 
 def looks_like_object(body: str | Column = "body") -> Column:
     b = F.col(body) if isinstance(body, str) else body
-    return F.ltrim(b).startswith("{") & F.rtrim(b).endswith("}")
+    b = F.btrim(b, F.lit(" \t\r\n"))
+    return b.startswith("{") & b.endswith("}")
 
 
 def _iso_dates_ok(texts: Column, dates: Column, n: Column) -> Column:
@@ -59,7 +71,7 @@ def typed_status(j: str | Column) -> Column:
     """Status from a typed parse that did not fail: no_daily,
     uneven_arrays, bad_value (a time item is not an ISO date) or ok."""
     j = F.col(j) if isinstance(j, str) else j
-    d = j.getField("daily")
+    d = _daily(j)
     members = [d.getField(m) for m in DAILY_MEMBERS]
     has_daily = d.isNotNull()
     for m in members:
@@ -80,7 +92,9 @@ def parsed_body(body: str | Column = "body") -> Column:
     """The body as a VARIANT; null unless it is one complete JSON object
     (text from ``{`` to ``}`` that parses)."""
     b = F.col(body) if isinstance(body, str) else body
-    return F.when(looks_like_object(b), F.try_parse_json(b))
+    v = F.try_parse_json(_in_array(b))
+    alone = F.try_variant_get(v, "$.body[1]", "variant").isNull()
+    return F.when(looks_like_object(b) & alone, F.try_variant_get(v, "$.body[0]", "variant"))
 
 
 def daily_arrays(v: str | Column) -> Column:
@@ -138,7 +152,7 @@ def payload_status(http_status: str | Column, body: str | Column, v: str | Colum
 def typed_day_items(j: str | Column) -> Column:
     """The typed daily arrays zipped into one array of structs."""
     j = F.col(j) if isinstance(j, str) else j
-    d = j.getField("daily")
+    d = _daily(j)
     return F.arrays_zip(*[d.getField(m).alias(m) for m in DAILY_MEMBERS])
 
 

@@ -242,9 +242,10 @@ def parse_daily_json(spark: SparkSession, root: str) -> DataFrame:
     """Status of every response; responses that are not ok are quarantined
     in a table of the run's workspace."""
     ws = new_workspace(spark, "responses")
-    classified = archive.classify_responses(_responses(spark, root)).drop("_items")
-    classified.write.partitionBy("status").parquet(f"{ws}/classified")
-    stored = spark.read.parquet(f"{ws}/classified")
+    classified = archive.classify_responses(_responses(spark, root)).drop("_items").withColumn(
+        "body", F.when(F.col("status") != "ok", F.col("body")))
+    classified.write.parquet(f"{ws}/classified")
+    stored = spark.read.schema(classified.schema).parquet(f"{ws}/classified")
     return stored.select("response_id", "status", "n_days")
 
 
@@ -284,10 +285,10 @@ def archive_vs_landed_diff(spark: SparkSession, root: str) -> DataFrame:
 
 
 def archive_fetch(spark: SparkSession, root: str, base: str = ARCHIVE_BASE) -> DataFrame:
-    """Fetch every request, answered from the recorded archive responses
+    """Fetch every request and report its error, answered from the recorded archive responses
     (the same call takes ``archive.http_transport()`` to go to the network)."""
     return archive.archive_fetch(_requests(spark, root), base,
-                                 archive.recorded_transport(_responses(spark, root)))
+                                 archive.recorded_transport(_responses(spark, root)), fail_on_error=False)
 
 
 def location_catalog_dedupe(spark: SparkSession, root: str) -> DataFrame:
@@ -330,10 +331,12 @@ def backfill_years(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_climatology_csv(spark: SparkSession, root: str) -> DataFrame:
-    """Backfill the default years, then export the climatology as one CSV."""
+    """Backfill the default years, then export the climatology as one CSV; the
+    number of exported rows is stored beside it."""
     wh = _warehouse(spark, "stats")
     statistics.backfill_years(spark, wh, _raw(spark, root))
-    rows, _count = statistics.export_climatology_csv(spark, wh, wh.path("export/climatology_csv"))
+    rows, count = statistics.export_climatology_csv(spark, wh, wh.path("export/climatology_csv"))
+    spark.createDataFrame([(count,)], "exported_rows long").write.json(wh.path("export/row_count"))
     return rows
 
 

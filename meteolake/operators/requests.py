@@ -13,7 +13,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meteolake.functions.names import landed_file_path, stats_slice_name, yearly_file_name
+from meteolake.functions.names import (
+    file_name_of,
+    landed_file_path,
+    location_from_path,
+    stats_slice_name,
+    year_from_file_name,
+    yearly_file_name,
+)
 from meteolake.schemas import SOURCE_MEASURES
 from meteolake.sources import archive, landed
 
@@ -21,9 +28,9 @@ from meteolake.sources import archive, landed
 def trailing_year_requests(locations: DataFrame, as_of: dt.date, n: int = 5) -> DataFrame:
     """One request per location for each of the ``n`` complete calendar years
     before the year of ``as_of``."""
-    y = as_of.year
+    years = F.array(*map(F.lit, range(as_of.year - n, as_of.year))).cast("array<int>")
     return locations.select(
-        "location_id", F.explode(F.sequence(F.lit(y - n), F.lit(y - 1))).alias("year"),
+        "location_id", F.explode(years).alias("year"),
         "lat", "lon",
     )
 
@@ -123,16 +130,16 @@ def archive_vs_landed_diff(responses: DataFrame, lines: DataFrame) -> DataFrame:
     neither side is computed twice.
     """
     keys = ["location_id", "year"]
-    firsts = archive.explode_items(archive.latest_ok_answers(responses)).groupBy(*keys, "time").agg(
+    days = archive.explode_items(archive.latest_ok_answers(responses)).where(F.col("time").isNotNull())
+    firsts = days.groupBy(*keys, "time").agg(
         F.min_by(F.struct(*SOURCE_MEASURES), "day_index").alias("a")
     )
     rows = landed.csv_scan(lines).rows
-    path = F.col("file_path")
-    file_rows = rows.where(path.rlike(r"^landing/loc=[0-9]+/weather_[0-9]+\.csv$")).select(
-        F.regexp_extract(path, r"loc=([0-9]+)/", 1).cast("bigint").alias("location_id"),
-        F.regexp_extract(path, r"weather_([0-9]+)\.csv$", 1).cast("int").alias("year"),
-        "line_no", "time", *SOURCE_MEASURES,
+    named = rows.where(F.col("time").isNotNull()).select(
+        "file_path", location_from_path("file_path").alias("location_id"),
+        year_from_file_name(file_name_of("file_path")).alias("year"), "line_no", "time", *SOURCE_MEASURES,
     )
+    file_rows = named.where(F.col("file_path") == landed_file_path("location_id", "year"))
     f_firsts = file_rows.groupBy(*keys, "time").agg(
         F.min_by(F.struct(*SOURCE_MEASURES), "line_no").alias("f")
     )
@@ -174,11 +181,11 @@ WHERE {_LANDED_PATH} NOT IN (SELECT file_path FROM landed_csv_lines)
 SKIP_LOADED_YEARS_SQL = """
 WITH files AS (
   SELECT file_path,
-         CAST(regexp_extract(file_path, '(^|/)loc=([0-9]+)(/|$)', 2) AS BIGINT) AS location_id,
+         TRY_CAST(regexp_extract(file_path, '(^|/)loc=([0-9]+)(/|$)', 2) AS BIGINT) AS location_id,
          COALESCE(TRY_CAST(NULLIF(regexp_extract(file_path, '(^|/)member=([0-9]+)(/|$)', 2), '') AS INTEGER), 0)
            AS member,
-         CASE WHEN regexp_full_match(split_part(regexp_extract(file_path, '_([^_/]*)$', 1), '.', 1), '[0-9]{1,9}')
-              THEN CAST(split_part(regexp_extract(file_path, '_([^_/]*)$', 1), '.', 1) AS INTEGER) END AS year
+         CASE WHEN regexp_full_match(split_part(regexp_extract(file_path, '_([^_/]*)$', 1), '.', 1), '[0-9]+')
+              THEN TRY_CAST(split_part(regexp_extract(file_path, '_([^_/]*)$', 1), '.', 1) AS INTEGER) END AS year
   FROM (SELECT DISTINCT file_path FROM landed_csv_lines)
   WHERE starts_with(regexp_extract(file_path, '[^/]*$'), 'weather_')
     AND suffix(regexp_extract(file_path, '[^/]*$'), '.csv'))

@@ -17,7 +17,7 @@ def validate_and_store(spark: SparkSession, raw: DataFrame, root: str | None = N
     root = root or new_workspace(spark, "validated")
     tagged = current.tag_validity(raw).withColumn("outcome", F.coalesce("reason", F.lit("pass")))
     tagged.write.mode("errorifexists").partitionBy("outcome").parquet(f"{root}/checked")
-    stored = spark.read.parquet(f"{root}/checked")
+    stored = spark.read.schema(tagged.schema).parquet(f"{root}/checked")
     return stored.where(F.col("outcome") != "pass").drop("outcome").select(*raw.columns, "reason")
 
 

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteolake.functions.names import landed_file_path
+from meteolake.functions.names import landed_file_path, plain_decimal
 from meteolake.operators.requests import skip_landed_requests
 from meteolake.schemas import CSV_HEADER, SOURCE_MEASURES
 from meteolake.sinks.files import write_yearly_csv
@@ -30,13 +30,14 @@ class DownloadResult:
 
 
 def _csv_field(c) -> F.Column:
-    return F.coalesce(F.col(c).cast("string"), F.lit(""))
+    return F.coalesce(plain_decimal(c), F.lit(""))
 
 
-def file_lines(rows: DataFrame) -> DataFrame:
-    """Header and data lines of each location-year's yearly file."""
+def file_lines(answers: DataFrame, rows: DataFrame) -> DataFrame:
+    """Header and data lines of each answered location-year's yearly file; an
+    answer without days gives a file with only its header."""
     path = landed_file_path("location_id", "year")
-    header = rows.select(*KEYS).distinct().select(
+    header = answers.select(*KEYS).distinct().select(
         path.alias("file_path"), F.lit(1).alias("line_no"), F.lit(",".join(CSV_HEADER)).alias("line"))
     data = rows.select(
         path.alias("file_path"), (F.col("day_index") + 2).cast("int").alias("line_no"),
@@ -77,7 +78,7 @@ def download_missing_years(spark: SparkSession, requests: DataFrame, responses:
     decided = spark.read.parquet(staging_path)
     ok = decided.where(F.col("failure").isNull())
     rows = archive.explode_items(ok, KEYS)
-    append_rows(file_lines(rows).repartition("file_path"), lines_table)
+    append_rows(file_lines(ok, rows).repartition("file_path"), lines_table)
     if csv_root:
         write_yearly_csv(rows, csv_root, order_by=("day_index",))
     failed = decided.where(F.col("failure").isNotNull()).select(*KEYS, "failure")

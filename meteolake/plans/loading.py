@@ -21,18 +21,15 @@ from pyspark.sql import functions as F
 
 from meteolake.operators.requests import stored_years
 from meteolake.schemas import RAW_COLUMNS, SOURCE_MEASURES
-from meteolake.sinks.tables import append_rows
+from meteolake.sinks.tables import append_rows, recover_partitions
 from meteolake.sources import landed
 
 SERIES_YEAR = ["location_id", "member", "year"]
-# Up to this many distinct file years, the stored table is pruned to their
-# partitions; beyond it (odd names), the whole table is read instead.
-MAX_PRUNED_YEARS = 1000
 
 
 def decide_files(lines: DataFrame, stored: DataFrame) -> DataFrame:
     """One row per yearly-pattern file with its ``outcome``: loaded,
-    skipped_stored, skipped_duplicate, rejected:<reason>, no_year or empty.
+    skipped_stored, skipped_duplicate, rejected:<reason>, no_year, no_location or empty.
 
     A file is skipped when the ``stored`` rows hold its (location, member,
     year), or when an earlier file of the same run (by path) that adds rows
@@ -49,6 +46,7 @@ def decide_files(lines: DataFrame, stored: DataFrame) -> DataFrame:
     )
     outcome = (
         F.when(F.col("year").isNull(), "no_year")
+        .when(F.col("location_id").isNull(), "no_location")
         .when(F.col("reason").isNotNull(), F.concat(F.lit("rejected:"), F.col("reason")))
         .when(F.col("_stored"), "skipped_stored")
         .when(F.coalesce(F.col("n_rows"), F.lit(0)) == 0, "empty")
@@ -90,16 +88,15 @@ def incremental_load(spark: SparkSession, lines: DataFrame, raw_table: str,
     report and the appended rows agree.  Returns the appended rows.
     """
     # Another session (a stream's micro-batches) may have appended since this
-    # session last listed the table's files.
+    # session last listed the table's files, or have stopped between writing a
+    # new year's files and registering its partition.
+    recover_partitions(spark, raw_table)
     spark.catalog.refreshTable(raw_table)
     stamp = spark.sql("SELECT current_timestamp() AS t").first().t
-    # Only the partitions of years named by candidate files can block them:
-    # a set of calendar years, small whatever the table's size.
+    # Only the partitions of years named by candidate files can block them.
     file_years = (landed.with_file_year(landed.file_glob_scan(lines))
                   .where(F.col("year").isNotNull()).select("year").distinct())
-    stored = spark.table(raw_table)
-    if file_years.count() <= MAX_PRUNED_YEARS:
-        stored = stored.where(F.col("year").isin([r.year for r in file_years.collect()]))
+    stored = spark.table(raw_table).join(file_years, "year", "left_semi")
     decide_files(lines, stored).write.mode("errorifexists").parquet(report_path)
     decisions = spark.read.parquet(report_path)
     write_atomic_per_file(rows_to_load(lines, decisions, stamp, empty_as_nan), raw_table)

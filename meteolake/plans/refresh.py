@@ -3,6 +3,7 @@ load new files, rebuild the listed years and the climatology."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,10 +15,11 @@ from meteolake.plans.warehouse import Warehouse
 
 
 def refresh_end_to_end(spark: SparkSession, wh: Warehouse, requests: DataFrame, responses: DataFrame,
-                       years: Sequence[int] = DEFAULT_YEARS, run_id: str = "run") -> DataFrame:
+                       years: Sequence[int] = DEFAULT_YEARS, run_id: str | None = None) -> DataFrame:
     """Run the three stages against the warehouse's landed-lines and raw
     tables; a failing stage raises and stops the later ones.  Returns the
-    climatology rows written."""
+    climatology rows written.  Each run gets an id of its own unless one is given."""
+    run_id = run_id or uuid.uuid4().hex
     download_missing_years(spark, requests, responses, wh.landed_lines,
                            wh.path(f"_runs/{run_id}/download"))
     incremental_load(spark, wh.read(wh.landed_lines), wh.raw_daily, wh.path(f"_runs/{run_id}/load"))

@@ -47,16 +47,24 @@ def builder(app_name: str = "meteolake", master: str | None = None,
     return b
 
 
+def require_local(master: str) -> None:
+    """Fail unless all tasks of a session with this master run on one machine."""
+    if master != "local" and not master.startswith("local["):
+        raise ValueError(f"spark.checkpoint.dir must name a folder that all machines of {master} share")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job tables.
 
-    Reads ``spark.checkpoint.dir``; when it is unset, creates a local folder,
-    registers it as the checkpoint folder and returns it.
+    Reads ``spark.checkpoint.dir``.  When it is unset, a local session gets a
+    new local folder; on a cluster that is an error, because each machine would
+    write to a disk of its own.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        require_local(spark.sparkContext.master)
         root = tempfile.mkdtemp(prefix="meteolake-")
         spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)

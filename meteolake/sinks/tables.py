@@ -41,6 +41,13 @@ def create_table_if_absent(spark: SparkSession, name: str, schema: T.StructType,
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
 
 
+def recover_partitions(spark: SparkSession, table: str) -> None:
+    """Register partition folders that hold committed files but are not in the catalog yet."""
+    details = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()
+    if any(c.isPartition for c in spark.catalog.listColumns(table)) and path_exists(spark, details.data_type):
+        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+
+
 def append_rows(df: DataFrame, table: str) -> None:
     """Append rows to a catalog table, matching columns by name."""
     spark = df.sparkSession

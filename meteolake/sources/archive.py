@@ -38,7 +38,7 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     j = responses.withColumn("_j", F.when(
         (F.col("http_status") == 200) & looks_like_object("body"), typed_body("body")))
     needs_variant = (F.col("http_status") == 200) & F.col("body").isNotNull() & (
-        F.col("_j").isNull() | F.col("_j._corrupt").isNotNull())
+        F.col("_j").isNull() | F.col("_j._corrupt").isNotNull() | (F.size("_j.body") != 1))
     v = j.withColumn("_v", F.when(needs_variant, parsed_body("body")))
     a = v.withColumn("_a", daily_arrays("_v"))
     status = (
@@ -191,18 +191,18 @@ def recorded_transport(responses: DataFrame) -> Callable:
 
 
 def archive_fetch(requests: DataFrame, base: str, transport: Callable,
-                  fail_on_error: bool = False, parallelism: int | None = None) -> DataFrame:
+                  fail_on_error: bool = True, parallelism: int | None = None) -> DataFrame:
     """Send each request (location_id, year, lat, lon) to the archive and keep
     the raw response.
 
-    ``error`` names what went wrong (``http_<status>`` or ``no_response``).
-    With ``fail_on_error`` the job fails on the first error instead, as a
-    scheduler task would.  ``parallelism`` bounds concurrent connections.
+    The job fails on the first error, as a scheduler task would.  Without
+    ``fail_on_error``, ``error`` names what went wrong instead (``http_<status>``
+    or ``no_response``).  ``parallelism`` bounds concurrent connections; by
+    default the requests are spread over all of the session's cores.
     """
     reqs = requests.select("request_id", "location_id", "year",
                            request_url(base, "lat", "lon", "year").alias("url"))
-    if parallelism:
-        reqs = reqs.repartition(parallelism)
+    reqs = reqs.repartition(parallelism or requests.sparkSession.sparkContext.defaultParallelism)
     got = transport(reqs.select("request_id", "url"))
     out = reqs.join(got.drop("url"), "request_id", "left")
     error = (F.when(F.col("http_status").isNull(), "no_response")

@@ -23,8 +23,8 @@ from meteolake.functions.names import (
 )
 from meteolake.schemas import CSV_HEADER, SOURCE_MEASURES
 
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def matches_yearly_pattern(path: str | Column = "file_path") -> Column:
@@ -207,8 +207,8 @@ FROM ({_GLOB_FILES})
 
 YEAR_FROM_FILE_NAME_SQL = f"""
 SELECT file_path, file_name,
-       CASE WHEN regexp_full_match(split_part(regexp_extract(file_name, '_([^_]*)$', 1), '.', 1), '[0-9]{{1,9}}')
-            THEN CAST(split_part(regexp_extract(file_name, '_([^_]*)$', 1), '.', 1) AS INTEGER) END AS year
+       CASE WHEN regexp_full_match(split_part(regexp_extract(file_name, '_([^_]*)$', 1), '.', 1), '[0-9]+')
+            THEN TRY_CAST(split_part(regexp_extract(file_name, '_([^_]*)$', 1), '.', 1) AS INTEGER) END AS year
 FROM ({_GLOB_FILES})
 """
 

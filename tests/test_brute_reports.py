@@ -14,7 +14,7 @@ LANDED = re.compile(r"^landing/loc=([0-9]+)/weather_([0-9]+)\.csv$")
 
 def file_year(path):
     token = path.rsplit("/", 1)[-1].rsplit("_", 1)[-1].split(".", 1)[0]
-    return int(token) if re.fullmatch(r"[0-9]{1,9}", token) else None
+    return int(token) if re.fullmatch(r"[0-9]+", token) and int(token) < 2**31 else None
 
 
 def test_archive_vs_landed_diff(spark, medium_dir):
