@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meteolake.llm.expressions import document_key, keyed_rows
+from meteolake.llm.expressions import document_key, keyed_rows, one_of_each
 
 SALTS = 64
 
@@ -59,8 +59,7 @@ def mark_copies(docs: DataFrame, salts: int = SALTS) -> DataFrame:
 def drop_copies(docs: DataFrame) -> DataFrame:
     """The documents that stay, with all their columns and original texts."""
     best = winners(contents(docs)).select(F.col("best.key").alias("key"))
-    first = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    return keyed_rows(docs).withColumn("repeat", first).where("repeat = 1").join(best, "key", "left_semi").select("row.*")
+    return one_of_each(keyed_rows(docs).join(best, "key", "left_semi")).select("row.*")
 
 
 def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:

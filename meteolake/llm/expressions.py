@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteolake.session import new_workspace
 
+#: Nullable fields, as in stored tables, so that joins need no cast and keep their partitioning.
+KEY = "struct<doc_id:bigint,text_hash:bigint>"
 WHITE_SPACE = r"[ \t-\r]+"
 
 
@@ -25,7 +27,7 @@ def words(text: Column) -> Column:
 def document_key() -> Column:
     """Tells documents apart by doc_id and text, where ids may be null or repeat."""
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"),
-                    F.xxhash64(F.coalesce(F.col("text"), F.lit(""))).alias("text_hash")).alias("key")
+                    F.xxhash64(F.coalesce(F.col("text"), F.lit(""))).alias("text_hash")).cast(KEY).alias("key")
 
 
 def keyed_rows(docs: DataFrame) -> DataFrame:
@@ -33,6 +35,12 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(F.struct("*").alias("row"), document_key())
 
 
+def one_of_each(rows: DataFrame) -> DataFrame:
+    """One row per key; needs no shuffle after a join on the key."""
+    number = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    return rows.withColumn("number", number).where("number = 1").drop("number")
+
+
 def lines(docs: DataFrame, *others: Column) -> DataFrame:
     """The lines that hold a word: key, the other columns, place, hash and characters without blanks.
 

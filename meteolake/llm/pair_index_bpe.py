@@ -33,7 +33,7 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 SEPARATORS = re.compile("[\x1c-\x1f]")
 WHITE_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 #: Distinct strings an encoder remembers between batches (about 200 bytes each).
-REMEMBERED = 700_000
+REMEMBERED = 300_000
 
 
 def vocabulary_path(path: str | None = None) -> str:
@@ -148,6 +148,7 @@ class PairIndexEncoder:
         return [x for x in WHITE_SPACE.split(text) if x] if SEPARATORS.search(text) else text.split()
 
     def forget(self) -> None:
+        self.pieces: dict[str, bytes] = {}
         self.known = {x: np.array([i], "<u4").tobytes() for x, i in self.specials.items()}
 
     def learn(self, strings: Iterable[str]) -> None:
@@ -157,20 +158,14 @@ class PairIndexEncoder:
         new = [x for x in strings if x not in self.known]
         if not new:
             return
-        pieces: list[str] = []
-        counts = []
-        for x in unicodedata.normalize("NFC", "\n".join(new)).replace("Σ", "σ").lower().split("\n"):
-            if x.isalpha():
-                pieces.append(x)
-                counts.append(1)
-            else:
-                own = PIECES.findall(x)
-                pieces += own
-                counts.append(len(own))
-        ids, ends = self.encode_pieces(pieces)
-        stops = (np.append(0, ends)[np.cumsum(counts, dtype=np.int64)] * 4).tolist()
-        data = ids.tobytes()
-        self.known.update({x: data[a:b] for x, a, b in zip(new, [0, *stops], stops)})
+        plain = unicodedata.normalize("NFC", "\n".join(new)).replace("Σ", "σ").lower().split("\n")
+        cut = {x: PIECES.findall(x) for x in plain if not x.isalpha()}
+        pieces = set(plain).difference(cut).union(*cut.values()).difference(self.pieces)
+        ids, ends = self.encode_pieces(list(pieces))
+        data, stops = ids.tobytes(), (ends * 4).tolist()
+        self.pieces.update({x: data[a:b] for x, a, b in zip(pieces, [0, *stops], stops)})
+        known = self.pieces
+        self.known.update({x: b"".join([known[p] for p in cut[y]]) if y in cut else known[y] for x, y in zip(new, plain)})
 
     def encode_batch(self, texts: list[str | None]) -> Iterator[bytes]:
         """Each text's ids as little-endian unsigned 32-bit numbers."""

@@ -3,8 +3,9 @@
 A document is the set of its five-word sequences (shingles).  In each of several independent
 trees, documents branch by a minwise token of their set: those with the same token meet in a
 node.  A node that is still large branches again by further tokens.  Small nodes are compared
-exhaustively on the documents' full sets, so every reported link is exact.  Two documents that
-share 85% of their shingles miss each other in all ten trees about once in 10^8.
+exhaustively: first by the trees' tokens, two of which must agree, then on the documents' full
+sets, so every reported link is exact.  Two documents that share 85% of their shingles miss each
+other about three times in 10^7.
 
 Documents with equal sets are compared once.  A node passes on only as many links as hold its
 groups together.  Nodes that stay large even after the last token are dealt out in blocks, and
@@ -22,16 +23,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteolake.llm.components import connected
-from meteolake.llm.expressions import document_key, keyed_rows, stored
+from meteolake.llm.expressions import document_key, keyed_rows, one_of_each, stored
 from meteolake.llm.pair_index_bpe import slices
 
 WORDS, PERCENT, TREES = 5, 85, 10
 #: Documents of a node that one task compares; tokens by which a larger node branches again.
 SMALL, FURTHER = 1500, (1, 3)
+#: Trees in which two documents must have the same token before their full sets are compared.
+AGREEING = 2
 SIGNED = "key struct<doc_id:long,text_hash:long>, n_shingles long, shingle_set binary, tokens array<long>"
 BASE = 0x9E3779B97F4A7C15
 LETTERS = np.random.default_rng(20).integers(0, 2**64, 256, dtype=np.uint64)
@@ -144,6 +147,35 @@ def link_node(names: list[bytes], sets: list[np.ndarray]) -> Iterator[tuple[byte
                     yield names[x], names[y]
 
 
+def keep_promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The members of each node that share two trees' tokens with another member; rows arrive ordered by node."""
+
+    def promising(names: list[bytes], tokens: list[list[int]]) -> list[bytes]:
+        known = np.array(tokens)
+        alike = np.zeros((len(names), len(names)), np.int8)
+        for tree in range(TREES):
+            alike += known[:, None, tree] == known[None, :, tree]
+        np.fill_diagonal(alike, 0)
+        return [names[x] for x in np.flatnonzero((alike >= AGREEING).any(axis=1))]
+
+    node, names, tokens = None, [], []
+    for batch in batches:
+        found: list[tuple[bytes, int]] = []
+        for own, name, known in zip(*(batch[x].to_pylist() for x in ("node", "shingle_set", "tokens"))):
+            if own != node:
+                found += [(x, node) for x in promising(names, tokens)] if len(names) > 1 else []
+                node, names, tokens = own, [], []
+            names.append(name)
+            tokens.append(known)
+        yield member_rows(found)
+    yield member_rows([(x, node) for x in promising(names, tokens)] if len(names) > 1 else [])
+
+
+def member_rows(found: list[tuple[bytes, int]]) -> pa.RecordBatch:
+    columns = [pa.array([x[0] for x in found], pa.binary()), pa.array([x[1] for x in found], pa.int64())]
+    return pa.RecordBatch.from_arrays(columns, ["shingle_set", "node"])
+
+
 def compare_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links within each node; rows arrive ordered by node."""
     node, names, sets = None, [], []
@@ -200,7 +232,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     rank = F.struct(F.col("key.doc_id").isNull().alias("no_id"), "key")
     sets = stored(signed.where("n_shingles > 0").groupBy("shingle_set")
                   .agg(F.min(rank).alias("best"), F.min("tokens").alias("tokens")), "distinct-sets")
-    wanted = (nodes(sets).groupBy("shingle_set").agg(F.collect_list("node").alias("nodes"))
+    members = (nodes(sets).join(sets.select("shingle_set", "tokens"), "shingle_set").repartition("node")
+               .sortWithinPartitions("node").mapInArrow(keep_promising, "shingle_set binary, node long"))
+    wanted = (members.groupBy("shingle_set").agg(F.collect_list("node").alias("nodes"))
               .join(sets.select("shingle_set", "best.key"), "shingle_set"))
     texts = docs.select(document_key(), "text")
     links = (texts.join(wanted, "key").select(F.explode("nodes").alias("node"), "shingle_set", "text").repartition("node")
@@ -221,8 +255,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """One document of each group, with all its columns: the one with the smallest doc_id."""
     staying = near_duplicates(docs).where("stays").select("key").distinct()
-    first = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    return keyed_rows(docs).withColumn("repeat", first).where("repeat = 1").join(staying, "key", "left_semi").select("row.*")
+    return one_of_each(keyed_rows(docs).join(staying, "key", "left_semi")).select("row.*")
 
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
