@@ -44,10 +44,10 @@ def one_of_each(rows: DataFrame) -> DataFrame:
 def lines(docs: DataFrame, *others: Column) -> DataFrame:
     """The lines that hold a word: key, the other columns, place, hash and characters without blanks.
 
-    Lines are hashed in lower case, with digits as 0 and white space as single blanks.
+    Lines are hashed in lower case, with white space as single blanks.
     """
     text = F.regexp_replace(F.lower(F.coalesce(F.col("text"), F.lit(""))), r"[ \t\x0B-\r]{2,}|[\t\x0B-\r]", " ")
-    return (docs.select(document_key(), *others, F.posexplode(F.split(F.regexp_replace(text, "[0-9]", "0"), "\n")).alias("place", "line"))
+    return (docs.select(document_key(), *others, F.posexplode(F.split(text, "\n")).alias("place", "line"))
             .withColumn("line", F.trim("line")).where("line != ''")
             .withColumn("chars", F.char_length(F.replace("line", F.lit(" "), F.lit(""))))
             .withColumn("line", F.xxhash64("line")))

@@ -182,8 +182,15 @@ class PairIndexEncoder:
 _encoders: dict[str, PairIndexEncoder] = {}
 
 
+def forget_after(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches of a task; after the last one, the process's encoders free what they remember."""
+    yield from batches
+    for codec in _encoders.values():
+        codec.forget()
+
+
 def encoder(path: str) -> PairIndexEncoder:
-    """This process's encoder for the file; what it remembers serves later batches too."""
+    """This process's encoder for the file; what it remembers serves a task's later batches too."""
     if path not in _encoders:
         _encoders[path] = PairIndexEncoder(path)
     return _encoders[path]

@@ -148,27 +148,32 @@ def link_node(names: list[bytes], sets: list[np.ndarray]) -> Iterator[tuple[byte
 
 
 def keep_promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The members of each node that share two trees' tokens with another member; rows arrive ordered by node."""
+    """The members of each node that must be compared there with another member; rows arrive ordered by node.
 
-    def promising(names: list[bytes], tokens: list[list[int]]) -> list[bytes]:
-        known = np.array(tokens)
-        alike = np.zeros((len(names), len(names)), np.int8)
-        for tree in range(TREES):
-            alike += known[:, None, tree] == known[None, :, tree]
-        np.fill_diagonal(alike, 0)
-        return [names[x] for x in np.flatnonzero((alike >= AGREEING).any(axis=1))]
+    Two members must share AGREEING trees' tokens.  They need no comparison here if an earlier
+    tree keeps them together however deep it branches.
+    """
 
-    node, names, tokens = None, [], []
+    def promising(names: list[bytes], tokens: list[list[int]], own_tree: int) -> list[bytes]:
+        known = np.array(tokens)
+        alike = [known[:, None, tree] == known[None, :, tree] for tree in range(TREES)]
+        wanted = np.sum(alike, axis=0, dtype=np.int8) >= AGREEING
+        np.fill_diagonal(wanted, False)
+        for tree in range(own_tree):
+            wanted &= ~np.logical_and.reduce([alike[(tree + step) % TREES] for step in (0, *FURTHER)])
+        return [names[x] for x in np.flatnonzero(wanted.any(axis=1))]
+
+    node, tree, names, tokens = None, 0, [], []
     for batch in batches:
         found: list[tuple[bytes, int]] = []
-        for own, name, known in zip(*(batch[x].to_pylist() for x in ("node", "shingle_set", "tokens"))):
+        for own, own_tree, name, known in zip(*(batch[x].to_pylist() for x in ("node", "tree", "shingle_set", "tokens"))):
             if own != node:
-                found += [(x, node) for x in promising(names, tokens)] if len(names) > 1 else []
-                node, names, tokens = own, [], []
+                found += [(x, node) for x in promising(names, tokens, tree)] if len(names) > 1 else []
+                node, tree, names, tokens = own, own_tree, [], []
             names.append(name)
             tokens.append(known)
         yield member_rows(found)
-    yield member_rows([(x, node) for x in promising(names, tokens)] if len(names) > 1 else [])
+    yield member_rows([(x, node) for x in promising(names, tokens, tree)] if len(names) > 1 else [])
 
 
 def member_rows(found: list[tuple[bytes, int]]) -> pa.RecordBatch:
@@ -196,24 +201,24 @@ def pair_rows(links: list[tuple[bytes, bytes]]) -> pa.RecordBatch:
 
 
 def nodes(sets: DataFrame, small: int = SMALL) -> DataFrame:
-    """The nodes in which each set is compared: shingle_set and node, one row per tree and block."""
+    """The nodes in which each set is compared: shingle_set, tree and node, one row per tree and block."""
     paths = [F.xxhash64("tree", "token").alias("path")]
     for i in range(len(FURTHER)):
         tokens = [F.get("tokens", F.pmod(F.col("tree") + step, F.lit(TREES))) for step in FURTHER[: i + 1]]
         paths.append(F.xxhash64("tree", "token", *tokens).alias(f"path_{i + 1}"))
     rest = (sets.select("shingle_set", "tokens", F.posexplode("tokens").alias("tree", "token"))
-            .select("shingle_set", *paths))
+            .select("shingle_set", "tree", *paths))
     found = []
     for further in (*(f"path_{i + 1}" for i in range(len(FURTHER))), None):
         sizes = rest.groupBy("path").agg(F.count("*").alias("size")).where("size > 1")
         sized = rest.join(sizes, "path")
-        found.append(sized.where(F.col("size") <= small).select("shingle_set", F.col("path").alias("node")))
+        found.append(sized.where(F.col("size") <= small).select("shingle_set", "tree", F.col("path").alias("node")))
         large = sized.where(F.col("size") > small)
         rest = large.drop("size", "path").withColumnRenamed(further, "path") if further else large
     blocks = F.ceil(F.col("size") / (small / 2))
     block = F.pmod(F.xxhash64("shingle_set"), blocks)
     pairs = F.transform(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda other: F.xxhash64("path", F.least(block, other), F.greatest(block, other)))
-    found.append(rest.select("shingle_set", F.explode(pairs).alias("node")))
+    found.append(rest.select("shingle_set", "tree", F.explode(pairs).alias("node")))
     all_nodes = found[0]
     for more in found[1:]:
         all_nodes = all_nodes.union(more)

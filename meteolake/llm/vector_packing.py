@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteolake.llm.pair_index_bpe import encoder, slices, vocabulary_path
+from meteolake.llm.pair_index_bpe import encoder, forget_after, slices, vocabulary_path
 from meteolake.session import checkpoint_root
 
 #: Pieces packed together by one task; the last few sequences of each such share stay part-filled.
@@ -80,7 +80,7 @@ def cut_documents(docs: DataFrame, longest: int, path: str | None = None, keep_i
     file = vocabulary_path(path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(forget_after(batches)):
             rows = []
             for doc_id, data in zip(batch["doc_id"].to_pylist(), encoder(file).encode_batch(batch["text"].to_pylist())):
                 data += bytes(4)
