@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteolake.functions import names
-from meteolake.operators import current, daily, locations, monthly, quality, requests, series
+from meteolake.operators import current, daily, extremes, locations, monthly, neighbours, quality, requests, series
 from meteolake.plans import current_table, statistics
 from meteolake.plans.warehouse import Warehouse
 from meteolake.session import new_workspace
@@ -355,3 +355,23 @@ def climatology_by_canonical_place(spark: SparkSession, root: str) -> DataFrame:
     statistics, so its years count once."""
     mapping = locations.location_catalog_dedupe(read_table(spark, root, "locations"))
     return monthly.climatology(monthly.monthly_stats(locations.with_canonical_location(_raw(spark, root), mapping)))
+
+
+def heat_waves(spark: SparkSession, root: str) -> DataFrame:
+    return extremes.heat_waves(_valid_days(spark, root))
+
+
+def drought_index(spark: SparkSession, root: str) -> DataFrame:
+    return extremes.drought_index(_valid_days(spark, root))
+
+
+def climate_zones(spark: SparkSession, root: str) -> DataFrame:
+    return extremes.climate_zones(_valid_days(spark, root))
+
+
+def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
+    return extremes.forecast_backtest(_stats(spark, root))
+
+
+def neighbour_check(spark: SparkSession, root: str) -> DataFrame:
+    return neighbours.neighbour_check(_valid_days(spark, root), read_table(spark, root, "locations"))

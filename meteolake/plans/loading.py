@@ -16,9 +16,10 @@ itself is the record of progress.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from meteolake.operators.current import DAY_KEY
 from meteolake.operators.requests import stored_years
 from meteolake.schemas import RAW_COLUMNS, SOURCE_MEASURES
 from meteolake.sinks.tables import append_rows, recover_partitions
@@ -64,13 +65,19 @@ def rows_to_load(lines: DataFrame, decisions: DataFrame, loaded_at=None,
     """Raw-table rows of the files ``decisions`` marks as loaded; blank
     measures are null, or NaN with ``empty_as_nan``."""
     chosen = decisions.where(F.col("outcome") == "loaded").select("file_path", *SERIES_YEAR)
+    rows = landed.csv_scan(lines, empty_as_nan).rows.join(chosen, "file_path")
+    return _as_stored(rows, loaded_at).select(*RAW_COLUMNS)
+
+
+def _as_stored(rows: DataFrame, loaded_at=None) -> DataFrame:
+    """Parsed rows with their series and year, under the raw table's names and types; line_no stays."""
     stamp = F.lit(loaded_at) if loaded_at is not None else F.current_timestamp()
-    return landed.csv_scan(lines, empty_as_nan).rows.join(chosen, "file_path").select(
+    return rows.select(
         "location_id", "member", F.col("time").alias("date"),
         *[F.col(s).cast("float").alias(t) for s, t in
           zip(SOURCE_MEASURES, ("temperature_min", "temperature_max", "precipitation"))],
-        "year", F.col("file_path").alias("source_file"), stamp.cast("timestamp").alias("loaded_at"),
-    ).select(*RAW_COLUMNS)
+        "year", F.col("file_path").alias("source_file"), stamp.cast("timestamp").alias("loaded_at"), "line_no",
+    )
 
 
 def write_atomic_per_file(rows: DataFrame, table: str) -> None:
@@ -102,3 +109,31 @@ def incremental_load(spark: SparkSession, lines: DataFrame, raw_table: str,
     write_atomic_per_file(rows_to_load(lines, decisions, stamp, empty_as_nan), raw_table)
     spark.catalog.refreshTable(raw_table)
     return spark.table(raw_table).where(F.col("loaded_at") == F.lit(stamp)).select(*RAW_COLUMNS)
+
+
+def missing_days(lines: DataFrame, stored: DataFrame, loaded_at=None) -> DataFrame:
+    """Days that files of stored series-years hold but no ``stored`` row has, once each.
+
+    The first file by path, then its lowest line, gives a day's values.
+    """
+    files = (landed.with_file_year(landed.file_glob_scan(lines))
+             .join(stored_years(stored), SERIES_YEAR, "left_semi").select("file_path", *SERIES_YEAR))
+    rows = landed.csv_scan(lines).rows.where("time IS NOT NULL").join(files, "file_path")
+    known = stored.select(*DAY_KEY).distinct()
+    first = F.row_number().over(Window.partitionBy(*DAY_KEY).orderBy("source_file", "line_no"))
+    return (_as_stored(rows, loaded_at).join(known, list(DAY_KEY), "left_anti")
+            .withColumn("_place", first).where("_place = 1").select(*RAW_COLUMNS))
+
+
+def top_up_loaded_years(spark: SparkSession, lines: DataFrame, raw_table: str) -> DataFrame:
+    """Append the days of already stored years that ``raw_table`` still lacks; returns them.
+
+    The incremental load skips a stored year as a whole, so a year first loaded half-way through
+    stays incomplete without this.  Stored rows stay as they are, and a second run adds nothing.
+    """
+    recover_partitions(spark, raw_table)
+    spark.catalog.refreshTable(raw_table)
+    stamp = spark.sql("SELECT current_timestamp() AS t").first().t
+    write_atomic_per_file(missing_days(lines, spark.table(raw_table), stamp), raw_table)
+    spark.catalog.refreshTable(raw_table)
+    return spark.table(raw_table).where(F.col("loaded_at") == F.lit(stamp)).select(*RAW_COLUMNS)
