@@ -354,7 +354,7 @@ def climatology_by_canonical_place(spark: SparkSession, root: str) -> DataFrame:
     several ids are pooled under its canonical id before the monthly
     statistics, so its years count once."""
     mapping = locations.location_catalog_dedupe(read_table(spark, root, "locations"))
-    return monthly.climatology(monthly.monthly_stats(locations.with_canonical_location(_raw(spark, root), mapping)))
+    return monthly.climatology(locations.monthly_means_by_place(_raw(spark, root), mapping))
 
 
 def heat_waves(spark: SparkSession, root: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meteolake.functions.calendar import month_of, year_of
 from meteolake.functions.text import normalize_name
 from meteolake.session import checkpoint_root
 
@@ -47,3 +48,20 @@ def with_canonical_location(rows: DataFrame, mapping: DataFrame) -> DataFrame:
     ids = mapping.select("location_id", "canonical_id")
     return rows.join(ids, "location_id", "left").withColumn(
         "location_id", F.coalesce("canonical_id", "location_id")).drop("canonical_id")
+
+
+def monthly_means_by_place(raw: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Monthly means of the three measures per canonical place, as input of the climatology.
+
+    Sums and counts are built per location first, so only one row per location and month
+    meets the mapping, however many rows a busy location has.
+    """
+    month = ["location_id", "year", "month"]
+    averages = {"avg_temp_min": "temperature_min", "avg_temp_max": "temperature_max", "avg_precip": "precipitation"}
+    sums = (
+        raw.where(F.col("date").isNotNull())
+        .groupBy("location_id", year_of("date").alias("year"), month_of("date").alias("month"))
+        .agg(*[F.sum(c).alias(f"_sum_{c}") for c in averages.values()], *[F.count(c).alias(f"_n_{c}") for c in averages.values()])
+    )
+    return with_canonical_location(sums, mapping).groupBy(*month).agg(
+        *[F.try_divide(F.sum(f"_sum_{c}"), F.sum(f"_n_{c}")).alias(name) for name, c in averages.items()])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteolake.functions.calendar import days_in_year, year_of
@@ -64,25 +64,21 @@ def late_row_audit(raw: DataFrame, delay: dt.timedelta = dt.timedelta(days=7)) -
     """Per source file: rows, first and last load time, and rows stored more
     than ``delay`` after the first load.
 
-    Rows are first counted per (file, load time); the per-file first load is
-    joined back to those counts, so no file's rows are gathered in one task.
+    Rows are first counted per (file, load time) in one scan; each file's first load is then
+    found among those few counts.
     """
-    per_load = raw.groupBy("source_file", "loaded_at").agg(F.count(F.lit(1)).alias("_n"))
-    per_file = per_load.groupBy("source_file").agg(
-        F.sum("_n").alias("n_rows"),
-        F.min("loaded_at").alias("first_loaded_at"),
-        F.max("loaded_at").alias("last_loaded_at"),
-    )
+    first = F.min("loaded_at").over(Window.partitionBy("source_file"))
     seconds = delay.total_seconds()
-    late = (
-        per_load.join(per_file.select("source_file", "first_loaded_at"), "source_file")
-        .where(F.col("loaded_at") > F.col("first_loaded_at") + F.expr(f"INTERVAL {seconds} SECONDS"))
-        .groupBy("source_file")
-        .agg(F.sum("_n").alias("n_late_rows"))
-    )
-    return per_file.join(late, "source_file", "left").select(
-        "source_file", "n_rows", "first_loaded_at", "last_loaded_at",
-        F.coalesce("n_late_rows", F.lit(0)).cast("bigint").alias("n_late_rows"),
+    late = F.col("loaded_at") > F.col("first_loaded_at") + F.expr(f"INTERVAL {seconds} SECONDS")
+    return (
+        raw.groupBy("source_file", "loaded_at").agg(F.count(F.lit(1)).alias("_n"))
+        .withColumn("first_loaded_at", first)
+        .groupBy("source_file").agg(
+            F.sum("_n").alias("n_rows"),
+            F.min("loaded_at").alias("first_loaded_at"),
+            F.max("loaded_at").alias("last_loaded_at"),
+            F.sum(F.when(late, F.col("_n")).otherwise(0)).alias("n_late_rows"),
+        )
     )
 
 

@@ -7,6 +7,7 @@ from statistics import NormalDist
 import pytest
 
 from meteolake import jobs
+from meteolake.operators import locations, monthly
 from meteolake.operators.current import VALID_CURRENT_ROWS_SQL
 from meteolake.operators.neighbours import nearest_locations
 from meteolake.plans.loading import top_up_loaded_years
@@ -14,6 +15,7 @@ from meteolake.plans.warehouse import Warehouse
 from meteolake.schemas import RAW_COLUMNS
 from meteolake.session import new_workspace
 from meteolake.sinks.tables import append_rows
+from meteolake.sources.tables import read_table
 from tests.compare import duckdb_rows
 
 
@@ -63,3 +65,17 @@ def test_top_up_adds_the_rest_of_a_year_once(spark):
     got = sorted((str(r.date), r.temperature_min, r.precipitation, r.year, r.source_file[-10:]) for r in top_up_loaded_years(spark, lines, wh.raw_daily).collect())
     assert got == [("2024-01-04", 5.0, None, 2024, "r_2024.csv"), ("2024-01-06", 5.0, None, 2024, "r_2024.csv"), ("2025-01-01", 3.0, 0.5, 2024, "x_2024.csv")]
     assert top_up_loaded_years(spark, lines, wh.raw_daily).count() == 0
+
+
+def test_place_climatology_equals_one_over_renamed_rows(spark, small_dir):
+    raw, places = (read_table(spark, small_dir, name) for name in ("daily_observations", "locations"))
+    renamed = locations.with_canonical_location(raw, locations.location_catalog_dedupe(places))
+    wanted = {r[:2]: r[2:] for r in map(tuple, monthly.climatology(monthly.monthly_stats(renamed)).collect())}
+    got = {r[:2]: r[2:] for r in map(tuple, jobs.climatology_by_canonical_place(spark, small_dir).collect())}
+    assert got.keys() == wanted.keys() and wanted
+    assert all(got[k] == pytest.approx(wanted[k], rel=1e-9) for k in wanted)
+
+
+def test_late_rows_need_one_scan(spark, small_dir):
+    plan = jobs.late_row_audit(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parquet") == 1
