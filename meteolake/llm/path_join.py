@@ -2,14 +2,14 @@
 
 A document is the set of its five-word sequences (shingles).  In each of several independent
 trees, documents branch by a minwise token of their set: those with the same token meet in a
-node.  A node that is still large branches again by further tokens.  Small nodes are compared
-exhaustively: first by the trees' tokens, two of which must agree, then on the documents' full
-sets, so every reported link is exact.  Two documents that share 85% of their shingles miss each
-other about three times in 10^7.
+node.  A large node branches again by the token of every later tree.  What is still large then
+is dealt out in blocks, and every pair of blocks is compared.  So any two documents whose tokens
+agree in two trees meet, however large their group is.  They are compared on their full sets, in
+the first node that holds both, so every reported link is exact.  Two documents that share 85% of
+their shingles miss each other about three times in 10^7, at 80% about four times in 10^6.
 
 Documents with equal sets are compared once.  A node passes on only as many links as hold its
-groups together.  Nodes that stay large even after the last token are dealt out in blocks, and
-every pair of blocks is compared.
+groups together.
 
 Words are runs without ASCII white space, with A-Z in lower case.  With fewer than five words
 the whole sequence is the only shingle.  Null and empty texts have no shingles and no links.
@@ -31,10 +31,8 @@ from meteolake.llm.expressions import document_key, keyed_rows, one_of_each, sto
 from meteolake.llm.pair_index_bpe import slices
 
 WORDS, PERCENT, TREES = 5, 85, 10
-#: Documents of a node that one task compares; tokens by which a larger node branches again.
-SMALL, FURTHER = 1500, (1, 3)
-#: Trees in which two documents must have the same token before their full sets are compared.
-AGREEING = 2
+#: Documents of a node that one task compares.
+SMALL = 1500
 SIGNED = "key struct<doc_id:long,text_hash:long>, n_shingles long, shingle_set binary, tokens array<long>"
 BASE = 0x9E3779B97F4A7C15
 LETTERS = np.random.default_rng(20).integers(0, 2**64, 256, dtype=np.uint64)
@@ -150,30 +148,34 @@ def link_node(names: list[bytes], sets: list[np.ndarray]) -> Iterator[tuple[byte
 def keep_promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The members of each node that must be compared there with another member; rows arrive ordered by node.
 
-    Two members must share AGREEING trees' tokens.  They need no comparison here if an earlier
-    tree keeps them together however deep it branches.
+    Two members are compared where the first tree in which they agree keeps them together: in its
+    own node, or in the branch of the second tree in which they agree.
     """
 
-    def promising(names: list[bytes], tokens: list[list[int]], own_tree: int) -> list[bytes]:
+    def promising(names: list[bytes], tokens: list[list[int]], tree: int, branch: int | None) -> list[bytes]:
         known = np.array(tokens)
-        alike = [known[:, None, tree] == known[None, :, tree] for tree in range(TREES)]
-        wanted = np.sum(alike, axis=0, dtype=np.int8) >= AGREEING
+        alike = lambda i: known[:, None, i] == known[None, :, i]
+        if branch is None:
+            wanted = np.logical_or.reduce([alike(i) for i in range(tree + 1, TREES)])
+        else:
+            wanted = np.ones((len(names), len(names)), bool)
+        for earlier in range(branch or tree):
+            if earlier != tree:
+                wanted &= ~alike(earlier)
         np.fill_diagonal(wanted, False)
-        for tree in range(own_tree):
-            wanted &= ~np.logical_and.reduce([alike[(tree + step) % TREES] for step in (0, *FURTHER)])
         return [names[x] for x in np.flatnonzero(wanted.any(axis=1))]
 
-    node, tree, names, tokens = None, 0, [], []
+    node, place, names, tokens = None, (0, None), [], []
     for batch in batches:
         found: list[tuple[bytes, int]] = []
-        for own, own_tree, name, known in zip(*(batch[x].to_pylist() for x in ("node", "tree", "shingle_set", "tokens"))):
+        for own, tree, branch, name, known in zip(*(batch[x].to_pylist() for x in ("node", "tree", "branch", "shingle_set", "tokens"))):
             if own != node:
-                found += [(x, node) for x in promising(names, tokens, tree)] if len(names) > 1 else []
-                node, tree, names, tokens = own, own_tree, [], []
+                found += [(x, node) for x in promising(names, tokens, *place)] if len(names) > 1 else []
+                node, place, names, tokens = own, (tree, branch), [], []
             names.append(name)
             tokens.append(known)
         yield member_rows(found)
-    yield member_rows([(x, node) for x in promising(names, tokens, tree)] if len(names) > 1 else [])
+    yield member_rows([(x, node) for x in promising(names, tokens, *place)] if len(names) > 1 else [])
 
 
 def member_rows(found: list[tuple[bytes, int]]) -> pa.RecordBatch:
@@ -201,28 +203,29 @@ def pair_rows(links: list[tuple[bytes, bytes]]) -> pa.RecordBatch:
 
 
 def nodes(sets: DataFrame, small: int = SMALL) -> DataFrame:
-    """The nodes in which each set is compared: shingle_set, tree and node, one row per tree and block."""
-    paths = [F.xxhash64("tree", "token").alias("path")]
-    for i in range(len(FURTHER)):
-        tokens = [F.get("tokens", F.pmod(F.col("tree") + step, F.lit(TREES))) for step in FURTHER[: i + 1]]
-        paths.append(F.xxhash64("tree", "token", *tokens).alias(f"path_{i + 1}"))
-    rest = (sets.select("shingle_set", "tokens", F.posexplode("tokens").alias("tree", "token"))
-            .select("shingle_set", "tree", *paths))
-    found = []
-    for further in (*(f"path_{i + 1}" for i in range(len(FURTHER))), None):
-        sizes = rest.groupBy("path").agg(F.count("*").alias("size")).where("size > 1")
-        sized = rest.join(sizes, "path")
-        found.append(sized.where(F.col("size") <= small).select("shingle_set", "tree", F.col("path").alias("node")))
-        large = sized.where(F.col("size") > small)
-        rest = large.drop("size", "path").withColumnRenamed(further, "path") if further else large
+    """The nodes in which each set is compared: shingle_set, tree, branch (null if the tree's node is small) and node."""
+
+    def sized(rows: DataFrame) -> DataFrame:
+        return rows.join(rows.groupBy("node").agg(F.count("*").alias("size")).where("size > 1"), "node")
+
+    trees = sized(sets.select("shingle_set", "tokens", F.posexplode(F.slice("tokens", 1, TREES - 1)).alias("tree", "token"))
+                  .select("shingle_set", "tokens", "tree", F.xxhash64("tree", "token").alias("node")))
+    later = F.filter(F.transform("tokens", lambda token, i: F.struct(i.alias("branch"), token.alias("token"))),
+                     lambda x: x["branch"] > F.col("tree"))
+    branches = sized(trees.where(F.col("size") > small).select("shingle_set", "tree", "node", F.inline(later))
+                     .select("shingle_set", "tree", "branch", F.xxhash64("node", "branch", "token").alias("node")))
     blocks = F.ceil(F.col("size") / (small / 2))
     block = F.pmod(F.xxhash64("shingle_set"), blocks)
-    pairs = F.transform(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda other: F.xxhash64("path", F.least(block, other), F.greatest(block, other)))
-    found.append(rest.select("shingle_set", "tree", F.explode(pairs).alias("node")))
-    all_nodes = found[0]
-    for more in found[1:]:
-        all_nodes = all_nodes.union(more)
-    return all_nodes
+    pairs = F.transform(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda other: F.xxhash64("node", F.least(block, other), F.greatest(block, other)))
+    return (trees.where(F.col("size") <= small).select("shingle_set", "tree", F.lit(None).cast("int").alias("branch"), "node")
+            .union(branches.where(F.col("size") <= small).select("shingle_set", "tree", "branch", "node"))
+            .union(branches.where(F.col("size") > small).select("shingle_set", "tree", "branch", F.explode(pairs).alias("node"))))
+
+
+def compared(sets: DataFrame, small: int = SMALL) -> DataFrame:
+    """Which sets to compare in which node: shingle_set and node."""
+    return (nodes(sets, small).join(sets.select("shingle_set", "tokens"), "shingle_set").repartition("node")
+            .sortWithinPartitions("node").mapInArrow(keep_promising, "shingle_set binary, node long"))
 
 
 def signatures(docs: DataFrame) -> DataFrame:
@@ -237,9 +240,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     rank = F.struct(F.col("key.doc_id").isNull().alias("no_id"), "key")
     sets = stored(signed.where("n_shingles > 0").groupBy("shingle_set")
                   .agg(F.min(rank).alias("best"), F.min("tokens").alias("tokens")), "distinct-sets")
-    members = (nodes(sets).join(sets.select("shingle_set", "tokens"), "shingle_set").repartition("node")
-               .sortWithinPartitions("node").mapInArrow(keep_promising, "shingle_set binary, node long"))
-    wanted = (members.groupBy("shingle_set").agg(F.collect_list("node").alias("nodes"))
+    wanted = (compared(sets).groupBy("shingle_set").agg(F.collect_list("node").alias("nodes"))
               .join(sets.select("shingle_set", "best.key"), "shingle_set"))
     texts = docs.select(document_key(), "text")
     links = (texts.join(wanted, "key").select(F.explode("nodes").alias("node"), "shingle_set", "text").repartition("node")

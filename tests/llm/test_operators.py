@@ -93,6 +93,18 @@ def test_near_duplicates(docs, rows):
     assert got == {r[0]: (len(s), g) for r, s, g in zip(rows, sets, group)}
 
 
+def test_documents_of_a_crowd_meet_if_two_trees_agree(spark):
+    pick = random.Random(6)
+    tokens = [[pick.randrange(4) for _ in range(path_join.TREES)] for _ in range(90)]
+    sets = spark.createDataFrame([(bytes([i]), t) for i, t in enumerate(tokens)], "shingle_set binary, tokens array<long>")
+    own = {}
+    for row in path_join.compared(sets, small=4).collect():
+        own.setdefault(row.shingle_set[0], set()).add(row.node)
+    for x, a in enumerate(tokens):
+        for y, b in enumerate(tokens[:x]):
+            assert sum(i == j for i, j in zip(a, b)) < 2 or own[x] & own[y]
+
+
 def test_exact_copies(docs, rows):
     groups = {}
     for doc_id, text, _ in rows:
