@@ -23,8 +23,8 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of each group of texts that share most of their word sequences."""
-    return path_join.drop_near_duplicates(docs)
+    """Keep one of each group of texts that share 80% of their word sequences."""
+    return path_join.drop_near_duplicates(docs, percent=80)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ from meteolake.llm.components import connected
 from meteolake.llm.expressions import document_key, keyed_rows, one_of_each, stored
 from meteolake.llm.pair_index_bpe import slices
 
-WORDS, PERCENT, TREES = 5, 85, 10
+WORDS, TREES = 5, 10
 #: Documents of a node that one task compares.
 SMALL = 1500
 SIGNED = "key struct<doc_id:long,text_hash:long>, n_shingles long, shingle_set binary, tokens array<long>"
@@ -108,7 +108,7 @@ class Groups:
         return x != y
 
 
-def similar_pairs(sets: list[np.ndarray]) -> Iterator[tuple[int, int]]:
+def similar_pairs(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
     """Every pair of sets that reaches the similarity, from the counts of all shared shingles."""
     sizes = np.array([len(x) for x in sets])
     values, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
@@ -126,21 +126,21 @@ def similar_pairs(sets: list[np.ndarray]) -> Iterator[tuple[int, int]]:
         common += present @ present.T
     for x in range(len(sets) - 1):
         inter = common[x, x + 1 :].astype(np.int64)
-        yield from ((x, x + 1 + int(y)) for y in np.flatnonzero(100 * inter >= PERCENT * (sizes[x] + sizes[x + 1 :] - inter)))
+        yield from ((x, x + 1 + int(y)) for y in np.flatnonzero(100 * inter >= percent * (sizes[x] + sizes[x + 1 :] - inter)))
 
 
-def link_node(names: list[bytes], sets: list[np.ndarray]) -> Iterator[tuple[bytes, bytes]]:
+def link_node(names: list[bytes], sets: list[np.ndarray], percent: int) -> Iterator[tuple[bytes, bytes]]:
     """Enough exact links to hold each group of similar documents in the node together."""
     groups = Groups(len(sets))
     if len(sets) > 12:
-        yield from ((names[x], names[y]) for x, y in similar_pairs(sets) if groups.join(x, y))
+        yield from ((names[x], names[y]) for x, y in similar_pairs(sets, percent) if groups.join(x, y))
         return
     for x, own in enumerate(sets):
         for y in range(x):
             small, large = sorted((len(own), len(sets[y])))
-            if 100 * small >= PERCENT * large and groups.find(x) != groups.find(y):
+            if 100 * small >= percent * large and groups.find(x) != groups.find(y):
                 inter = len(np.intersect1d(own, sets[y], assume_unique=True))
-                if 100 * inter >= PERCENT * (small + large - inter):
+                if 100 * inter >= percent * (small + large - inter):
                     groups.join(x, y)
                     yield names[x], names[y]
 
@@ -183,19 +183,19 @@ def member_rows(found: list[tuple[bytes, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(columns, ["shingle_set", "node"])
 
 
-def compare_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def compare_nodes(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Links within each node; rows arrive ordered by node."""
     node, names, sets = None, [], []
     for batch in slices(batches, most=4_000_000):
         links: list[tuple[bytes, bytes]] = []
         for own, name, found in zip(batch["node"].to_pylist(), batch["shingle_set"].to_pylist(), shingle_sets(batch["text"].to_pylist())):
             if own != node:
-                links += link_node(names, sets)
+                links += link_node(names, sets, percent)
                 node, names, sets = own, [], []
             names.append(name)
             sets.append(found)
         yield pair_rows(links)
-    yield pair_rows(list(link_node(names, sets)))
+    yield pair_rows(list(link_node(names, sets, percent)))
 
 
 def pair_rows(links: list[tuple[bytes, bytes]]) -> pa.RecordBatch:
@@ -234,8 +234,11 @@ def signatures(docs: DataFrame) -> DataFrame:
     return stored(texts.mapInArrow(sign, SIGNED), "shingle-sets")
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """Every document's group of near duplicates, named by the smallest doc_id in it."""
+def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
+    """Every document's group of near duplicates, named by the smallest doc_id in it.
+
+    Documents are linked if they share at least `percent` of their shingles.
+    """
     signed = signatures(docs)
     rank = F.struct(F.col("key.doc_id").isNull().alias("no_id"), "key")
     sets = stored(signed.where("n_shingles > 0").groupBy("shingle_set")
@@ -244,7 +247,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
               .join(sets.select("shingle_set", "best.key"), "shingle_set"))
     texts = docs.select(document_key(), "text")
     links = (texts.join(wanted, "key").select(F.explode("nodes").alias("node"), "shingle_set", "text").repartition("node")
-             .sortWithinPartitions("node").mapInArrow(compare_nodes, "a binary, b binary"))
+             .sortWithinPartitions("node").mapInArrow(lambda batches: compare_nodes(batches, percent), "a binary, b binary"))
     groups = connected(links)
     smallest = (sets.select("shingle_set", "best").join(groups, F.col("shingle_set") == F.col("vertex"))
                 .groupBy("component").agg(F.min("best").alias("best")))
@@ -258,12 +261,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                     "key", (F.col("best.key") == F.col("key")).alias("stays")))
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     """One document of each group, with all its columns: the one with the smallest doc_id."""
-    staying = near_duplicates(docs).where("stays").select("key").distinct()
+    staying = near_duplicates(docs, percent).where("stays").select("key").distinct()
     return one_of_each(keyed_rows(docs).join(staying, "key", "left_semi")).select("row.*")
 
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents with their groups of texts that share 85% of their shingles."""
-    return near_duplicates(spark.read.parquet(f"{sf_dir}/documents.parquet")).drop("key", "stays")
+    return near_duplicates(spark.read.parquet(f"{sf_dir}/documents.parquet"), percent=85).drop("key", "stays")

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from meteolake.llm import (
     chat_format,
     cross_site_lines,
@@ -105,6 +106,15 @@ def test_documents_of_a_crowd_meet_if_two_trees_agree(spark):
             assert sum(i == j for i, j in zip(a, b)) < 2 or own[x] & own[y]
 
 
+def test_pipeline_drops_near_copies_from_80_percent(spark):
+    base = [f"w{i}" for i in range(104)]
+    # Two words changed: 90 of 110 shingles are shared, 82%.
+    texts = [base, [*base[:20], "x", *base[21:60], "y", *base[61:]]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert path_join.drop_near_duplicates(docs).count() == 2
+    assert [r.doc_id for r in corpus_pipeline.keep_one_near_copy(spark, docs, "").collect()] == [0]
+
+
 def test_exact_copies(docs, rows):
     groups = {}
     for doc_id, text, _ in rows:
