@@ -3,8 +3,11 @@
 Base rules look at one text: too few words, or mostly repeated word sequences.  The
 second rule removes boilerplate: lines are hashed after normalising, the distinct
 documents that hold each hash are counted per host, and lines above the host's limit are
-removed.  A document that loses most of its text that way is rejected.  Exact copies count
-as one document, so a text is never boilerplate only because it was copied.
+removed.  A document that loses most of its text that way is rejected.
+
+A frequent line stays in the first document (smallest doc_id) that holds it and passes the base
+rules, and that document is not rejected for its other lines.  So no text is lost altogether: of
+many copies or near copies, at least one is left for later steps to keep.
 
 A null text has no words and fails the base rules.  A null source is a host of its own.
 Rows that repeat both id and text get the same verdict.
@@ -73,24 +76,31 @@ def base_statistics(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
     return counts.withColumn("base_failed", failed)
 
 
-def frequent_lines(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
-    """Per document with such lines: the places of lines above the host's limit, and their characters."""
+def frequent_lines(docs: DataFrame, passing: DataFrame, limits: Limits = Limits()) -> DataFrame:
+    """Per passing document with lines above the host's limit: the places of those to remove, their characters,
+    and whether another such line stays there."""
     host = F.coalesce(F.col("source").cast("string"), F.lit("")).alias("host")
     found = stored(lines(docs, host), "lines")
     sizes = docs.select(host, document_key()).groupBy("host").agg(F.count_distinct("key.text_hash").alias("in_host"))
     frequent = (found.groupBy("host", "line").agg(F.count_distinct("key.text_hash").alias("documents"))
                 .where(F.col("documents") > limits.documents).join(sizes, "host")
                 .where(F.col("documents") > limits.share_of_host * F.col("in_host")).select("host", "line"))
-    return (found.join(frequent, ["host", "line"]).groupBy("key").agg(F.collect_set(F.struct("place", "chars")).alias("found"))
-            .select("key", F.col("found.place").alias("places"),
+    held = found.join(frequent, ["host", "line"]).join(passing, "key", "left_semi")
+    rank = F.struct(F.col("key.doc_id").isNull().alias("no_id"), "key")
+    first = held.groupBy("host", "line").agg(F.min(rank).alias("first"))
+    stays = F.col("key") == F.col("first.key")
+    return (held.join(first, ["host", "line"]).groupBy("key")
+            .agg(F.collect_set(F.when(~stays, F.struct("place", "chars"))).alias("found"), F.max(stays).alias("holds"))
+            .select("key", F.col("found.place").alias("places"), "holds",
                     F.aggregate("found", F.lit(0).cast("long"), lambda n, x: n + x["chars"]).alias("removed_chars")))
 
 
 def judge(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """Key, counts and verdict of every document, and the places of the lines to remove."""
-    depleted = F.coalesce(F.col("removed_chars") > limits.removed_share * F.col("word_chars"), F.lit(False))
-    return (base_statistics(docs, limits).join(frequent_lines(docs, limits), "key", "left")
-            .withColumn("kept", ~F.col("base_failed") & ~depleted).drop("removed_chars"))
+    counts = stored(base_statistics(docs, limits), "statistics")
+    depleted = F.coalesce(~F.col("holds") & (F.col("removed_chars") > limits.removed_share * F.col("word_chars")), F.lit(False))
+    return (counts.join(frequent_lines(docs, counts.where("not base_failed").select("key"), limits), "key", "left")
+            .withColumn("kept", ~F.col("base_failed") & ~depleted).drop("removed_chars", "holds"))
 
 
 def clean_documents(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:

@@ -145,7 +145,16 @@ def test_boilerplate_lines_go_and_depleted_documents_too(spark):
     made = [(i, f"{own(i)}\nshared line" if i % 2 else f"{menu}\n{own(i)[:50]}", "host") for i in range(80)]
     docs = spark.createDataFrame(made, "doc_id long, text string, source string")
     kept = {r.doc_id: r.text for r in quality_rules.clean_documents(docs).collect()}
-    assert kept == {i: own(i) for i in range(1, 80, 2)}
+    first = {0: made[0][1], 1: made[1][1]}
+    assert kept == first | {i: own(i) for i in range(3, 80, 2)}
+
+
+def test_one_of_many_altered_copies_stays(spark):
+    lines = [" ".join(f"line{i}word{j}" for j in range(20)) for i in range(5)]
+    # The first document holds a shared line, but is too short to be kept.
+    made = [(0, lines[0], "host")] + [(i, "\n".join(lines) + " " * i, "host") for i in range(1, 60)]
+    docs = spark.createDataFrame(made, "doc_id long, text string, source string")
+    assert [(r.doc_id, r.text) for r in quality_rules.clean_documents(docs).collect()] == [made[1][:2]]
 
 
 def test_lines_of_many_sites_stay_once(spark):
