@@ -16,17 +16,17 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meteolake.llm.expressions import stored
 from meteolake.llm.pair_index_bpe import encoder, forget_after, slices, vocabulary_path
-from meteolake.session import checkpoint_root
 
 #: Pieces packed together by one task; the last few sequences of each such share stay part-filled.
 PIECES_PER_SHARE = 20_000
-PLACED = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
+PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>"
 
 
 @dataclass(frozen=True)
@@ -72,10 +72,10 @@ def choose_sequences(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarra
     return chosen, offsets
 
 
-def cut_documents(docs: DataFrame, longest: int, path: str | None = None, keep_ids: bool = True) -> DataFrame:
+def cut_documents(docs: DataFrame, longest: int, path: str | None = None) -> DataFrame:
     """Encode every text, close it with id 0 and cut only what is longer than `longest`.
 
-    Columns: doc_id, piece, start, length, ids_crc32 and, with keep_ids, ids (array of int).
+    Columns: doc_id, piece, start, length, ids_crc32 and ids.
     """
     file = vocabulary_path(path)
 
@@ -86,43 +86,43 @@ def cut_documents(docs: DataFrame, longest: int, path: str | None = None, keep_i
                 data += bytes(4)
                 for piece, at in enumerate(range(0, len(data), 4 * longest)):
                     own = data[at : at + 4 * longest]
-                    ids = (np.frombuffer(own, "<u4").astype(np.int32),) if keep_ids else ()
-                    rows.append((doc_id, piece, at // 4, len(own) // 4, zlib.crc32(own), *ids))
+                    rows.append((doc_id, piece, at // 4, len(own) // 4, zlib.crc32(own), np.frombuffer(own, "<i4")))
             kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())]
             yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*rows), kinds)], names)
 
-    names = ["doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * keep_ids]
-    kinds = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * keep_ids
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, kinds)
+    names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, PIECES)
 
 
 def place_pieces(pieces: DataFrame, capacity: Capacity = Capacity()) -> DataFrame:
-    """Add sequence_id and offset to stored pieces (columns of cut_documents without ids).
+    """Add sequence_id and offset to stored pieces (columns of cut_documents).
 
     Pieces are dealt evenly into shares of about PIECES_PER_SHARE, and each share is packed
     by one task, so a task's work stays the same at any size.
     """
     shares = max(1, -(-pieces.count() // PIECES_PER_SHARE))
 
-    def pack(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["length", "doc_id", "piece", "ids_crc32"], ascending=[False, True, True, True])
-        chosen, offsets = choose_sequences(rows["length"].to_numpy(), capacity)
-        return rows.drop(columns="share").assign(sequence_id=chosen * shares + key[0], offset=offsets)
+    def pack(key: tuple, rows: pa.Table) -> pa.Table:
+        order = pc.sort_indices(rows, [("length", "descending"), *((x, "ascending") for x in ("doc_id", "piece", "ids_crc32"))]).to_numpy()
+        places = np.empty((2, len(order)), np.int64)
+        places[:, order] = choose_sequences(rows["length"].to_numpy()[order], capacity)
+        return (rows.drop_columns("share").append_column("sequence_id", pa.array(places[0] * shares + key[0].as_py()))
+                .append_column("offset", pa.array(places[1])))
 
     share = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(shares))
-    return pieces.withColumn("share", share).groupBy("share").applyInPandas(pack, PLACED)
+    return pieces.withColumn("share", share).groupBy("share").applyInArrow(pack, f"{PIECES}, sequence_id long, offset long")
 
 
 def pack_documents(docs: DataFrame, capacity: Capacity = Capacity(), path: str | None = None) -> DataFrame:
-    """One row per piece of every document, with its sequence and its place there.
+    """One row per piece of every document, with its token ids, its sequence and its place there.
 
-    The cut pieces are checkpointed first, so that texts are encoded once.
+    A sequence is the ids of its pieces in order of offset.  The cut pieces are stored first, so
+    that texts are encoded once.
     """
-    checkpoint_root(docs.sparkSession)
     longest = min(capacity.tokens, int(capacity.attention**0.5))
-    return place_pieces(cut_documents(docs, longest, path, keep_ids=False).checkpoint(), capacity)
+    return place_pieces(stored(cut_documents(docs, longest, path), "pieces"), capacity)
 
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All documents packed into sequences of 2,048 tokens."""
-    return pack_documents(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    """All documents packed into sequences of 2,048 tokens; a digest stands for each piece's ids."""
+    return pack_documents(spark.read.parquet(f"{sf_dir}/documents.parquet")).drop("ids")

@@ -178,6 +178,16 @@ def test_encoding_equals_the_library(rows):
         assert codec.decode(ids) == library.decode(ids, skip_special_tokens=False)
 
 
+def test_packed_pieces_hold_their_documents(docs, rows):
+    codec = pair_index_bpe.encoder(pair_index_bpe.vocabulary_path())
+    own = {}
+    for r in vector_packing.pack_documents(docs, vector_packing.Capacity(tokens=512, attention=512**2)).orderBy("doc_id", "piece").collect():
+        assert r.length == len(r.ids)
+        own.setdefault(r.doc_id, []).extend(r.ids)
+    texts = codec.encode_batch([r[1] for r in rows])
+    assert own == {r[0]: [*np.frombuffer(data, "<i4").tolist(), 0] for r, data in zip(rows, texts)}
+
+
 def test_packing_is_gapless_and_tight(docs):
     got = vector_packing.pack_documents(docs, vector_packing.Capacity(tokens=512, documents=6, attention=512**2)).collect()
     for number in {r.sequence_id for r in got}:
