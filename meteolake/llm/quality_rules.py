@@ -2,8 +2,8 @@
 
 Base rules look at one text: too few words, or mostly repeated word sequences.  The
 second rule removes boilerplate: lines are hashed after normalising, the distinct
-documents that hold each hash are counted per host, and lines above the host's limit are
-removed.  A document that loses most of its text that way is rejected.
+documents that hold each hash are counted per host, and lines in more than a fixed number of
+them are removed, however large the host is.  A document that loses most of its text that way is rejected.
 
 A frequent line stays in the first document (smallest doc_id) that holds it and passes the base
 rules, and that document is not rejected for its other lines.  So no text is lost altogether: of
@@ -27,10 +27,9 @@ SYMBOLS = "#*$%&|<>"
 
 @dataclass(frozen=True)
 class Limits:
-    """A line is boilerplate above both of the first two limits; see the module's text for the rest."""
+    """A line in more than `documents` of a host's texts is boilerplate; see the module's text for the rest."""
 
     documents: int = 20
-    share_of_host: float = 0.1
     removed_share: float = 0.5
     least_words: int = 50
     repeated_percent: int = 50
@@ -77,14 +76,12 @@ def base_statistics(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
 
 
 def frequent_lines(docs: DataFrame, passing: DataFrame, limits: Limits = Limits()) -> DataFrame:
-    """Per passing document with lines above the host's limit: the places of those to remove, their characters,
+    """Per passing document with frequent lines: the places of those to remove, their characters,
     and whether another such line stays there."""
     host = F.coalesce(F.col("source").cast("string"), F.lit("")).alias("host")
     found = stored(lines(docs, host), "lines")
-    sizes = docs.select(host, document_key()).groupBy("host").agg(F.count_distinct("key.text_hash").alias("in_host"))
     frequent = (found.groupBy("host", "line").agg(F.count_distinct("key.text_hash").alias("documents"))
-                .where(F.col("documents") > limits.documents).join(sizes, "host")
-                .where(F.col("documents") > limits.share_of_host * F.col("in_host")).select("host", "line"))
+                .where(F.col("documents") > limits.documents).select("host", "line"))
     held = found.join(frequent, ["host", "line"]).join(passing, "key", "left_semi")
     rank = F.struct(F.col("key.doc_id").isNull().alias("no_id"), "key")
     first = held.groupBy("host", "line").agg(F.min(rank).alias("first"))

@@ -149,6 +149,13 @@ def test_boilerplate_lines_go_and_depleted_documents_too(spark):
     assert kept == first | {i: own(i) for i in range(3, 80, 2)}
 
 
+def test_boilerplate_of_a_large_host_goes(spark):
+    own = lambda i: " ".join(f"own{i}x{j}" for j in range(60))
+    made = [(i, own(i) + "\nshared line" * (i < 30), "host") for i in range(600)]
+    docs = spark.createDataFrame(made, "doc_id long, text string, source string")
+    assert [r.doc_id for r in quality_rules.clean_documents(docs).where("text like '%shared line'").collect()] == [0]
+
+
 def test_one_of_many_altered_copies_stays(spark):
     lines = [" ".join(f"line{i}word{j}" for j in range(20)) for i in range(5)]
     # The first document holds a shared line, but is too short to be kept.
