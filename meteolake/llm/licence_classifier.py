@@ -6,6 +6,10 @@ corpus.  Its probabilities are calibrated on held-out examples.  A sentence that
 licence but like no single family, or whose words do not match the family's templates, counts
 as 'unknown'.
 
+A sentence may be wrapped over several lines of a paragraph; blank lines, and lines of marks only,
+end it.  Lines are read together where each end adds to the wording of one family, so notices on
+lines of their own stay apart.
+
 Only n-grams of the templates carry weight, so a sentence without any of them needs no scoring.
 A null or empty text has no notices.  An empty table gives an empty result.
 """
@@ -48,6 +52,9 @@ ORDINARY = ["The driver lost his license in May", "The public was free to use th
 NONE, UNKNOWN = "none", "unknown"
 FAMILIES = [NONE, UNKNOWN, *TEMPLATES]
 SENTENCE = re.compile(r"(?<=[.!?;])\s+|\n+")
+#: Ends of sentences and paragraphs; a word that was split at its hyphen.
+PASSAGE = re.compile(r"(?<=[.!?;])\s+|\n(?:[^\w\n]*\n)+")
+HYPHEN = re.compile(r"(?<=\w-)\n[^\w\n]*(?=\w)")
 WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
 #: Documents whose sentences serve as examples of ordinary text.
 SAMPLED_DOCUMENTS = 300
@@ -72,6 +79,7 @@ class Model:
     def __post_init__(self) -> None:
         self.first_words = {g for g in self.place if " " not in g}
         self.templates = {family: [grams(x) for x in own] for family, own in TEMPLATES.items()}
+        self.longest = max(len(x.split()) for own in TEMPLATES.values() for x in own)
 
     def probabilities(self, sentences: list[set[str]]) -> np.ndarray:
         scores = np.array([self.bias + self.weights[[self.place[g] for g in x if g in self.place]].sum(axis=0) for x in sentences])
@@ -86,17 +94,38 @@ class Model:
             return NONE, float(chances[0])
         best = int(np.argmax(chances[1:])) + 1
         family = FAMILIES[best]
-        match = max((len(own & t) / len(t) for t in self.templates.get(family, ())), default=0)
-        if family != UNKNOWN and chances[best] >= self.least_probability and match >= self.least_match:
+        if family != UNKNOWN and chances[best] >= self.least_probability and self.match(own, family) >= self.least_match:
             return family, float(chances[best])
         return UNKNOWN, float(1 - chances[0])
 
+    def match(self, own: set[str], family: str) -> float:
+        """The largest share of one of the family's templates that the n-grams hold."""
+        return max((len(own & t) / len(t) for t in self.templates.get(family, ())), default=0)
+
     def notices(self, text: str) -> Iterator[tuple[str, float]]:
-        for sentence in SENTENCE.split(text):
-            if not self.first_words.isdisjoint(WORD.findall(sentence.lower())):
-                family, chance = self.classify(sentence)
-                if family != NONE:
-                    yield family, chance
+        for passage in PASSAGE.split(HYPHEN.sub("", text)):
+            if not self.first_words.isdisjoint(WORD.findall(passage.lower())):
+                yield from self.wrapped_notices([x for x in passage.split("\n") if x])
+
+    def wrapped_notices(self, lines: list[str]) -> Iterator[tuple[str, float]]:
+        """Notices in the lines of one passage, each read over as many lines as add to its wording."""
+        touched = [not self.first_words.isdisjoint(WORD.findall(x.lower())) for x in lines]
+        at = 0
+        while at < len(lines):
+            (family, chance), end = self.classify(lines[at]) if touched[at] else (NONE, 1.0), at + 1
+            between = 0
+            for stop in range(at + 2, len(lines) + 1):
+                if between > self.longest:
+                    break
+                between += max(1, len(WORD.findall(lines[stop - 1])))
+                if touched[stop - 1] or touched[at]:
+                    longer, surer = self.classify(" ".join(lines[at:stop]))
+                    whole, *parts = (self.match(grams(" ".join(x)), longer) for x in (lines[at:stop], lines[at + 1 : stop], lines[at : stop - 1]))
+                    if whole > max(parts) and family in (NONE, UNKNOWN, longer):
+                        family, chance, end = longer, surer, stop
+            if family != NONE:
+                yield family, chance
+            at = end
 
 
 def examples(ordinary: list[str], seed: int = 0) -> tuple[list[set[str]], np.ndarray]:

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -243,6 +244,18 @@ def test_licences_of_unseen_sentences():
     assert not list(model.notices("The public library is free. My driving license expired."))
 
 
+@pytest.mark.parametrize("width", [30, 45, 60])
+def test_licences_wrapped_at_a_fixed_width(width):
+    model = licence_classifier.train(["In the morning the general public walks to work.", "A version of this text is free."] * 40)
+    for family, sentences in licence_classifier.TEMPLATES.items():
+        for sentence in sentences:
+            header = "\n".join(f"# {x}" for x in textwrap.wrap(f"Made for a test. {sentence}", width))
+            assert [x for x, _ in model.notices(f"{header}\n#\n# Other text")] == [family], header
+    wrapped = "This program is licensed under the GNU General\nPublic License, version 3"
+    assert [x for x, _ in model.notices(wrapped)] == ["gpl"]
+    assert [x for x, _ in model.notices("Released under the MIT License\nAll rights reserved")] == ["mit", "reserved"]
+
+
 OPERATORS = [suffix_dedup.remove_repeats, cross_site_lines.without_boilerplate, vector_packing.pack_documents, exact_copies.drop_copies,
              licence_classifier.find_licences, quality_rules.clean_documents, quality_rules.judge, pair_index_bpe.encode_documents,
              path_join.drop_near_duplicates]
