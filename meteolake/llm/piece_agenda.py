@@ -62,6 +62,7 @@ class PieceCodec:
         self.bytes = set(self.byte_ids)
         self.special = special - {self.library.unk_id()}
         self.fronted = {i for piece, i in self.ids.items() if piece.startswith(SPACE)}
+        self.whole = any(SPACE in piece.lstrip(SPACE) or "\n" in piece for piece in self.places)
         self.strings = self._cutter()
         self.remembered = remembered
         self.known: dict[str, tuple[int, ...]] = {}
@@ -69,11 +70,10 @@ class PieceCodec:
     def _cutter(self) -> re.Pattern:
         """Finds the strings of a text that no piece reaches across."""
         inner = "".join(self.places)
-        self.cuts_lines = "\n" not in inner
-        if any(SPACE in piece.lstrip(SPACE) for piece in self.places):
+        if self.whole:
             return re.compile(r"(?s).+")
         alone = "".join(x for x in "\n\t\r" if x not in inner)
-        return re.compile(f"{SPACE}*[^{SPACE}{alone}]+|{SPACE}+" + (f"|[{alone}]+" if alone else ""))
+        return re.compile(f"{SPACE}*[^{SPACE}{alone}]+|{SPACE}+|[{alone}]+")
 
     def merge(self, string: str) -> list[str]:
         """The pieces of one string, by the agenda of its adjacent symbols."""
@@ -124,11 +124,13 @@ class PieceCodec:
             self.known.clear()
         new = [x for x in strings if x not in self.known]
         self.known.update((x, self.string_ids(x)) for x in new)
-        if not self.cuts_lines:
-            return
-        line_end = self.string_ids("\n")
-        own = [*self.string_ids(SPACE), *chain.from_iterable(chain(line_end, self.known[x]) for x in new)]
-        if new and own != self.library.encode("\n" + "\n".join(new)):
+        if self.whole:
+            own, theirs = [list(self.known[x]) for x in new], self.library.encode([x[1:] for x in new], num_threads=1)
+        else:
+            line_end = self.string_ids("\n")
+            own = [*self.string_ids(SPACE), *chain.from_iterable(chain(line_end, self.known[x]) for x in new)]
+            theirs = self.library.encode("\n" + "\n".join(new)) if new else own
+        if own != theirs:
             raise ValueError("the agenda's ids differ from those of the sentencepiece library")
 
     def encode_batch(self, texts: list[str | None]) -> Iterator[list[int]]:
