@@ -14,18 +14,19 @@ id.  Rows that repeat count each time.  If several labels share an id, any of th
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meteolake.llm.expressions import KEY, document_key, stored
 from meteolake.llm.pair_index_bpe import slices
+from meteolake.llm.word_counts import count_words
 
 FILTERS = "ABCDE"
 KEYS = f"keys array<{KEY}>"
@@ -34,20 +35,13 @@ MATRIX = f"{KEYS}, row_ends array<int>, columns array<long>, counts array<int>"
 ROWS = f"key {KEY}, n_words long, n_distinct long"
 
 
-def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def count_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One shard per slice of documents; its columns are places in the shard's own list of words."""
     task = TaskContext.get().partitionId()
-    for number, batch in enumerate(slices(batches)):
-        places: dict[bytes, int] = {}
-        ends, columns, counts = [], [], []
-        for text in batch["text"].to_pylist():
-            found = Counter(text.encode().split())
-            columns += [places.setdefault(word, len(places)) for word in found]
-            counts += found.values()
-            ends.append(len(columns))
-        numbers = [one_list(pa.array(x, pa.int32())) for x in (ends, columns, counts)]
-        words = one_list(pa.array(places, pa.binary()).cast(pa.string()))
-        yield pa.RecordBatch.from_arrays([pa.array([(task << 32) + number]), one_list(batch["key"]), *numbers, words],
+    for number, batch in enumerate(slices(batches, most=16_000_000)):
+        found = count_words(batch["text"])
+        numbers = [one_list(pa.array(x, pa.int32())) for x in (found.row_ends, found.columns, found.counts)]
+        yield pa.RecordBatch.from_arrays([pa.array([(task << 32) + number]), one_list(batch["key"]), *numbers, one_list(found.words)],
                                          ["shard", "keys", "row_ends", "columns", "counts", "words"])
 
 
@@ -56,13 +50,25 @@ def one_list(values: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
 
-def number_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each shard's own column numbers by those of the dictionary."""
+def number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number the distinct words of a task, whose rows arrive ordered by word."""
+    number, last = TaskContext.get().partitionId() << 32, None
     for batch in batches:
-        for i in range(len(batch)):
-            own, numbers = (batch[x][i].values.to_numpy() for x in ("columns", "numbers"))
-            kept = [one_list(batch[x][i].values) for x in ("keys", "row_ends", "counts")]
-            yield pa.RecordBatch.from_arrays([*kept[:2], one_list(pa.array(numbers[own])), kept[2]], ["keys", "row_ends", "columns", "counts"])
+        if not len(batch):
+            continue
+        words = batch["word"]
+        new = np.append(words[0].as_py() != last, pc.not_equal(words[1:], words[:-1]).to_numpy(zero_copy_only=False))
+        numbers = number + np.cumsum(new)
+        number, last = int(numbers[-1]), words[-1].as_py()
+        yield pa.RecordBatch.from_arrays([batch["shard"], batch["place"], words, pa.array(numbers)], ["shard", "place", "word", "number"])
+
+
+def number_columns(shards: pa.Table, words: pa.Table) -> pa.Table:
+    """One shard with the dictionary's column numbers in place of its own."""
+    numbers = np.empty(len(words), np.int64)
+    numbers[words["place"].to_numpy()] = words["number"].to_numpy()
+    columns = one_list(pa.array(numbers[shards["columns"][0].values.to_numpy()]))
+    return pa.table([shards["keys"], shards["row_ends"], columns, shards["counts"]], ["keys", "row_ends", "columns", "counts"])
 
 
 def document_terms(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -72,15 +78,11 @@ def document_terms(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     document's entries end, and the entries' columns and counts.
     """
     texts = docs.select(document_key(), F.coalesce("text", F.lit("")).alias("text"))
-    shards = stored(texts.mapInArrow(count_words, COUNTED), "word-counts")
-    words = shards.select("shard", F.posexplode("words").alias("place", "word"))
-    dictionary = stored(words.select("word").distinct().withColumn("number", F.monotonically_increasing_id()), "dictionary")
-    numbered = (words.join(dictionary, "word").groupBy("shard").agg(F.sort_array(F.collect_list(F.struct("place", "number"))).alias("found"))
-                .select("shard", F.col("found.number").alias("numbers")))
-    no_words = F.coalesce("numbers", F.array().cast("array<bigint>")).alias("numbers")
-    matrix = (shards.drop("words").join(numbered, "shard", "left").select("keys", "row_ends", "columns", "counts", no_words)
-              .mapInArrow(number_columns, MATRIX))
-    return matrix, dictionary
+    shards = stored(texts.mapInArrow(count_shards, COUNTED), "word-counts")
+    words = shards.select("shard", F.posexplode("words").alias("place", "word")).repartition("word").sortWithinPartitions("word")
+    numbered = stored(words.mapInArrow(number_words, "shard long, place int, word string, number long"), "numbered-words")
+    matrix = (shards.drop("words").groupBy("shard").cogroup(numbered.drop("word").groupBy("shard")).applyInArrow(number_columns, MATRIX))
+    return matrix, numbered.select("word", "number").distinct()
 
 
 def row_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,8 +103,9 @@ def failed_filters(docs: DataFrame) -> DataFrame:
     matrix, _ = document_terms(docs)
     totals = matrix.mapInArrow(row_totals, ROWS).dropDuplicates(["key"])
     rank = F.struct(F.col("key.doc_id").isNull().alias("no_id"), "key")
-    rows = docs.select(document_key(), F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source"), F.sha2(text, 256).alias("digest"),
+    flags = docs.select(document_key(), F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source"), F.sha2(text, 256).alias("digest"),
                        (100 * F.regexp_count(text, F.lit("[A-Z]")) > 2 * F.char_length(text)).alias("C"), text.rlike("[#$%&*|]").alias("D"))
+    rows = stored(flags, "text-flags")
     firsts = rows.groupBy("digest").agg(F.min(rank).alias("first")).select("first.key", F.lit(False).alias("E"))
     verdicts = {"A": F.col("n_words") < 200, "B": 100 * F.col("n_distinct") < 50 * F.col("n_words"), "C": F.col("C"), "D": F.col("D"),
                 "E": F.coalesce("E", F.lit(True))}

@@ -16,7 +16,6 @@ repeat count each time.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,40 +26,35 @@ from pyspark.sql import functions as F
 
 from meteolake.llm.expressions import stored
 from meteolake.llm.pair_index_bpe import slices
+from meteolake.llm.word_counts import count_words, translated
 
 LEAST_DOCUMENTS = 3
 LISTED_TERMS = 200
 #: Probabilities are counted in this fraction.
 UNIT = 1_000_000_000
-#: Distinct terms that a task counts before it passes them on.
-COUNTED = 400_000
 #: Terms times sources in the block that one task compares.
-BLOCK = 2_000_000
+BLOCK = 500_000
 #: Letters in lower case; every other ASCII character separates terms.
 TERM_BYTES = bytes(b if b >= 128 or chr(b).islower() else b + 32 if chr(b).isupper() else 32 for b in range(256))
 COUNTS = "lang string, source string, term string, count long, documents long"
 
 
 def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Occurrences and documents of each term per language and source, summed as far as a task's memory allows."""
-    counts: dict[tuple[str, str], tuple[Counter, Counter]] = {}
-
-    def summed() -> pa.RecordBatch:
-        rows = [(*group, term.decode(), n, documents[term]) for group, (all_, documents) in counts.items() for term, n in all_.items()]
-        counts.clear()
-        kinds = [pa.string()] * 3 + [pa.int64()] * 2
-        columns = list(zip(*rows)) or [()] * 5
-        return pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(columns, kinds)], ["lang", "source", "term", "count", "documents"])
-
-    for batch in slices(batches):
-        for lang, source, text in zip(*(batch[x].to_pylist() for x in ("lang", "source", "text"))):
-            terms = text.encode().translate(TERM_BYTES).split()
-            occurrences, documents = counts.setdefault((lang, source), (Counter(), Counter()))
-            occurrences.update(terms)
-            documents.update(set(terms))
-        if sum(len(x) for x, _ in counts.values()) > COUNTED:
-            yield summed()
-    yield summed()
+    """Occurrences and documents of each term per language and source, summed within slices of a task's documents."""
+    for batch in slices(batches, most=24_000_000):
+        found = count_words(translated(batch["text"], TERM_BYTES))
+        places: dict[tuple[str, str], int] = {}
+        group = np.array([places.setdefault(x, len(places)) for x in zip(batch["lang"].to_pylist(), batch["source"].to_pylist())])
+        width = max(1, len(found.words))
+        keys = np.repeat(group, np.diff(found.row_ends, prepend=0)) * width + found.columns
+        order = np.argsort(keys, kind="stable")
+        starts = np.flatnonzero(np.diff(keys[order], prepend=-1))
+        cells = keys[order][starts]
+        counts = np.add.reduceat(found.counts[order], starts) if len(starts) else starts
+        documents = np.diff(starts, append=len(order))
+        own = pa.array(cells // width)
+        columns = [*(pa.array(x, pa.string()).take(own) for x in zip(*places)), found.words.take(pa.array(cells % width)), pa.array(counts), pa.array(documents)]
+        yield pa.RecordBatch.from_arrays(columns, ["lang", "source", "term", "count", "documents"])
 
 
 def share(count: Column, total: Column) -> Column:
