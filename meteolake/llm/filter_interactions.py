@@ -38,7 +38,7 @@ ROWS = f"key {KEY}, n_words long, n_distinct long"
 def count_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One shard per slice of documents; its columns are places in the shard's own list of words."""
     task = TaskContext.get().partitionId()
-    for number, batch in enumerate(slices(batches, most=16_000_000)):
+    for number, batch in enumerate(slices(batches, most=6_000_000)):
         found = count_words(batch["text"])
         numbers = [one_list(pa.array(x, pa.int32())) for x in (found.row_ends, found.columns, found.counts)]
         yield pa.RecordBatch.from_arrays([pa.array([(task << 32) + number]), one_list(batch["key"]), *numbers, one_list(found.words)],

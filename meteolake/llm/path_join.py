@@ -2,11 +2,16 @@
 
 A document is the set of its five-word sequences (shingles).  In each of several independent
 trees, documents branch by a minwise token of their set: those with the same token meet in a
-node.  A large node branches again by the token of every later tree.  What is still large then
-is dealt out in blocks, and every pair of blocks is compared.  So any two documents whose tokens
-agree in two trees meet, however large their group is.  They are compared on their full sets, in
-the first node that holds both, so every reported link is exact.  Two documents that share 85% of
-their shingles miss each other about three times in 10^7, at 80% about four times in 10^6.
+node.  Members of a small node are compared with each other.
+
+Large nodes mostly hold one group of many near copies.  So each member is first compared with a block
+of others and with a few members that all blocks share, and groups are formed.  Members of one group
+need not meet again.  The rest of a node, if small, is compared with everything in it.  Otherwise the
+node branches by the token of every later tree; what is still large then is dealt out in blocks, and
+every pair of blocks is compared.  So any two documents of different groups whose tokens agree in two
+trees meet, however large the node is.  They are compared on their full sets, in the first node that
+holds both, so every reported link is exact.  Two documents that share 85% of their shingles miss each
+other about three times in 10^7, at 80% about four times in 10^6.
 
 Documents with equal sets are compared once.  A node passes on only as many links as hold its
 groups together.
@@ -23,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meteolake.llm.components import connected
@@ -33,6 +38,8 @@ from meteolake.llm.pair_index_bpe import slices
 WORDS, TREES = 5, 10
 #: Documents of a node that one task compares.
 SMALL = 1500
+#: Members of a large node that all of its members are compared with.
+SHARED = 16
 SIGNED = "key struct<doc_id:long,text_hash:long>, n_shingles long, shingle_set binary, tokens array<long>"
 BASE = 0x9E3779B97F4A7C15
 LETTERS = np.random.default_rng(20).integers(0, 2**64, 256, dtype=np.uint64)
@@ -149,11 +156,12 @@ def keep_promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     """The members of each node that must be compared there with another member; rows arrive ordered by node.
 
     Two members are compared where the first tree in which they agree keeps them together: in its
-    own node, or in the branch of the second tree in which they agree.
+    own node, or in the branch of the second tree in which they agree.  Members of one group are not.
     """
 
-    def promising(names: list[bytes], tokens: list[list[int]], tree: int, branch: int | None) -> list[bytes]:
-        known = np.array(tokens)
+    def promising(names: list[bytes], groups: list[bytes], tokens: list[list[int]], tree: int, branch: int | None) -> list[bytes]:
+        known, numbers = np.array(tokens), {}
+        group = np.array([numbers.setdefault(x, len(numbers)) for x in groups])
         alike = lambda i: known[:, None, i] == known[None, :, i]
         if branch is None:
             wanted = np.logical_or.reduce([alike(i) for i in range(tree + 1, TREES)])
@@ -162,20 +170,21 @@ def keep_promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         for earlier in range(branch or tree):
             if earlier != tree:
                 wanted &= ~alike(earlier)
-        np.fill_diagonal(wanted, False)
+        wanted &= group[:, None] != group[None, :]
         return [names[x] for x in np.flatnonzero(wanted.any(axis=1))]
 
-    node, place, names, tokens = None, (0, None), [], []
+    node, place, names, groups, tokens = None, (0, None), [], [], []
     for batch in batches:
         found: list[tuple[bytes, int]] = []
-        for own, tree, branch, name, known in zip(*(batch[x].to_pylist() for x in ("node", "tree", "branch", "shingle_set", "tokens"))):
+        for own, tree, branch, name, group, known in zip(*(batch[x].to_pylist() for x in ("node", "tree", "branch", "shingle_set", "group", "tokens"))):
             if own != node:
-                found += [(x, node) for x in promising(names, tokens, *place)] if len(names) > 1 else []
-                node, place, names, tokens = own, (tree, branch), [], []
+                found += [(x, node) for x in promising(names, groups, tokens, *place)] if len(names) > 1 else []
+                node, place, names, groups, tokens = own, (tree, branch), [], [], []
             names.append(name)
+            groups.append(group)
             tokens.append(known)
         yield member_rows(found)
-    yield member_rows([(x, node) for x in promising(names, tokens, *place)] if len(names) > 1 else [])
+    yield member_rows([(x, node) for x in promising(names, groups, tokens, *place)] if len(names) > 1 else [])
 
 
 def member_rows(found: list[tuple[bytes, int]]) -> pa.RecordBatch:
@@ -202,53 +211,106 @@ def pair_rows(links: list[tuple[bytes, bytes]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.binary()) for i in (0, 1)], ["a", "b"])
 
 
-def nodes(sets: DataFrame, small: int = SMALL) -> DataFrame:
-    """The nodes in which each set is compared: shingle_set, tree, branch (null if the tree's node is small) and node."""
+def sized(rows: DataFrame) -> DataFrame:
+    """The rows of nodes with several members, with their number as `size`."""
+    return rows.join(rows.groupBy("node").agg(F.count("*").alias("size")).where("size > 1"), "node")
+
+
+def tree_nodes(sets: DataFrame) -> DataFrame:
+    """Where each set stands in every tree: shingle_set, tree, node and the node's size."""
+    return sized(sets.select("shingle_set", F.posexplode(F.slice("tokens", 1, TREES - 1)).alias("tree", "token"))
+                 .select("shingle_set", "tree", F.xxhash64("tree", "token").alias("node")))
+
+
+def dealt(size: Column, small: int) -> tuple[Column, Column]:
+    """How many blocks of half a small node so many members need, and the block of each."""
+    blocks = F.greatest(F.lit(1), F.ceil(size / (small / 2)))
+    return blocks, F.pmod(F.xxhash64("shingle_set"), blocks)
+
+
+def all_of(blocks: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))
+
+
+def first_meetings(crowded: DataFrame, small: int = SMALL) -> DataFrame:
+    """Every member of large nodes in one block of its first such node, and the node's shared members in all blocks."""
+    blocks, block = dealt(F.col("size"), small)
+    own = (crowded.groupBy("shingle_set").agg(F.min(F.struct("tree", "node", "size")).alias("first"))
+           .select("shingle_set", "first.node", "first.size").select("shingle_set", "node", block.alias("block")))
+    place = F.row_number().over(Window.partitionBy("node").orderBy(F.xxhash64("shingle_set"), "shingle_set"))
+    shared = crowded.withColumn("place", place).where(F.col("place") <= SHARED).select("shingle_set", "node", all_of(blocks).alias("block"))
+    return own.union(shared).select("shingle_set", F.xxhash64("node", "block").alias("node")).distinct()
 
-    def sized(rows: DataFrame) -> DataFrame:
-        return rows.join(rows.groupBy("node").agg(F.count("*").alias("size")).where("size > 1"), "node")
 
-    trees = sized(sets.select("shingle_set", "tokens", F.posexplode(F.slice("tokens", 1, TREES - 1)).alias("tree", "token"))
-                  .select("shingle_set", "tokens", "tree", F.xxhash64("tree", "token").alias("node")))
+def later_meetings(sets: DataFrame, crowded: DataFrame, small: int = SMALL) -> DataFrame:
+    """Where members of large nodes meet those of other groups: shingle_set, tree, branch and node.
+
+    `crowded` says for each member which `group` it is in.
+    """
+    counts = crowded.groupBy("node", "group").agg(F.count("*").alias("members")).groupBy("node").agg(
+        F.max(F.struct("members", "group")).alias("main"))
+    mixed = (crowded.join(counts, "node").where(F.col("size") > F.col("main.members"))
+             .select("shingle_set", "tree", "node", "size", (F.col("size") - F.col("main.members")).alias("rest"),
+                     (F.col("group") == F.col("main.group")).alias("in_main")))
+    few, many = mixed.where(F.col("rest") <= small / 2), mixed.where(F.col("rest") > small / 2)
+    blocks, block = dealt(F.col("size") - F.col("rest"), small)
+    whole = F.lit(None).cast("int").alias("branch")
+    beside = few.where("in_main").select("shingle_set", "tree", whole, F.xxhash64("node", block).alias("node")).union(
+        few.where("not in_main").select("shingle_set", "tree", "node", all_of(blocks).alias("block"))
+        .select("shingle_set", "tree", whole, F.xxhash64("node", "block").alias("node")))
     later = F.filter(F.transform("tokens", lambda token, i: F.struct(i.alias("branch"), token.alias("token"))),
                      lambda x: x["branch"] > F.col("tree"))
-    branches = sized(trees.where(F.col("size") > small).select("shingle_set", "tree", "node", F.inline(later))
+    branches = sized(many.join(sets.select("shingle_set", "tokens"), "shingle_set").select("shingle_set", "tree", "node", F.inline(later))
                      .select("shingle_set", "tree", "branch", F.xxhash64("node", "branch", "token").alias("node")))
-    blocks = F.ceil(F.col("size") / (small / 2))
-    block = F.pmod(F.xxhash64("shingle_set"), blocks)
+    blocks, block = dealt(F.col("size"), small)
     pairs = F.transform(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda other: F.xxhash64("node", F.least(block, other), F.greatest(block, other)))
-    return (trees.where(F.col("size") <= small).select("shingle_set", "tree", F.lit(None).cast("int").alias("branch"), "node")
-            .union(branches.where(F.col("size") <= small).select("shingle_set", "tree", "branch", "node"))
+    return (beside.union(branches.where(F.col("size") <= small).select("shingle_set", "tree", "branch", "node"))
             .union(branches.where(F.col("size") > small).select("shingle_set", "tree", "branch", F.explode(pairs).alias("node"))))
 
 
-def compared(sets: DataFrame, small: int = SMALL) -> DataFrame:
-    """Which sets to compare in which node: shingle_set and node."""
-    return (nodes(sets, small).join(sets.select("shingle_set", "tokens"), "shingle_set").repartition("node")
+def compared(sets: DataFrame, small: int = SMALL, groups: DataFrame | None = None) -> DataFrame:
+    """Which sets to compare in which node: shingle_set and node.
+
+    `groups` names the group of sets already linked (shingle_set, group); the others are alone.
+    """
+    grouped = sets.select("shingle_set", "tokens", F.col("shingle_set").alias("group")) if groups is None else (
+        sets.select("shingle_set", "tokens").join(groups, "shingle_set", "left").withColumn("group", F.coalesce("group", "shingle_set")))
+    trees = tree_nodes(sets)
+    crowded = trees.where(F.col("size") > small).join(grouped.select("shingle_set", "group"), "shingle_set")
+    places = (trees.where(F.col("size") <= small).select("shingle_set", "tree", F.lit(None).cast("int").alias("branch"), "node")
+              .union(later_meetings(sets, crowded, small)))
+    return (places.join(grouped, "shingle_set").repartition("node")
             .sortWithinPartitions("node").mapInArrow(keep_promising, "shingle_set binary, node long"))
 
 
+def links(docs: DataFrame, sets: DataFrame, places: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between the sets that stand in the same node, from whole texts."""
+    wanted = places.groupBy("shingle_set").agg(F.collect_list("node").alias("nodes")).join(sets.select("shingle_set", "best.key"), "shingle_set")
+    texts = docs.select(document_key(), "text")
+    return (texts.join(wanted, "key").select(F.explode("nodes").alias("node"), "shingle_set", "text").repartition("node")
+            .sortWithinPartitions("node").mapInArrow(lambda batches: compare_nodes(batches, percent), "a binary, b binary"))
+
+
 def signatures(docs: DataFrame) -> DataFrame:
     """Key, set size, set digest and minwise tokens of every document, stored once for all later steps."""
     texts = docs.select(document_key(), F.coalesce("text", F.lit("")).alias("text"))
     return stored(texts.mapInArrow(sign, SIGNED), "shingle-sets")
 
 
-def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = 85, small: int = SMALL) -> DataFrame:
     """Every document's group of near duplicates, named by the smallest doc_id in it.
 
-    Documents are linked if they share at least `percent` of their shingles.
+    Documents are linked if they share at least `percent` of their shingles.  `small` is the number of
+    members from which a node counts as large.
     """
     signed = signatures(docs)
     rank = F.struct(F.col("key.doc_id").isNull().alias("no_id"), "key")
     sets = stored(signed.where("n_shingles > 0").groupBy("shingle_set")
                   .agg(F.min(rank).alias("best"), F.min("tokens").alias("tokens")), "distinct-sets")
-    wanted = (compared(sets).groupBy("shingle_set").agg(F.collect_list("node").alias("nodes"))
-              .join(sets.select("shingle_set", "best.key"), "shingle_set"))
-    texts = docs.select(document_key(), "text")
-    links = (texts.join(wanted, "key").select(F.explode("nodes").alias("node"), "shingle_set", "text").repartition("node")
-             .sortWithinPartitions("node").mapInArrow(lambda batches: compare_nodes(batches, percent), "a binary, b binary"))
-    groups = connected(links)
+    crowded = tree_nodes(sets).where(F.col("size") > small)
+    first = stored(links(docs, sets, first_meetings(crowded, small), percent), "links-in-crowds")
+    known = stored(connected(first).select(F.col("vertex").alias("shingle_set"), F.col("component").alias("group")), "crowds")
+    groups = connected(first.union(links(docs, sets, compared(sets, small, known), percent)))
     smallest = (sets.select("shingle_set", "best").join(groups, F.col("shingle_set") == F.col("vertex"))
                 .groupBy("component").agg(F.min("best").alias("best")))
     named = groups.join(smallest, "component").select(F.col("vertex").alias("shingle_set"), F.col("best").alias("group_best"))

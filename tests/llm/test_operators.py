@@ -95,6 +95,29 @@ def test_near_duplicates(docs, rows):
     assert got == {r[0]: (len(s), g) for r, s, g in zip(rows, sets, group)}
 
 
+@pytest.mark.parametrize("small", [12, 40])
+def test_every_group_in_a_crowd_is_found(spark, small):
+    """Chains of near copies of one text, and texts that share only half of it."""
+    pick = random.Random(7)
+    base = [f"w{i}" for i in range(150)]
+    texts = []
+    for chain in range(4):
+        own = [*base[:80], *(f"c{chain}x{i}" for i in range(70))] if chain else base
+        for _ in range(45):
+            own = list(own)
+            own[pick.randrange(len(own))] = f"n{pick.randrange(10**6)}"
+            texts.append(" ".join(own))
+    sets = [{tuple(t.split()[i : i + 5]) for i in range(146)} for t in texts]
+    group = list(range(len(sets)))
+    for x, a in enumerate(sets):
+        for y, b in enumerate(sets[:x]):
+            if 100 * len(a & b) >= 85 * len(a | b):
+                low, high = sorted((group[x], group[y]))
+                group = [low if g == high else g for g in group]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in path_join.near_duplicates(docs, small=small).collect()} == dict(enumerate(group))
+
+
 def test_documents_of_a_crowd_meet_if_two_trees_agree(spark):
     pick = random.Random(6)
     tokens = [[pick.randrange(4) for _ in range(path_join.TREES)] for _ in range(90)]
