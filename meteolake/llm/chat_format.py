@@ -4,11 +4,12 @@ A turn's parts are text, images, audio or documents.  Each part is visited in or
 is escaped, and an attachment becomes a numbered placeholder, recorded with its reference
 and the tokens it expands to.  The loss covers the assistant's texts.
 
-Marks look like <|turn|>.  In a text a backslash is doubled and <| becomes <\\|, so no text
-can hold a mark, and unescape() gives back the exact text.
+Marks look like <|turn|>.  In a text, a backslash follows every <, so neither a text nor several
+that stand side by side can form a mark, and unescape() gives back the exact text.
 
 Turns are ordered by turn (null first), role, then content.  A null text or role counts as
-empty, null parts as none.  Rows with a null conv_id form one conversation.
+empty, null parts as none.  Rows with a null conv_id form one conversation.  Rows that repeat are
+turns of their own.
 """
 
 from __future__ import annotations
@@ -23,11 +24,11 @@ TOKENS_PER_UNIT = {"image": 256, "audio": 25, "document": 800}
 
 
 def escape(text: Column) -> Column:
-    return F.replace(F.replace(text, F.lit("\\"), F.lit("\\\\")), F.lit("<|"), F.lit("<\\|"))
+    return F.replace(text, F.lit("<"), F.lit("<\\"))
 
 
 def unescape(text: Column) -> Column:
-    return F.replace(F.replace(text, F.lit("<\\|"), F.lit("<|")), F.lit("\\\\"), F.lit("\\"))
+    return F.replace(text, F.lit("<\\"), F.lit("<"))
 
 
 def visit(parts: Column) -> tuple[Column, Column]:
@@ -51,12 +52,9 @@ def format_chats(turns: DataFrame) -> DataFrame:
     Needs conv_id, turn, role and parts; without parts, the column text is a turn's only part.
     Spans count characters of the formatted text.  `tokens` sums what attachments expand to.
     """
-    if "parts" in turns.columns:
-        parts = F.filter(F.coalesce(F.col("parts").cast(PARTS), F.array().cast(PARTS)), lambda p: p.isNotNull())
-        flat, attachments = visit(parts)
-    else:
-        flat = escape(F.coalesce(F.col("text"), F.lit("")))
-        attachments = F.array().cast("array<struct<number:int,kind:string,reference:string,tokens:int>>")
+    only = F.array(F.struct(F.lit("text").alias("kind"), F.col("text").cast("string").alias("text"), F.lit(None).alias("reference"),
+                            F.lit(None).alias("units"))) if "parts" not in turns.columns else F.coalesce("parts", F.array())
+    flat, attachments = visit(F.filter(only.cast(PARTS), lambda p: p.isNotNull()))
     role = F.coalesce(F.col("role"), F.lit(""))
     head = F.concat(F.lit(TURN), escape(role), F.lit(TEXT))
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "body")
@@ -84,12 +82,16 @@ def read_turns(formatted: Column) -> Column:
         unescape(F.substring_index(F.substring_index(x, TEXT, -1), END, 1)).alias("text")))
 
 
+def loss_text(formatted: Column, spans: Column) -> Column:
+    """All text under the loss, unescaped, nothing between."""
+    return F.array_join(F.transform(spans, lambda x: unescape(F.substring(formatted, (x["start"] + 1).cast("int"), x["length"].cast("int")))), "")
+
+
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Digests of what is read back from each formatted conversation, and of the text under its loss."""
-    back = format_chats(turns).select("conv_id", "formatted", read_turns(F.col("formatted")).alias("turns"))
+    back = format_chats(turns).select("conv_id", "formatted", read_turns(F.col("formatted")).alias("turns"),
+                                      loss_text(F.col("formatted"), F.col("loss_spans")).alias("trained"))
     whole = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
-    trained = F.array_join(F.transform(F.filter("turns", lambda t: t["role"] == "assistant"), lambda t: t["text"]), "")
-    return (back.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(whole, 256).alias("turns_sha256"),
-                        trained.alias("trained"), F.char_length("formatted").cast("long").alias("formatted_chars"))
-            .select("conv_id", "n_turns", "turns_sha256", F.char_length("trained").cast("long").alias("loss_chars"),
-                    F.sha2("trained", 256).alias("loss_sha256"), "formatted_chars"))
+    return back.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(whole, 256).alias("turns_sha256"),
+                       F.char_length("trained").cast("long").alias("loss_chars"), F.sha2("trained", 256).alias("loss_sha256"),
+                       F.char_length("formatted").cast("long").alias("formatted_chars"))
