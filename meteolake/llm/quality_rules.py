@@ -6,8 +6,8 @@ documents that hold each hash are counted per host, and lines in more than a fix
 them are removed, however large the host is.  A document that loses most of its text that way is rejected.
 
 A frequent line stays in the first document (smallest doc_id) that holds it and passes the base
-rules, and that document is not rejected for its other lines.  So no text is lost altogether: of
-many copies or near copies, at least one is left for later steps to keep.
+rules.  So of many copies or near copies, the one that comes first keeps its text and is left for
+later steps to keep.
 
 A null text has no words and fails the base rules.  A null source is a host of its own.
 Rows that repeat both id and text get the same verdict.
@@ -27,7 +27,7 @@ SYMBOLS = "#*$%&|<>"
 
 @dataclass(frozen=True)
 class Limits:
-    """A line in more than `documents` of a host's texts is boilerplate; see the module's text for the rest."""
+    """A line in more than `documents` of a host's documents is boilerplate; see the module's text for the rest."""
 
     documents: int = 20
     removed_share: float = 0.5
@@ -76,28 +76,26 @@ def base_statistics(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
 
 
 def frequent_lines(docs: DataFrame, passing: DataFrame, limits: Limits = Limits()) -> DataFrame:
-    """Per passing document with frequent lines: the places of those to remove, their characters,
-    and whether another such line stays there."""
+    """Per passing document that loses frequent lines: their places and characters."""
     host = F.coalesce(F.col("source").cast("string"), F.lit("")).alias("host")
     found = stored(lines(docs, host), "lines")
-    frequent = (found.groupBy("host", "line").agg(F.count_distinct("key.text_hash").alias("documents"))
+    frequent = (found.groupBy("host", "line").agg(F.count_distinct("key").alias("documents"))
                 .where(F.col("documents") > limits.documents).select("host", "line"))
     held = found.join(frequent, ["host", "line"]).join(passing, "key", "left_semi")
     rank = F.struct(F.col("key.doc_id").isNull().alias("no_id"), "key")
     first = held.groupBy("host", "line").agg(F.min(rank).alias("first"))
-    stays = F.col("key") == F.col("first.key")
-    return (held.join(first, ["host", "line"]).groupBy("key")
-            .agg(F.collect_set(F.when(~stays, F.struct("place", "chars"))).alias("found"), F.max(stays).alias("holds"))
-            .select("key", F.col("found.place").alias("places"), "holds",
+    return (held.join(first, ["host", "line"]).where(F.col("key") != F.col("first.key")).groupBy("key")
+            .agg(F.collect_set(F.struct("place", "chars")).alias("found"))
+            .select("key", F.col("found.place").alias("places"),
                     F.aggregate("found", F.lit(0).cast("long"), lambda n, x: n + x["chars"]).alias("removed_chars")))
 
 
 def judge(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """Key, counts and verdict of every document, and the places of the lines to remove."""
     counts = stored(base_statistics(docs, limits), "statistics")
-    depleted = F.coalesce(~F.col("holds") & (F.col("removed_chars") > limits.removed_share * F.col("word_chars")), F.lit(False))
+    depleted = F.coalesce(F.col("removed_chars") > limits.removed_share * F.col("word_chars"), F.lit(False))
     return (counts.join(frequent_lines(docs, counts.where("not base_failed").select("key"), limits), "key", "left")
-            .withColumn("kept", ~F.col("base_failed") & ~depleted).drop("removed_chars", "holds"))
+            .withColumn("kept", ~F.col("base_failed") & ~depleted).drop("removed_chars"))
 
 
 def clean_documents(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
