@@ -26,7 +26,9 @@ from meteolake.llm.pair_index_bpe import encoder, forget_after, slices, vocabula
 
 #: Pieces packed together by one task; the last few sequences of each such share stay part-filled.
 PIECES_PER_SHARE = 20_000
-PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>"
+PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+#: Distinct strings an encoder remembers where no ids fill the memory.
+REMEMBERED = 900_000
 
 
 @dataclass(frozen=True)
@@ -72,26 +74,30 @@ def choose_sequences(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarra
     return chosen, offsets
 
 
-def cut_documents(docs: DataFrame, longest: int, path: str | None = None) -> DataFrame:
+def cut_documents(docs: DataFrame, longest: int, path: str | None = None, with_ids: bool = True) -> DataFrame:
     """Encode every text, close it with id 0 and cut only what is longer than `longest`.
 
-    Columns: doc_id, piece, start, length, ids_crc32 and ids.
+    Columns: doc_id, piece, start, length, ids_crc32 and, if wanted, ids.
     """
     file = vocabulary_path(path)
+    schema = f"{PIECES}, ids array<int>" if with_ids else PIECES
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(forget_after(batches)):
+        codec = encoder(file)
+        codec.remembered = codec.remembered if with_ids else REMEMBERED
+        for batch in slices(forget_after(batches) if with_ids else batches):
             rows = []
-            for doc_id, data in zip(batch["doc_id"].to_pylist(), encoder(file).encode_batch(batch["text"].to_pylist())):
+            for doc_id, data in zip(batch["doc_id"].to_pylist(), codec.encode_batch(batch["text"].to_pylist())):
                 data += bytes(4)
                 for piece, at in enumerate(range(0, len(data), 4 * longest)):
                     own = data[at : at + 4 * longest]
-                    rows.append((doc_id, piece, at // 4, len(own) // 4, zlib.crc32(own), np.frombuffer(own, "<i4")))
-            kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())]
+                    ids = (np.frombuffer(own, "<i4"),) if with_ids else ()
+                    rows.append((doc_id, piece, at // 4, len(own) // 4, zlib.crc32(own), *ids))
             yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*rows), kinds)], names)
 
-    names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, PIECES)
+    names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"][: 5 + with_ids]
+    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())]
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
 
 
 def place_pieces(pieces: DataFrame, capacity: Capacity = Capacity()) -> DataFrame:
@@ -110,19 +116,20 @@ def place_pieces(pieces: DataFrame, capacity: Capacity = Capacity()) -> DataFram
                 .append_column("offset", pa.array(places[1])))
 
     share = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(shares))
-    return pieces.withColumn("share", share).groupBy("share").applyInArrow(pack, f"{PIECES}, sequence_id long, offset long")
+    schema = ", ".join(f"{x.name} {x.dataType.simpleString()}" for x in pieces.schema)
+    return pieces.withColumn("share", share).groupBy("share").applyInArrow(pack, f"{schema}, sequence_id long, offset long")
 
 
-def pack_documents(docs: DataFrame, capacity: Capacity = Capacity(), path: str | None = None) -> DataFrame:
+def pack_documents(docs: DataFrame, capacity: Capacity = Capacity(), path: str | None = None, with_ids: bool = True) -> DataFrame:
     """One row per piece of every document, with its token ids, its sequence and its place there.
 
     A sequence is the ids of its pieces in order of offset.  The cut pieces are stored first, so
-    that texts are encoded once.
+    that texts are encoded once.  Without ids, a checksum stands for them and little is shuffled.
     """
     longest = min(capacity.tokens, int(capacity.attention**0.5))
-    return place_pieces(stored(cut_documents(docs, longest, path), "pieces"), capacity)
+    return place_pieces(stored(cut_documents(docs, longest, path, with_ids), "pieces"), capacity)
 
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents packed into sequences of 2,048 tokens; a digest stands for each piece's ids."""
-    return pack_documents(spark.read.parquet(f"{sf_dir}/documents.parquet")).drop("ids")
+    return pack_documents(spark.read.parquet(f"{sf_dir}/documents.parquet"), with_ids=False)
