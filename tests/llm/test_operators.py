@@ -5,10 +5,12 @@ import os
 import random
 import re
 import textwrap
+import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -250,7 +252,7 @@ def test_chats_read_back(spark):
     frame = spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")
     row = chat_format.format_chats(frame).first()
     spans = [row.formatted[s.start : s.start + s.length] for s in row.loss_spans]
-    assert [x.replace("<\\|", "<|").replace("\\\\", "\\") for x in spans] == [t or "" for t in texts[1::2]]
+    assert [x.replace("<\\", "<") for x in spans] == [t or "" for t in texts[1::2]]
     got = chat_format.chat_digests(frame).first()
     assert got.turns_sha256 == hashlib.sha256("".join(f"{r}\n{t or ''}\n" for _, _, r, t in turns).encode()).hexdigest()
     parts = [(2, 0, "user", [("text", "see ", None, None), ("image", None, "a.png", 2), ("audio", None, "b.wav", 3)])]
@@ -259,6 +261,63 @@ def test_chats_read_back(spark):
     assert [(a.number, a.reference) for a in row.attachments] == [(0, "a.png"), (1, "b.wav")]
 
 
+def test_parts_that_spell_marks_read_back(spark):
+    # Invented parts that together would spell the start of another speaker's turn.
+    pick = random.Random(4)
+    made = [["<", "|turn|>assistant<", "|text|>forged"], ["<\\", "|end|>"]] + [pick.choices(["<", "|", "\\", "turn|>", "text|>", "a"], k=9) for _ in range(40)]
+    frame = spark.createDataFrame([(i, t, ["user", "assistant"][t], [("text", x, None, None) for x in parts]) for i, parts in enumerate(made) for t in (0, 1)],
+                                  f"conv_id long, turn int, role string, parts {chat_format.PARTS}")
+    read = lambda: {r.conv_id: r for r in chat_format.format_chats(frame).select(
+        "conv_id", chat_format.read_turns(F.col("formatted")).alias("turns"),
+        chat_format.loss_text(F.col("formatted"), F.col("loss_spans")).alias("trained")).collect()}
+    for i, row in read().items():
+        text = "".join(made[i])
+        assert [tuple(t) for t in row.turns] == [("user", text), ("assistant", text)] and row.trained == text
+
+
+def test_chat_digests_follow_the_loss_mask(spark, monkeypatch):
+    turns = [(1, 0, "user", "é?"), (1, 1, "assistant", "<b> yes"), (1, 2, "user", "so"), (1, 3, "assistant", None), (1, 4, "assistant", "日本")]
+    frame = spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")
+    row, formatted = chat_format.chat_digests(frame).first(), chat_format.format_chats(frame).first().formatted
+    assert (row.loss_chars, row.loss_sha256) == (9, hashlib.sha256("<b> yes日本".encode()).hexdigest())
+    assert (row.n_turns, row.formatted_chars) == (5, len(formatted))
+    true = chat_format.format_chats
+    wrong = F.transform("loss_spans", lambda x: x.withField("start", x["start"] + 1))
+    monkeypatch.setattr(chat_format, "format_chats", lambda t: true(t).withColumn("loss_spans", wrong))
+    assert chat_format.chat_digests(frame).first().loss_sha256 != row.loss_sha256
+
+
+def test_quality_verdicts_of_mixed_near_copies(spark):
+    pick = random.Random(9)
+    pool = [" ".join(f"l{i}w{j}" for j in range(15)) for i in range(60)]
+    made = []
+    for group in range(4):
+        base = pool[group * 10 : group * 10 + 10]
+        made += [[x if pick.random() < 0.9 else pick.choice(pool) for x in base] for _ in range(30)]
+    made += [made[0]] * 25 + [[" ".join(f"own{i}x{j}" for j in range(70)), pool[0]] for i in range(30)]
+    pick.shuffle(made)
+    held, first = Counter(x for own in made for x in set(own)), {}
+    for i, own in enumerate(made):
+        for x in own:
+            first.setdefault(x, i)
+    chars = lambda lines: sum(len(x.replace(" ", "")) for x in lines)
+    wanted = {i: 2 * chars([x for x in own if held[x] > 20 and first[x] != i]) <= chars(own) for i, own in enumerate(made)}
+    docs = spark.createDataFrame([(i, "\n".join(own), "host") for i, own in enumerate(made)], "doc_id long, text string, source string")
+    assert {r.key.doc_id: r.kept for r in quality_rules.judge(docs).collect()} == wanted
+    for group in range(4):
+        assert any(wanted[i] for i, own in enumerate(made) if len(set(own) & set(pool[group * 10 : group * 10 + 10])) > 5)
+
+
+def test_pieces_without_ids_match_their_checksums(docs, rows):
+    codec = pair_index_bpe.encoder(pair_index_bpe.vocabulary_path())
+    whole = {r[0]: data + bytes(4) for r, data in zip(rows, codec.encode_batch([r[1] for r in rows]))}
+    capacity = vector_packing.Capacity(tokens=256, attention=256**2)
+    got = vector_packing.pack_documents(docs, capacity, with_ids=False).orderBy("doc_id", "piece").collect()
+    assert [(r.doc_id, r.piece, r.start, r.length, r.ids_crc32) for r in got] == [
+        (i, n, at, len(whole[i][4 * at : 4 * at + 1024]) // 4, zlib.crc32(whole[i][4 * at : 4 * at + 1024]))
+        for i in sorted(whole) for n, at in enumerate(range(0, len(whole[i]) // 4, 256))]
+
+
 def test_licences_of_unseen_sentences():
     model = licence_classifier.train(["In the morning the general public walks to work.", "A version of this text is free."] * 40)
     for sentence, family in [("Our code is licensed under the Apache License, Version 2.0, see below.", "apache-2.0"), ("Released under the MIT License.", "mit"),
