@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from meteolake.functions import names
 from meteolake.operators import current, daily, extremes, locations, monthly, neighbours, quality, requests, series
-from meteolake.plans import current_table, statistics
+from meteolake.plans import current_table, fetching, publishing, statistics, updates
 from meteolake.plans.warehouse import Warehouse
 from meteolake.session import new_workspace
 from meteolake.sources import archive, landed
@@ -375,3 +375,24 @@ def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
 
 def neighbour_check(spark: SparkSession, root: str) -> DataFrame:
     return neighbours.neighbour_check(_valid_days(spark, root), read_table(spark, root, "locations"))
+
+
+# Jobs over files and stored tables ----------------------------------------------
+
+def climatology_update(spark: SparkSession, root: str, cutoff: str = "2025-01-01 00:00:00+00:00") -> DataFrame:
+    """Build the stored statistics from the rows loaded before ``cutoff``, then add the rows loaded since."""
+    raw, wh = _raw(spark, root), _warehouse(spark, "stats")
+    since = F.lit(cutoff).cast("timestamp")
+    updates.add_rows(spark, wh, raw.where(F.col("loaded_at") < since), "before")
+    return updates.add_rows(spark, wh, raw.where(F.col("loaded_at") >= since), "since")
+
+
+def publish_yearly_files(spark: SparkSession, root: str) -> DataFrame:
+    return publishing.publish_yearly_files(_valid_days(spark, root), new_workspace(spark, "files") + "/published")
+
+
+def fetch_until_answered(spark: SparkSession, root: str) -> DataFrame:
+    """The recorded responses stand in for the archive: each request gets the next one."""
+    requests = read_table(spark, root, "fetch_requests")
+    ask = fetching.recorded_answers(requests, read_table(spark, root, "archive_responses"))
+    return fetching.fetch_until_answered(requests, ask, new_workspace(spark, "answers"))

@@ -13,10 +13,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteolake.functions.names import landed_file_path, plain_decimal
+from meteolake.functions.names import landed_file_path
 from meteolake.operators.requests import skip_landed_requests
 from meteolake.schemas import CSV_HEADER, SOURCE_MEASURES
-from meteolake.sinks.files import write_yearly_csv
+from meteolake.sinks.files import csv_line, land_files, whole_files
 from meteolake.sinks.tables import append_rows
 from meteolake.sources import archive
 
@@ -29,10 +29,6 @@ class DownloadResult:
     failed: DataFrame    # location-years without a usable answer, with the reason
 
 
-def _csv_field(c) -> F.Column:
-    return F.coalesce(plain_decimal(c), F.lit(""))
-
-
 def file_lines(answers: DataFrame, rows: DataFrame) -> DataFrame:
     """Header and data lines of each answered location-year's yearly file; an
     answer without days gives a file with only its header."""
@@ -41,8 +37,7 @@ def file_lines(answers: DataFrame, rows: DataFrame) -> DataFrame:
         path.alias("file_path"), F.lit(1).alias("line_no"), F.lit(",".join(CSV_HEADER)).alias("line"))
     data = rows.select(
         path.alias("file_path"), (F.col("day_index") + 2).cast("int").alias("line_no"),
-        F.concat_ws(",", F.coalesce(F.date_format("time", "yyyy-MM-dd"), F.lit("")),
-                    *[_csv_field(m) for m in SOURCE_MEASURES]).alias("line"),
+        csv_line().alias("line"),
     )
     return header.unionByName(data)
 
@@ -61,9 +56,10 @@ def download_missing_years(spark: SparkSession, requests: DataFrame, responses:
     archive's latest answer; location-years without an ok answer are reported
     as failed and the others go on.
 
-    The landed years are appended to ``lines_table``; with ``csv_root`` they
-    are also written as CSV files with a header, one per location-year folder,
-    lines in array order."""
+    The landed years are appended to ``lines_table``; with ``csv_root`` each is
+    also written as the file ``landing/loc=<location_id>/weather_<year>.csv``
+    below it, before its lines are appended.  So a run that was stopped and is
+    started again lands what is missing, and no file twice."""
     lines = spark.table(lines_table)
     answered, _ = plan_download(requests, responses, lines)
     # Decisions and day rows are staged once, so the lines appended and the
@@ -78,8 +74,8 @@ def download_missing_years(spark: SparkSession, requests: DataFrame, responses:
     decided = spark.read.parquet(staging_path)
     ok = decided.where(F.col("failure").isNull())
     rows = archive.explode_items(ok, KEYS)
-    append_rows(file_lines(ok, rows).repartition("file_path"), lines_table)
     if csv_root:
-        write_yearly_csv(rows, csv_root, order_by=("day_index",))
+        land_files(whole_files(file_lines(ok, rows)), csv_root)
+    append_rows(file_lines(ok, rows).repartition("file_path"), lines_table)
     failed = decided.where(F.col("failure").isNotNull()).select(*KEYS, "failure")
     return DownloadResult(rows=rows.select(*KEYS, "time", *SOURCE_MEASURES), failed=failed)

@@ -16,28 +16,33 @@ itself is the record of progress.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meteolake.operators.current import DAY_KEY
 from meteolake.operators.requests import stored_years
 from meteolake.schemas import RAW_COLUMNS, SOURCE_MEASURES
+from meteolake.sinks.files import Folder
 from meteolake.sinks.tables import append_rows, recover_partitions
 from meteolake.sources import landed
 
 SERIES_YEAR = ["location_id", "member", "year"]
 
 
-def decide_files(lines: DataFrame, stored: DataFrame) -> DataFrame:
+def decide_files(lines: DataFrame, stored: DataFrame, scan: landed.CsvScan | None = None) -> DataFrame:
     """One row per yearly-pattern file with its ``outcome``: loaded,
     skipped_stored, skipped_duplicate, rejected:<reason>, no_year, no_location or empty.
 
     A file is skipped when the ``stored`` rows hold its (location, member,
     year), or when an earlier file of the same run (by path) that adds rows
-    has the same three values.
+    has the same three values.  ``scan`` is the parsed lines, if they are at hand.
     """
     files = landed.with_file_year(landed.file_glob_scan(lines))
-    verdicts = files.join(landed.csv_scan(lines).files, "file_path", "left")
+    verdicts = files.join((scan or landed.csv_scan(lines)).files, "file_path", "left")
     blocked = stored_years(stored).withColumn("_stored", F.lit(True))
     candidates = verdicts.join(blocked, SERIES_YEAR, "left")
     adds = F.col("reason").isNull() & F.col("year").isNotNull() & (F.col("n_rows") > 0)
@@ -60,15 +65,26 @@ def decide_files(lines: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def rows_to_load(lines: DataFrame, decisions: DataFrame, loaded_at=None,
-                 empty_as_nan: bool = False) -> DataFrame:
-    """Raw-table rows of the files ``decisions`` marks as loaded; blank
-    measures are null, or NaN with ``empty_as_nan``."""
+def rows_to_load(scan: landed.CsvScan, decisions: DataFrame, loaded_at=None) -> DataFrame:
+    """Raw-table rows of the files ``decisions`` marks as loaded."""
     chosen = decisions.where(F.col("outcome") == "loaded").select("file_path", *SERIES_YEAR)
-    rows = landed.csv_scan(lines, empty_as_nan).rows.join(chosen, "file_path")
+    rows = scan.rows.join(chosen, "file_path")
     return _as_stored(rows, loaded_at).select(*RAW_COLUMNS)
 
 
+@contextmanager
+def parsed_once(lines: DataFrame, place: str, empty_as_nan: bool = False) -> Iterator[landed.CsvScan]:
+    """The parsed lines, stored in a new folder at ``place`` for as long as they are needed."""
+    spark, place = lines.sparkSession, f"{place}-{uuid.uuid4().hex}"
+    parsed = landed.parse_lines(lines, empty_as_nan)
+    parsed.write.parquet(place)
+    try:
+        yield landed.judge_files(spark.read.schema(parsed.schema).parquet(place))
+    finally:
+        folder = Folder(spark, place)
+        folder.files.delete(folder.path(place), True)
+
+
 def _as_stored(rows: DataFrame, loaded_at=None) -> DataFrame:
     """Parsed rows with their series and year, under the raw table's names and types; line_no stays."""
     stamp = F.lit(loaded_at) if loaded_at is not None else F.current_timestamp()
@@ -92,7 +108,9 @@ def incremental_load(spark: SparkSession, lines: DataFrame, raw_table: str,
 
     The decisions are stored first at ``report_path`` (the report of loaded,
     skipped and rejected files), then the chosen files are appended, so the
-    report and the appended rows agree.  Returns the appended rows.
+    report and the appended rows agree.  Lines are parsed once, into a table
+    beside the report that is removed after the load.  Blank measures are null,
+    or NaN with ``empty_as_nan``.  Returns the appended rows.
     """
     # Another session (a stream's micro-batches) may have appended since this
     # session last listed the table's files, or have stopped between writing a
@@ -104,9 +122,10 @@ def incremental_load(spark: SparkSession, lines: DataFrame, raw_table: str,
     file_years = (landed.with_file_year(landed.file_glob_scan(lines))
                   .where(F.col("year").isNotNull()).select("year").distinct())
     stored = spark.table(raw_table).join(file_years, "year", "left_semi")
-    decide_files(lines, stored).write.mode("errorifexists").parquet(report_path)
-    decisions = spark.read.parquet(report_path)
-    write_atomic_per_file(rows_to_load(lines, decisions, stamp, empty_as_nan), raw_table)
+    with parsed_once(lines, f"{report_path.rstrip('/')}-parsed", empty_as_nan) as scan:
+        decide_files(lines, stored, scan).write.mode("errorifexists").parquet(report_path)
+        decisions = spark.read.parquet(report_path)
+        write_atomic_per_file(rows_to_load(scan, decisions, stamp), raw_table)
     spark.catalog.refreshTable(raw_table)
     return spark.table(raw_table).where(F.col("loaded_at") == F.lit(stamp)).select(*RAW_COLUMNS)
 

@@ -7,6 +7,8 @@ are recovered from the folders on registration):
 - ``raw_daily``: the raw daily table, partitioned by stored (file) year;
 - ``landed_lines``: landed yearly files as text lines;
 - ``monthly_stats``: monthly statistics, partitioned by calendar year;
+- ``monthly_sums``: sums per month that new rows can be added to, partitioned
+  by the load that brought the rows;
 - ``stats_builds``: one row per rebuild of a statistics year, which tells a
   year built without rows from a year never built;
 - ``climatology``: the month-of-year climatology.
@@ -19,7 +21,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from meteolake.schemas import CLIMATOLOGY, LANDED_LINES, MONTHLY_STATS, RAW_DAILY
+from meteolake.schemas import CLIMATOLOGY, LANDED_LINES, MONTHLY_STATS, MONTHLY_SUMS, RAW_DAILY
 from meteolake.sinks.tables import create_table_if_absent
 
 STATS_BUILDS = T.StructType(
@@ -51,6 +53,10 @@ class Warehouse:
     def monthly_stats(self) -> str:
         return self._table("monthly_stats", MONTHLY_STATS, ("year",))
 
+    @property
+    def monthly_sums(self) -> str:
+        return self._table("monthly_sums", MONTHLY_SUMS, ("load",))
+
     @property
     def stats_builds(self) -> str:
         return self._table("stats_builds", STATS_BUILDS)

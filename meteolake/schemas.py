@@ -46,6 +46,20 @@ MONTHLY_STATS = T.StructType(
 )
 MONTHLY_STATS_COLUMNS = tuple(f.name for f in MONTHLY_STATS.fields)
 
+# What is kept of a month's rows so that later rows can be added: sums and
+# numbers of values, extremes, and the load that brought the rows.
+MONTHLY_SUMS = T.StructType(
+    [
+        T.StructField("location_id", T.LongType()),
+        T.StructField("year", T.IntegerType()),
+        T.StructField("month", T.IntegerType()),
+        T.StructField("n_rows", T.LongType()),
+        *[T.StructField(f"{part}_{m}", kind) for m in MEASURES
+          for part, kind in (("sum", T.DoubleType()), ("n", T.LongType()), ("min", T.FloatType()), ("max", T.FloatType()))],
+        T.StructField("load", T.StringType()),
+    ]
+)
+
 CLIMATOLOGY = T.StructType(
     [
         T.StructField("location_id", T.LongType()),

@@ -124,8 +124,15 @@ def csv_scan(lines: DataFrame, empty_as_nan: bool = False) -> CsvScan:
 
     Plan: one aggregate finds each file's header; every line is joined to
     its header once; one aggregate over the joined lines gives the file's
-    verdict; accepted files' data lines are kept by a semi join.
+    verdict; accepted files' data lines are kept by a semi join.  A job that
+    needs both rows and verdicts stores :func:`parse_lines` first and judges
+    the stored rows, so that no line is parsed twice.
     """
+    return judge_files(parse_lines(lines, empty_as_nan))
+
+
+def parse_lines(lines: DataFrame, empty_as_nan: bool = False) -> DataFrame:
+    """Every line of yearly-pattern files with its typed fields and what is wrong with it."""
     clean = clean_lines(lines)
     heads = _headers(clean).select("file_path", "header_no", F.split("header", ",", -1).alias("names"))
     joined = clean.join(heads, "file_path")
@@ -154,7 +161,7 @@ def csv_scan(lines: DataFrame, empty_as_nan: bool = False) -> CsvScan:
 
     head_ok = F.forall(F.array(*[F.lit(c) for c in CSV_HEADER]),
                        lambda c: F.array_contains(F.col("names"), c))
-    parsed = joined.select(
+    return joined.select(
         "file_path", "line_no", is_data.alias("is_data"),
         head_ok.alias("head_ok"),
         (is_data & (F.size(fields) != F.size("names"))).alias("bad_count"),
@@ -162,6 +169,10 @@ def csv_scan(lines: DataFrame, empty_as_nan: bool = False) -> CsvScan:
         F.try_to_date(nullable(raw_time)).alias("time"),
         *[measure(m).alias(n) for m, n in zip(raw_measures, SOURCE_MEASURES)],
     )
+
+
+def judge_files(parsed: DataFrame) -> CsvScan:
+    """Accept or reject each file as a whole, from its parsed lines."""
     verdict = parsed.groupBy("file_path").agg(
         F.min(F.col("head_ok").cast("int")).alias("head_ok"),
         F.max(F.col("bad_count").cast("int")).alias("any_bad_count"),

@@ -42,7 +42,11 @@ def start_csv_ingest(lines_stream: DataFrame, raw_table: str, report_root: str,
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         report = f"{report_root}/batch={int(batch_id)}/attempt={uuid.uuid4().hex[:12]}"
-        incremental_load(spark, batch, raw_table, report)
+        batch = batch.persist()
+        try:
+            incremental_load(spark, batch, raw_table, report)
+        finally:
+            batch.unpersist()
 
     writer = (lines_stream.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(load_batch))

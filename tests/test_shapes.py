@@ -97,10 +97,9 @@ def test_landed_years_also_written_as_csv_files(spark):
     result = download_missing_years(spark, reqs, responses_df(spark, BODIES[:1]), wh.landed_lines,
                                     wh.path("staging"), csv_root=out)
     assert result.rows.count() == 2
-    folder = f"{out}/location_id=7/year=2020"
-    files = [f for f in os.listdir(folder) if f.endswith(".csv")]
-    assert len(files) == 1
-    with open(os.path.join(folder, files[0])) as fh:
+    folder = f"{out}/landing/loc=7"
+    assert [f for f in os.listdir(folder) if not f.startswith(".")] == ["weather_2020.csv"]
+    with open(os.path.join(folder, "weather_2020.csv")) as fh:
         assert fh.read().splitlines() == [
             "time,temperature_2m_min,temperature_2m_max,precipitation_sum",
             "2020-01-01,-1.5,3.0,0.0", "2020-01-02,,4.25,1.2"]
