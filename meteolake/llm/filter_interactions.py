@@ -51,7 +51,7 @@ def one_list(values: pa.Array) -> pa.Array:
 
 
 def number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Number the distinct words of a task, whose rows arrive ordered by word."""
+    """Number the distinct words of a task, whose rows arrive ordered by word; only a word's first row keeps it."""
     number, last = TaskContext.get().partitionId() << 32, None
     for batch in batches:
         if not len(batch):
@@ -60,7 +60,8 @@ def number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         new = np.append(words[0].as_py() != last, pc.not_equal(words[1:], words[:-1]).to_numpy(zero_copy_only=False))
         numbers = number + np.cumsum(new)
         number, last = int(numbers[-1]), words[-1].as_py()
-        yield pa.RecordBatch.from_arrays([batch["shard"], batch["place"], words, pa.array(numbers)], ["shard", "place", "word", "number"])
+        named = pc.if_else(pa.array(new.astype(bool)), words, pa.scalar(None, words.type))
+        yield pa.RecordBatch.from_arrays([batch["shard"], batch["place"], named, pa.array(numbers)], ["shard", "place", "word", "number"])
 
 
 def number_columns(shards: pa.Table, words: pa.Table) -> pa.Table:
@@ -82,7 +83,7 @@ def document_terms(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     words = shards.select("shard", F.posexplode("words").alias("place", "word")).repartition("word").sortWithinPartitions("word")
     numbered = stored(words.mapInArrow(number_words, "shard long, place int, word string, number long"), "numbered-words")
     matrix = (shards.drop("words").groupBy("shard").cogroup(numbered.drop("word").groupBy("shard")).applyInArrow(number_columns, MATRIX))
-    return matrix, numbered.select("word", "number").distinct()
+    return matrix, numbered.where("word IS NOT NULL").select("word", "number")
 
 
 def row_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
