@@ -40,6 +40,8 @@ WORDS, TREES = 5, 10
 SMALL = 1500
 #: Members of a large node that all of its members are compared with.
 SHARED = 16
+#: What is known of a set where it meets others.
+PLACE = ("shingle_set", "group", "tokens", "tree", "branch", "node")
 SIGNED = "key struct<doc_id:long,text_hash:long>, n_shingles long, shingle_set binary, tokens array<long>"
 BASE = 0x9E3779B97F4A7C15
 LETTERS = np.random.default_rng(20).integers(0, 2**64, 256, dtype=np.uint64)
@@ -242,45 +244,43 @@ def first_meetings(crowded: DataFrame, small: int = SMALL) -> DataFrame:
     return own.union(shared).select("shingle_set", F.xxhash64("node", "block").alias("node")).distinct()
 
 
-def later_meetings(sets: DataFrame, crowded: DataFrame, small: int = SMALL) -> DataFrame:
-    """Where members of large nodes meet those of other groups: shingle_set, tree, branch and node.
+def later_meetings(mixed: DataFrame, small: int = SMALL) -> DataFrame:
+    """Where members of large nodes meet those of other groups: the columns of PLACE.
 
-    `crowded` says for each member which `group` it is in.
+    `mixed` has the members of nodes with several groups, and each node's largest group as `main`.
     """
-    counts = crowded.groupBy("node", "group").agg(F.count("*").alias("members")).groupBy("node").agg(
-        F.max(F.struct("members", "group")).alias("main"))
-    mixed = (crowded.join(counts, "node").where(F.col("size") > F.col("main.members"))
-             .select("shingle_set", "tree", "node", "size", (F.col("size") - F.col("main.members")).alias("rest"),
-                     (F.col("group") == F.col("main.group")).alias("in_main")))
-    few, many = mixed.where(F.col("rest") <= small / 2), mixed.where(F.col("rest") > small / 2)
+    members = mixed.select(*PLACE[:4], "size", "node", (F.col("size") - F.col("main.members")).alias("rest"),
+                           (F.col("group") == F.col("main.group")).alias("in_main"))
+    few, many = members.where(F.col("rest") <= small / 2), members.where(F.col("rest") > small / 2)
     blocks, block = dealt(F.col("size") - F.col("rest"), small)
     whole = F.lit(None).cast("int").alias("branch")
-    beside = few.where("in_main").select("shingle_set", "tree", whole, F.xxhash64("node", block).alias("node")).union(
-        few.where("not in_main").select("shingle_set", "tree", "node", all_of(blocks).alias("block"))
-        .select("shingle_set", "tree", whole, F.xxhash64("node", "block").alias("node")))
+    beside = few.where("in_main").select(*PLACE[:4], whole, F.xxhash64("node", block).alias("node")).union(
+        few.where("not in_main").select(*PLACE[:4], "node", all_of(blocks).alias("block"))
+        .select(*PLACE[:4], whole, F.xxhash64("node", "block").alias("node")))
     later = F.filter(F.transform("tokens", lambda token, i: F.struct(i.alias("branch"), token.alias("token"))),
                      lambda x: x["branch"] > F.col("tree"))
-    branches = sized(many.join(sets.select("shingle_set", "tokens"), "shingle_set").select("shingle_set", "tree", "node", F.inline(later))
-                     .select("shingle_set", "tree", "branch", F.xxhash64("node", "branch", "token").alias("node")))
+    branches = sized(many.select(*PLACE[:4], "node", F.inline(later)).select(*PLACE[:5], F.xxhash64("node", "branch", "token").alias("node")))
     blocks, block = dealt(F.col("size"), small)
     pairs = F.transform(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda other: F.xxhash64("node", F.least(block, other), F.greatest(block, other)))
-    return (beside.union(branches.where(F.col("size") <= small).select("shingle_set", "tree", "branch", "node"))
-            .union(branches.where(F.col("size") > small).select("shingle_set", "tree", "branch", F.explode(pairs).alias("node"))))
+    return (beside.union(branches.where(F.col("size") <= small).select(*PLACE))
+            .union(branches.where(F.col("size") > small).select(*PLACE[:5], F.explode(pairs).alias("node"))))
 
 
 def compared(sets: DataFrame, small: int = SMALL, groups: DataFrame | None = None) -> DataFrame:
     """Which sets to compare in which node: shingle_set and node.
 
-    `groups` names the group of sets already linked (shingle_set, group); the others are alone.
+    `groups` names the group of sets already linked (shingle_set, group); the others are alone.  A node
+    whose members are all in one group has nothing left to compare.
     """
     grouped = sets.select("shingle_set", "tokens", F.col("shingle_set").alias("group")) if groups is None else (
         sets.select("shingle_set", "tokens").join(groups, "shingle_set", "left").withColumn("group", F.coalesce("group", "shingle_set")))
-    trees = tree_nodes(sets)
-    crowded = trees.where(F.col("size") > small).join(grouped.select("shingle_set", "group"), "shingle_set")
-    places = (trees.where(F.col("size") <= small).select("shingle_set", "tree", F.lit(None).cast("int").alias("branch"), "node")
-              .union(later_meetings(sets, crowded, small)))
-    return (places.join(grouped, "shingle_set").repartition("node")
-            .sortWithinPartitions("node").mapInArrow(keep_promising, "shingle_set binary, node long"))
+    placed = tree_nodes(sets).join(grouped, "shingle_set")
+    largest = placed.groupBy("node", "group").agg(F.count("*").alias("members")).groupBy("node").agg(
+        F.max(F.struct("members", "group")).alias("main"))
+    mixed = placed.join(largest, "node").where(F.col("size") > F.col("main.members"))
+    places = (mixed.where(F.col("size") <= small).select(*PLACE[:4], F.lit(None).cast("int").alias("branch"), "node")
+              .union(later_meetings(mixed.where(F.col("size") > small), small)))
+    return places.repartition("node").sortWithinPartitions("node").mapInArrow(keep_promising, "shingle_set binary, node long")
 
 
 def links(docs: DataFrame, sets: DataFrame, places: DataFrame, percent: int) -> DataFrame:
