@@ -259,7 +259,8 @@ def later_meetings(mixed: DataFrame, small: int = SMALL) -> DataFrame:
         .select(*PLACE[:4], whole, F.xxhash64("node", "block").alias("node")))
     later = F.filter(F.transform("tokens", lambda token, i: F.struct(i.alias("branch"), token.alias("token"))),
                      lambda x: x["branch"] > F.col("tree"))
-    branches = sized(many.select(*PLACE[:4], "node", F.inline(later)).select(*PLACE[:5], F.xxhash64("node", "branch", "token").alias("node")))
+    # Dealt by set, as one node's members would otherwise all branch in one task.
+    branches = sized(many.repartition("shingle_set").select(*PLACE[:4], "node", F.inline(later)).select(*PLACE[:5], F.xxhash64("node", "branch", "token").alias("node")))
     blocks, block = dealt(F.col("size"), small)
     pairs = F.transform(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda other: F.xxhash64("node", F.least(block, other), F.greatest(block, other)))
     return (beside.union(branches.where(F.col("size") <= small).select(*PLACE))
