@@ -8,39 +8,26 @@ again before other loads into the same table.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meteolake.plans.changes import finish_stopped_changes, new_change, put_in_place
 from meteolake.plans.loading import SERIES_YEAR, decide_files, parsed_once, rows_to_load
 from meteolake.plans.statistics import DEFAULT_YEARS
 from meteolake.plans.warehouse import Warehouse
 from meteolake.schemas import RAW_COLUMNS, RAW_DAILY
-from meteolake.sinks.files import Folder
 from meteolake.sinks.tables import overwrite_partitions, recover_partitions
 
 
-def put_in_place(spark: SparkSession, wh: Warehouse, change: str) -> None:
-    """Replace the raw table's partitions by a stored change, and note that it is done."""
+def replace_years(spark: SparkSession, wh: Warehouse, rows: str) -> None:
+    """Replace the raw table's partitions by the rows stored at ``rows``."""
     table = wh.raw_daily
-    rows = spark.read.schema(RAW_DAILY).parquet(f"{change}/rows")
-    overwrite_partitions(spark, table, rows)
-    spark.range(1).write.parquet(f"{change}/done")
+    overwrite_partitions(spark, table, spark.read.schema(RAW_DAILY).parquet(rows))
     spark.catalog.refreshTable(table)
 
 
-def finish_stopped_changes(spark: SparkSession, wh: Warehouse) -> None:
-    """Put changes in place that were stored in full but not noted as done."""
-    folder = Folder(spark, wh.path("changes"))
-    complete = lambda path: folder.files.exists(folder.path(f"{path}/_SUCCESS"))
-    if folder.files.exists(folder.path(folder.root)):
-        for change in sorted(x.getPath().toString() for x in folder.files.listStatus(folder.path(folder.root))):
-            if complete(f"{change}/rows") and not complete(f"{change}/done"):
-                put_in_place(spark, wh, change)
-
-
 def reload_years(spark: SparkSession, wh: Warehouse, lines: DataFrame, report_path: str,
                  years: Sequence[int] = DEFAULT_YEARS) -> DataFrame:
     """Store the landed files' rows in place of the stored rows of the same location, member and year.
@@ -48,7 +35,8 @@ def reload_years(spark: SparkSession, wh: Warehouse, lines: DataFrame, report_pa
     A file counts if the incremental load would add it to an empty table.  All other stored rows stay.
     The files' decisions are written to ``report_path``.  Returns the stored rows of ``years``.
     """
-    finish_stopped_changes(spark, wh)
+    changes, replace = wh.path("changes"), lambda rows: replace_years(spark, wh, rows)
+    finish_stopped_changes(spark, changes, replace)
     table = wh.raw_daily
     recover_partitions(spark, table)
     spark.catalog.refreshTable(table)
@@ -59,9 +47,9 @@ def reload_years(spark: SparkSession, wh: Warehouse, lines: DataFrame, report_pa
         chosen = spark.read.parquet(report_path).where(listed & (F.col("outcome") == "loaded"))
         touched = [r.year for r in chosen.select("year").distinct().collect()]
         kept = raw.where(F.col("year").isin(touched)).join(chosen.select(*SERIES_YEAR), SERIES_YEAR, "left_anti")
-        change = wh.path(f"changes/{stamp:%Y%m%d%H%M%S}-{uuid.uuid4().hex}")
+        change = new_change(changes, stamp)
         (kept.select(*RAW_COLUMNS).union(rows_to_load(scan, chosen, stamp)).repartition(*SERIES_YEAR)
          .write.partitionBy("year").parquet(f"{change}/rows"))
     if touched:
-        put_in_place(spark, wh, change)
+        put_in_place(spark, change, replace)
     return spark.table(table).where(listed).select(*RAW_COLUMNS)

@@ -17,7 +17,8 @@ from pyspark.sql import SparkSession
 # Settings a session should carry for the library's plans: adaptive execution
 # (runtime coalescing toward ~128 MB partitions, skew-join splitting, broadcast
 # conversion from measured sizes) and UTC session time, so that timestamps
-# print the same everywhere (dates are never shifted in any case).
+# print the same everywhere (dates are never shifted in any case).  Streams keep
+# their state in RocksDB on local disk, not in executor memory.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -25,6 +26,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "static",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from meteolake.functions.calendar import month_of, year_of
 from meteolake.operators.current import DAY_KEY, VERSION_ORDER
 from meteolake.schemas import MONTHLY_STATS_COLUMNS, RAW_COLUMNS
-from meteolake.streaming.versions import append_version, current_rows
+from meteolake.streaming.versions import append_version, compact, current_rows
 
 STATS_KEY = ("location_id", "year", "month")
 
@@ -83,5 +83,10 @@ def start_latest_day(raw_stream: DataFrame, out_path: str, checkpoint: str,
                   processing_time)
 
 
+def compact_latest_days(spark: SparkSession, out_path: str) -> int:
+    """Let readers of the current days start from one stored table; run it now and then beside the stream."""
+    return compact(spark, out_path, DAY_KEY, RAW_COLUMNS)
+
+
 def read_latest_days(spark: SparkSession, out_path: str) -> DataFrame:
     return current_rows(spark, out_path, DAY_KEY, RAW_COLUMNS)
