@@ -3,11 +3,13 @@
 A document's text is held in segments of whole pre-tokens below a tree that sums
 characters and tokens.  An edit rewrites the segments it touches, together with the
 segment before when the words at the border would join.  Only those are encoded again,
-and only the sums above them change.
+and only the sums above them change.  A segment that grows to more than twice the usual
+length is split, so text added bit by bit is not encoded again and again.
 
 Edits of a document apply in order; `start` counts characters of the text as earlier
 edits left it.  Places outside the text are moved to its nearest end.  A null text counts
-as empty, null edits as none, and a null inserted text as a plain deletion.
+as empty, null edits as none, and a null inserted text as a plain deletion.  Repeated rows
+are counted one by one.  An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -24,24 +26,43 @@ SEGMENT_CHARS = 512
 COUNTED = "doc_id long, n_tokens long, n_edits int, edited_n_tokens long, edited_n_chars long, reencoded_chars long"
 
 
+def cut(text: str, segment_chars: int) -> Iterator[str]:
+    """Segments of at least so many characters; each but the first starts with white space."""
+    start = 0
+    while start < len(text):
+        space = WHITE_SPACE.search(text, start + segment_chars)
+        end = space.start() if space else len(text)
+        yield text[start:end]
+        start = end
+
+
 class CountTree:
     """Segments of one text, with sums of characters and tokens over every subtree."""
 
     def __init__(self, text: str, segment_chars: int = SEGMENT_CHARS) -> None:
-        self.segments = []
-        start = 0
-        while start < len(text):
-            space = WHITE_SPACE.search(text, start + segment_chars)
-            end = space.start() if space else len(text)
-            self.segments.append(text[start:end])
-            start = end
-        self.segments = self.segments or [""]
-        self.leaves = 1 << (len(self.segments) - 1).bit_length()
-        self.chars = [0] * self.leaves + [len(x) for x in self.segments] + [0] * (self.leaves - len(self.segments))
-        self.tokens = [0] * (2 * self.leaves)
-        for node in range(self.leaves - 1, 0, -1):
-            self.chars[node] = self.chars[2 * node] + self.chars[2 * node + 1]
-        self.stale = set(range(len(self.segments)))
+        self.segment_chars = segment_chars
+        self._build([(x, 0, True) for x in cut(text, segment_chars)])
+
+    def _build(self, rows: list[tuple[str, int, bool]]) -> None:
+        """Lay the tree over segments, each with its token count and whether that is out of date."""
+        rows = rows or [("", 0, False)]
+        self.segments = [x for x, _, _ in rows]
+        self.stale = {i for i, (_, _, stale) in enumerate(rows) if stale}
+        self.leaves = 1 << (len(rows) - 1).bit_length()
+        rest = [0] * (self.leaves - len(rows))
+        self.chars = [0] * self.leaves + [len(x) for x in self.segments] + rest
+        self.tokens = [0] * self.leaves + [n for _, n, _ in rows] + rest
+        for sums in (self.chars, self.tokens):
+            for node in range(self.leaves - 1, 0, -1):
+                sums[node] = sums[2 * node] + sums[2 * node + 1]
+
+    def _split(self, segment: int) -> None:
+        """Cut a segment that has grown, so that the next edit there encodes little; empty segments go."""
+        pieces = list(cut(self.segments[segment], self.segment_chars))
+        if len(pieces) > 1:
+            rows = [(x, self.tokens[i + self.leaves], i in self.stale) for i, x in enumerate(self.segments)]
+            rows[segment : segment + 1] = [(x, 0, True) for x in pieces]
+            self._build([row for row in rows if row[0]])
 
     def find(self, place: int) -> tuple[int, int]:
         """The segment that holds the character at `place`, and the place within it."""
@@ -74,6 +95,8 @@ class CountTree:
             first -= 1
             text = self.segments[first] + text
         self._write(first, text)
+        if len(text) > 2 * self.segment_chars:
+            self._split(first)
 
     def count(self, codec: PairIndexEncoder) -> int:
         """Tokens of the whole text; encodes what changed since the last count."""

@@ -10,8 +10,10 @@ A sentence may be wrapped over several lines of a paragraph; blank lines, and li
 end it.  Lines are read together where each end adds to the wording of one family, so notices on
 lines of their own stay apart.
 
+A sentence that says a work is not under a licence is no notice.
+
 Only n-grams of the templates carry weight, so a sentence without any of them needs no scoring.
-A null or empty text has no notices.  An empty table gives an empty result.
+A null or empty text has no notices.  Repeated rows are read one by one.  An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -38,12 +40,31 @@ TEMPLATES = {
     "cc-by-sa": ["Licensed under CC BY-SA 4.0", "Licensed under a Creative Commons Attribution-ShareAlike 4.0 License"],
     "gpl": ["This work is licensed under the GNU General Public License, version 3", "Licensed under the GPL version 2 or later",
             "You can redistribute it under the terms of the GNU General Public License"],
+    "lgpl": ["Licensed under the GNU Lesser General Public License, version 2.1", "Licensed under the LGPL version 3 or later",
+             "You can redistribute it under the terms of the GNU Lesser General Public License"],
+    "agpl": ["Licensed under the GNU Affero General Public License, version 3", "Licensed under the AGPL version 3 or later",
+             "You can redistribute it under the terms of the GNU Affero General Public License"],
+    "isc": ["Released under the ISC License",
+            "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted"],
+    "epl": ["Made available under the terms of the Eclipse Public License 2.0"],
     "mit": ["Released under the MIT License", "Licensed under the MIT license",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
     "mpl-2.0": ["This file is subject to the terms of the Mozilla Public License, version 2.0"],
     "public-domain": ["Released into the public domain", "Dedicated to the public domain under CC0 1.0"],
     "reserved": ["All rights reserved", "Copyright 2024 by the authors, all rights reserved"],
 }
+#: Identifiers that stand for a family after `SPDX-License-Identifier:`.
+IDENTIFIERS = {
+    "apache-2.0": ["Apache-2.0"], "bsd": ["BSD-2-Clause", "BSD-3-Clause"], "cc-by": ["CC-BY-4.0"], "cc-by-nc": ["CC-BY-NC-4.0"],
+    "cc-by-sa": ["CC-BY-SA-4.0"], "gpl": ["GPL-2.0-only", "GPL-2.0-or-later", "GPL-3.0-only", "GPL-3.0-or-later"],
+    "lgpl": ["LGPL-2.1-only", "LGPL-2.1-or-later", "LGPL-3.0-only", "LGPL-3.0-or-later"],
+    "agpl": ["AGPL-3.0-only", "AGPL-3.0-or-later"], "isc": ["ISC"], "epl": ["EPL-2.0"], "mit": ["MIT"], "mpl-2.0": ["MPL-2.0"],
+    "public-domain": ["CC0-1.0", "Unlicense"],
+}
+for _family, _names in IDENTIFIERS.items():
+    TEMPLATES[_family] += [f"SPDX-License-Identifier: {x}" for x in _names]
+#: Words that "not" before them turns into the opposite.
+GRANTED = re.compile(r"\b(licensed|released|distributed|dedicated|subject|made available)\b", re.IGNORECASE)
 #: Wording that shares words with licences; the first group is a licence of no listed family.
 UNLISTED = ["Licensed under the terms of the vendor evaluation agreement", "Distributed under a custom research license",
             "Use is permitted under the terms of the supplier contract", "Licensed for internal use only"]
@@ -94,8 +115,11 @@ class Model:
             return NONE, float(chances[0])
         best = int(np.argmax(chances[1:])) + 1
         family = FAMILIES[best]
-        if family != UNKNOWN and chances[best] >= self.least_probability and self.match(own, family) >= self.least_match:
-            return family, float(chances[best])
+        if family != UNKNOWN and chances[best] >= self.least_probability:
+            match, common = self.match(own, family), {x: max(len(own & t) for t in known) for x, known in self.templates.items()}
+            # Unless a template is complete, the wording must share more with this family than with any other.
+            if match >= self.least_match and (match == 1 or common.pop(family) > max(common.values())):
+                return family, float(chances[best])
         return UNKNOWN, float(1 - chances[0])
 
     def match(self, own: set[str], family: str) -> float:
@@ -128,10 +152,16 @@ class Model:
             at = end
 
 
+def denials() -> list[str]:
+    """Sentences that deny what a template grants, which are no notices."""
+    found = [(x, GRANTED.search(x)) for own in TEMPLATES.values() for x in own]
+    return [f"This file is not {x[0].lower()}{x[1:]}" if not at.start() else f"{x[: at.start()]}not {x[at.start() :]}" for x, at in found if at]
+
+
 def examples(ordinary: list[str], seed: int = 0) -> tuple[list[set[str]], np.ndarray]:
     """Varied template sentences and ordinary ones, with the place of their family in FAMILIES."""
     rng = np.random.default_rng(seed)
-    listed = [(family, x) for family, own in TEMPLATES.items() for x in own]
+    listed = [(family, x) for family, own in TEMPLATES.items() for x in own] + [(NONE, x) for x in denials()]
     rows = [(NONE, x) for x in ordinary]
     for family, sentence in listed + [(UNKNOWN, x) for x in UNLISTED] + [(NONE, x) for x in ORDINARY]:
         for _ in range(24):
@@ -153,6 +183,7 @@ def train(ordinary: list[str], rounds: int = 400) -> Model:
     N-grams that more than one in a hundred ordinary sentences hold get no weight.
     """
     known = set().union(*(grams(x) for own in [*TEMPLATES.values(), UNLISTED, ORDINARY] for x in own))
+    known |= {g for x in denials() for g in grams(x) if "not " in g}
     ordinary = [x for x in ordinary if not any(len(grams(x) & grams(t)) > 0.5 * len(grams(t)) for own in TEMPLATES.values() for t in own)]
     common: dict[str, int] = {}
     for x in ordinary:
@@ -187,9 +218,16 @@ def train(ordinary: list[str], rounds: int = 400) -> Model:
 
 
 def ordinary_sentences(docs: DataFrame, documents: int = SAMPLED_DOCUMENTS) -> list[str]:
-    """Sentences of a fixed sample of documents, ten from each at most, 400 characters each at most."""
-    sample = (docs.select("doc_id", F.substring("text", 1, 4000).alias("text")).where("text is not null")
-              .orderBy(F.xxhash64("doc_id"), "text").limit(documents).collect())
+    """Sentences of a fixed sample of documents, ten from each at most, 400 characters each at most.
+
+    Ids are hashed into as many groups as documents are wanted, and the smallest hash of each group is
+    picked.  So only one number per group and the picked texts reach the driver, however large the table.
+    """
+    number = F.xxhash64("doc_id")
+    texts = docs.where("text is not null")
+    picked = [r[1] for r in texts.groupBy(F.pmod(number, F.lit(documents))).agg(F.min(number)).collect()]
+    sample = (texts.where(number.isin(picked)).groupBy("doc_id").agg(F.min(F.substring("text", 1, 4000)).alias("text"))
+              .orderBy("doc_id").collect())
     return [x[:400] for row in sample for x in SENTENCE.split(row["text"])[:10] if x]
 
 

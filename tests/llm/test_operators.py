@@ -326,6 +326,56 @@ def test_licences_of_unseen_sentences():
     assert not list(model.notices("The public library is free. My driving license expired."))
 
 
+def test_related_licences_denials_and_identifiers():
+    model = licence_classifier.train(["In the morning the general public walks to work.", "A version of this text is free."] * 40)
+    for notice, family in [
+        ("This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License.", "lgpl"),
+        ("This program is free software: you can redistribute it under the terms of the GNU Affero General Public License as published.", "agpl"),
+        ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License.", "gpl"),
+        ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.", "isc"),
+        ("The materials are made available under the terms of the Eclipse Public License 2.0.", "epl"),
+        ("# SPDX-License-Identifier: MIT", "mit"), ("// SPDX-License-Identifier: LGPL-2.1-or-later", "lgpl"),
+        ("SPDX-License-Identifier: Made-Up-1.0", "unknown"),
+    ]:
+        assert [x for x, _ in model.notices(notice)] == [family], notice
+    for denial in ["This file is not released under the MIT License.", "Our tool is not licensed under the Apache License, Version 2.0."]:
+        assert not list(model.notices(denial)), denial
+
+
+def test_sampled_sentences_come_from_few_rows(spark):
+    rows = [(i, f"Text {i}.", None, None, 0) for i in range(3000)] + [(7, "Again.", None, None, 0)] * 500 + [(None, None, None, None, 0)]
+    docs = spark.createDataFrame(rows, DOCUMENTS)
+    found = licence_classifier.ordinary_sentences(docs, 50)
+    assert 45 <= len(found) <= 50 and found == licence_classifier.ordinary_sentences(docs.repartition(7), 50)
+
+
+def test_additions_encode_in_proportion(spark):
+    tree, codec = edited_counts.CountTree("start"), pair_index_bpe.encoder(pair_index_bpe.vocabulary_path())
+    text, encoded = "start", 0
+    for i in range(300):
+        new = f" some added words number {i}" * 4
+        text += new
+        tree.replace(len(text), 0, new)
+        encoded += sum(map(len, tree.changed()))
+        codec.learn({x for own in tree.changed() for x in codec.strings(own)})
+        tree.count(codec)
+    assert tree.count(codec) == len(next(codec.encode_batch([text]))) // 4
+    assert encoded < 12 * len(text)
+
+
+def test_edited_counts_of_odd_rows(spark):
+    schema = "doc_id long, text string, edits array<struct<start:int,length:int,inserted:string>>, n_tokens string"
+    rows = [(1, "one two three", [(3, 4, " 2")], "x"), (1, "one two three", [(3, 4, " 2")], "x"), (2, None, [(5, 9, "new"), None], None),
+            (None, "", None, None), (3, "a b", [(None, None, None), (-4, 1, None)], None)]
+    codec = pair_index_bpe.encoder(pair_index_bpe.vocabulary_path())
+    count = lambda text: len(next(codec.encode_batch([text]))) // 4
+    got = sorted(((r.doc_id, r.n_tokens, r.edited_n_tokens, r.edited_n_chars) for r in
+                  edited_counts.count_edited(spark.createDataFrame(rows, schema)).collect()), key=str)
+    want = [(1, count("one two three"), count("one 2 three"), 11)] * 2 + [(2, 0, count("new"), 3), (None, 0, 0, 0), (3, count("a b"), count(" b"), 2)]
+    assert got == sorted(want, key=str)
+    assert edited_counts.count_edited(spark.createDataFrame([], schema)).count() == 0
+
+
 @pytest.mark.parametrize("width", [30, 45, 60])
 def test_licences_wrapped_at_a_fixed_width(width):
     model = licence_classifier.train(["In the morning the general public walks to work.", "A version of this text is free."] * 40)
