@@ -14,7 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteolake.functions import names
-from meteolake.operators import current, daily, extremes, locations, monthly, neighbours, quality, requests, series
+from meteolake.operators import (
+    breaks,
+    current,
+    daily,
+    extremes,
+    locations,
+    monthly,
+    neighbours,
+    quality,
+    requests,
+    series,
+    typical,
+)
 from meteolake.plans import current_table, fetching, publishing, statistics, updates
 from meteolake.plans.warehouse import Warehouse
 from meteolake.session import new_workspace
@@ -377,6 +389,18 @@ def neighbour_check(spark: SparkSession, root: str) -> DataFrame:
     return neighbours.neighbour_check(_valid_days(spark, root), read_table(spark, root, "locations"))
 
 
+def series_breaks(spark: SparkSession, root: str) -> DataFrame:
+    return breaks.series_breaks(_valid_days(spark, root), read_table(spark, root, "locations"))
+
+
+def typical_year(spark: SparkSession, root: str) -> DataFrame:
+    return typical.typical_year(_valid_days(spark, root))
+
+
+def climate_analogues(spark: SparkSession, root: str) -> DataFrame:
+    return typical.climate_analogues(monthly.climatology(monthly.monthly_stats(_valid_days(spark, root))))
+
+
 # Jobs over files and stored tables ----------------------------------------------
 
 def climatology_update(spark: SparkSession, root: str, cutoff: str = "2025-01-01 00:00:00+00:00") -> DataFrame:
