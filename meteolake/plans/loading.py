@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from meteolake.operators.current import DAY_KEY
 from meteolake.operators.requests import stored_years
 from meteolake.schemas import RAW_COLUMNS, SOURCE_MEASURES
+from meteolake.session import new_workspace
 from meteolake.sinks.files import Folder
 from meteolake.sinks.tables import append_rows, recover_partitions
 from meteolake.sources import landed
@@ -130,15 +131,16 @@ def incremental_load(spark: SparkSession, lines: DataFrame, raw_table: str,
     return spark.table(raw_table).where(F.col("loaded_at") == F.lit(stamp)).select(*RAW_COLUMNS)
 
 
-def missing_days(lines: DataFrame, stored: DataFrame, loaded_at=None) -> DataFrame:
+def missing_days(lines: DataFrame, scan: landed.CsvScan, stored: DataFrame, loaded_at=None) -> DataFrame:
     """Days that files of stored series-years hold but no ``stored`` row has, once each.
 
-    The first file by path, then its lowest line, gives a day's values.
+    ``scan`` is the parsed lines.  The first file by path, then its lowest line, gives a day's values.
+    Stored days are compared only for the series that the files name.
     """
     files = (landed.with_file_year(landed.file_glob_scan(lines))
              .join(stored_years(stored), SERIES_YEAR, "left_semi").select("file_path", *SERIES_YEAR))
-    rows = landed.csv_scan(lines).rows.where("time IS NOT NULL").join(files, "file_path")
-    known = stored.select(*DAY_KEY).distinct()
+    rows = scan.rows.where("time IS NOT NULL").join(files, "file_path")
+    known = stored.select(*DAY_KEY).join(files.select("location_id", "member").distinct(), ["location_id", "member"], "left_semi")
     first = F.row_number().over(Window.partitionBy(*DAY_KEY).orderBy("source_file", "line_no"))
     return (_as_stored(rows, loaded_at).join(known, list(DAY_KEY), "left_anti")
             .withColumn("_place", first).where("_place = 1").select(*RAW_COLUMNS))
@@ -153,6 +155,7 @@ def top_up_loaded_years(spark: SparkSession, lines: DataFrame, raw_table: str) -
     recover_partitions(spark, raw_table)
     spark.catalog.refreshTable(raw_table)
     stamp = spark.sql("SELECT current_timestamp() AS t").first().t
-    write_atomic_per_file(missing_days(lines, spark.table(raw_table), stamp), raw_table)
+    with parsed_once(lines, new_workspace(spark, "parsed")) as scan:
+        write_atomic_per_file(missing_days(lines, scan, spark.table(raw_table), stamp), raw_table)
     spark.catalog.refreshTable(raw_table)
     return spark.table(raw_table).where(F.col("loaded_at") == F.lit(stamp)).select(*RAW_COLUMNS)

@@ -7,7 +7,7 @@ from statistics import NormalDist
 import pytest
 
 from meteolake import jobs
-from meteolake.operators import locations, monthly
+from meteolake.operators import extremes, locations, monthly
 from meteolake.operators.current import VALID_CURRENT_ROWS_SQL
 from meteolake.operators.neighbours import nearest_locations
 from meteolake.plans.loading import top_up_loaded_years
@@ -40,6 +40,39 @@ def test_drought_index(spark, small_dir):
     assert all(got[k] == pytest.approx(wanted[k], rel=1e-6, abs=1e-6) for k in wanted)
 
 
+DAYS = "location_id long, member int, date date, temperature_min float, temperature_max float, precipitation float"
+
+
+def test_heat_waves_by_hand(spark):
+    # Three even years with made-up hot days: a wave, a run of two days, and four days around a missing one.
+    hot = {date(2021, 7, 10): 30.0, date(2021, 7, 11): 32.0, date(2021, 7, 12): 31.0, date(2020, 2, 1): 30.0, date(2020, 2, 2): 30.0}
+    hot |= {date(2022, 11, d): 30.0 for d in (3, 4, 6, 7)}
+    days = [date(2020, 1, 1) + timedelta(i) for i in range(1096)]
+    made = [(1, 0, d, 10.0, hot.get(d, 20.0), 0.0) for d in days if d != date(2022, 11, 5)]
+    got = extremes.heat_waves(spark.createDataFrame(made, DAYS)).collect()
+    assert [tuple(r) for r in got] == [(1, 0, date(2021, 7, 10), date(2021, 7, 12), 3, 32.0, pytest.approx(11.0))]
+
+
+def test_climate_zones_by_hand(spark):
+    # Mean temperature in January, in July and in the other months, and rain per day.
+    made = {1: (25, 25, 25, 10.0), 2: (25, 25, 25, 0.5), 3: (5, 20, 5, 3.0), 4: (-5, 15, 15, 3.0), 5: (-5, 5, -5, 1.0)}
+    temperature = lambda place, month: made[place][0 if month == 1 else 1 if month == 7 else 2]
+    rows = [(place, 0, date(2021, m, 1), temperature(place, m) - 4.0, temperature(place, m) + 4.0, own[3]) for place, own in made.items() for m in range(1, 13)]
+    rows += [(6, 0, date(2021, m, 1), 1.0, 2.0, 1.0) for m in range(1, 12)]
+    got = {r.location_id: (r.zone, r.annual_precip) for r in extremes.climate_zones(spark.createDataFrame(rows, DAYS)).collect()}
+    assert {k: v[0] for k, v in got.items()} == {1: "A", 2: "B", 3: "C", 4: "D", 5: "E"}
+    assert got[1][1] == pytest.approx(3650) and got[2][1] == pytest.approx(182.5)
+
+
+def test_forecast_backtest_by_hand(spark):
+    # Only the fourth year has three before it: the line through 1, 2, 3 gives 4, their mean 2, the last 3.
+    stats = spark.createDataFrame([(1, y, 6, v) for y, v in ((2000, 1.0), (2001, 2.0), (2002, 3.0), (2003, 5.0))],
+                                  "location_id long, year int, month int, avg_temp_max double")
+    got = {r.method: (r.n_tests, r.mean_abs_error, r.bias) for r in extremes.forecast_backtest(stats).collect()}
+    assert got == {"trend": (1, pytest.approx(1), pytest.approx(-1)), "mean": (1, pytest.approx(3), pytest.approx(-3)),
+                   "last": (1, pytest.approx(2), pytest.approx(-2))}
+
+
 def test_places_alone_or_at_one_spot_find_their_neighbours(spark):
     made = [(i, 10.0, 20.0) for i in range(8)] + [(20, -80.0, 179.0), (21, 89.0, 0.0), (22, 10.001, 20.0)]
     got = nearest_locations(spark.createDataFrame(made, "location_id long, lat double, lon double")).collect()

@@ -3,9 +3,10 @@
 import datetime as dt
 
 from meteolake.operators import current, monthly
+from meteolake.plans.warehouse import Warehouse
 from meteolake.schemas import RAW_DAILY
 from meteolake.session import new_workspace
-from meteolake.streaming import aggregates
+from meteolake.streaming import aggregates, ingest
 
 T0 = dt.datetime(2024, 1, 1)
 
@@ -56,3 +57,14 @@ def test_latest_day_stream_is_independent_of_arrival_order(spark):
     aggregates.start_latest_day(_stream(spark, src), out, cp, available_now=True).awaitTermination()
     want = current.latest_day_per_key(spark.createDataFrame(ROWS, RAW_DAILY))
     assert _bag(aggregates.read_latest_days(spark, out)) == _bag(want)
+
+
+def test_of_two_files_for_a_year_the_first_to_arrive_is_loaded(spark):
+    ws = new_workspace(spark, "stream-test")
+    wh, schema = Warehouse(spark, f"{ws}/warehouse"), "file_path string, line_no int, line string"
+    for name, low in (("weather_x_2020.csv", 1.0), ("weather_2020.csv", 2.0)):
+        lines = ["time,temperature_2m_min,temperature_2m_max,precipitation_sum", f"2020-01-01,{low},9.0,0.0"]
+        spark.createDataFrame([(f"landing/loc=1/{name}", i + 1, x) for i, x in enumerate(lines)], schema).coalesce(1).write.mode("append").parquet(f"{ws}/in")
+        stream = spark.readStream.schema(schema).parquet(f"{ws}/in")
+        ingest.start_csv_ingest(stream, wh.raw_daily, f"{ws}/reports", f"{ws}/cp", available_now=True).awaitTermination()
+    assert [(r.temperature_min, r.source_file) for r in spark.table(wh.raw_daily).collect()] == [(1.0, "landing/loc=1/weather_x_2020.csv")]
