@@ -59,8 +59,12 @@ def without_lines(text: Column, places: Column) -> Column:
     return F.when(places.isNull(), text).otherwise(F.array_join(rest, "\n"))
 
 
-def stored(rows: DataFrame, name: str) -> DataFrame:
-    """The rows written to the shared working folder and read back, for steps that need them more than once."""
+def stored(rows: DataFrame, name: str, rows_a_file: int = 0) -> DataFrame:
+    """The rows written to the shared working folder and read back, for steps that need them more than once.
+
+    A file is held in memory in part while it is written, and its rows are read many at a time.  So rows
+    of several megabytes need a limit on how many share a file; 0 means none.
+    """
     folder = new_workspace(rows.sparkSession, name)
-    rows.write.parquet(folder)
+    rows.write.option("maxRecordsPerFile", rows_a_file).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

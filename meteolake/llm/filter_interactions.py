@@ -29,6 +29,8 @@ from meteolake.llm.pair_index_bpe import slices
 from meteolake.llm.word_counts import count_words
 
 FILTERS = "ABCDE"
+#: A shard is one row of some megabytes, so few of them share a file.
+SHARDS_A_FILE = 4
 KEYS = f"keys array<{KEY}>"
 COUNTED = f"shard long, {KEYS}, row_ends array<int>, columns array<int>, counts array<int>, words array<string>"
 MATRIX = f"{KEYS}, row_ends array<int>, columns array<long>, counts array<int>"
@@ -79,7 +81,7 @@ def document_terms(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     document's entries end, and the entries' columns and counts.
     """
     texts = docs.select(document_key(), F.coalesce("text", F.lit("")).alias("text"))
-    shards = stored(texts.mapInArrow(count_shards, COUNTED), "word-counts")
+    shards = stored(texts.mapInArrow(count_shards, COUNTED), "word-counts", SHARDS_A_FILE)
     words = shards.select("shard", F.posexplode("words").alias("place", "word")).repartition("word").sortWithinPartitions("word")
     numbered = stored(words.mapInArrow(number_words, "shard long, place int, word string, number long"), "numbered-words")
     matrix = (shards.drop("words").groupBy("shard").cogroup(numbered.drop("word").groupBy("shard")).applyInArrow(number_columns, MATRIX))
