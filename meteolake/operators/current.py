@@ -22,17 +22,20 @@ VERSION_ORDER = ("loaded_at", "year", "source_file", "temperature_min", "tempera
 def latest_day_per_key(raw: DataFrame) -> DataFrame:
     """One row per (location_id, member, date): the highest-ranking version.
 
-    ``row_number() = 1`` over the day key lets Spark keep only the best
-    version per key in each map task before the shuffle (a partial group
-    limit), so a day stored many times costs one row per map task.
+    Rows are dealt out by series before they are sorted.  Sorted where they are
+    stored, a task would hold all rows of one piece of a file in memory, and well
+    compressed files have tens of millions in each.  Steps that work on whole
+    series or on their months and years need no further shuffle.
     """
     order = [F.col(c).desc_nulls_last() for c in VERSION_ORDER]
     w = Window.partitionBy(*DAY_KEY).orderBy(*order)
     return (
         raw.where(F.col("date").isNotNull())
+        .select(*RAW_COLUMNS)
+        .repartition("location_id", "member")
         .withColumn("_rank", F.row_number().over(w))
         .where(F.col("_rank") == 1)
-        .select(*RAW_COLUMNS)
+        .drop("_rank")
     )
 
 

@@ -1,9 +1,20 @@
 """Steps that must not grow with the pieces in which tables are stored."""
 
 import pyarrow.parquet as pq
+import pytest
 
+from meteolake import jobs
 from meteolake.llm.expressions import stored
 
+BY_SERIES = ["latest_day_per_key"]
+
+
+@pytest.mark.parametrize("name", BY_SERIES)
+def test_stored_rows_are_dealt_out_before_they_are_sorted_or_grouped(spark, small_dir, name):
+    plan = getattr(jobs, name)(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    where_stored = plan.rpartition("Exchange")[2]
+    assert "Scan parquet" in where_stored and "Sort" not in where_stored and "Aggregate" not in where_stored
+
 
 def test_large_rows_are_stored_a_few_to_a_file(spark):
     found = stored(spark.range(10).coalesce(1), "large-rows", 4)
