@@ -78,9 +78,10 @@ def dedupe_rows(raw: DataFrame) -> DataFrame:
     """One row per distinct content of all columns, with ``n_copies``.
 
     Grouping keys are normalised by Spark, so -0.0 groups with 0.0 and null
-    with null.
+    with null.  Rows are dealt out by series first, so that no task has to hold
+    the distinct rows of a whole piece of a stored file.
     """
-    return raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("n_copies"))
+    return raw.repartition("location_id", "member").groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("n_copies"))
 
 
 def merge_days(target: DataFrame, changes: DataFrame) -> DataFrame:
