@@ -6,7 +6,7 @@ import pytest
 from meteolake import jobs
 from meteolake.llm.expressions import stored
 
-BY_SERIES = ["latest_day_per_key", "dedupe_daily_rows", "annual_summary", "longest_dry_spell"]
+BY_SERIES = ["latest_day_per_key", "dedupe_daily_rows", "annual_summary", "longest_dry_spell", "approx_monthly_percentiles"]
 
 
 @pytest.mark.parametrize("name", BY_SERIES)
