@@ -6,7 +6,8 @@ import pytest
 from meteolake import jobs
 from meteolake.llm.expressions import stored
 
-BY_SERIES = ["latest_day_per_key", "dedupe_daily_rows", "annual_summary", "longest_dry_spell", "approx_monthly_percentiles"]
+BY_SERIES = ["latest_day_per_key", "dedupe_daily_rows", "annual_summary", "longest_dry_spell", "approx_monthly_percentiles",
+             "missing_day_fill"]
 
 
 @pytest.mark.parametrize("name", BY_SERIES)
