@@ -7,7 +7,7 @@ from meteolake import jobs
 from meteolake.llm.expressions import stored
 
 BY_SERIES = ["latest_day_per_key", "dedupe_daily_rows", "annual_summary", "longest_dry_spell", "approx_monthly_percentiles",
-             "missing_day_fill", "climate_zones", "diurnal_range_monthly", "drought_index"]
+             "missing_day_fill", "climate_zones", "diurnal_range_monthly", "drought_index", "ensemble_spread_monthly"]
 
 
 @pytest.mark.parametrize("name", BY_SERIES)
