@@ -5,15 +5,18 @@ import pytest
 
 from meteolake import jobs
 from meteolake.llm.expressions import stored
+from meteolake.session import new_workspace
+from meteolake.sinks import files
 
 BY_SERIES = ["latest_day_per_key", "dedupe_daily_rows", "annual_summary", "longest_dry_spell", "approx_monthly_percentiles",
-             "missing_day_fill", "climate_zones", "diurnal_range_monthly", "drought_index", "ensemble_spread_monthly"]
+             "missing_day_fill", "climate_zones", "diurnal_range_monthly", "drought_index", "ensemble_spread_monthly",
+             "typical_year"]
 
 
 @pytest.mark.parametrize("name", BY_SERIES)
 def test_stored_rows_are_dealt_out_before_they_are_sorted_or_grouped(spark, small_dir, name):
     plan = getattr(jobs, name)(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
-    where_stored = plan.rpartition("Exchange")[2]
+    where_stored = plan.partition("daily_observations")[0].rpartition("Exchange")[2]
     assert "Scan parquet" in where_stored and "Sort" not in where_stored and "Aggregate" not in where_stored
 
 
@@ -21,3 +24,13 @@ def test_large_rows_are_stored_a_few_to_a_file(spark):
     found = stored(spark.range(10).coalesce(1), "large-rows", 4)
     assert sorted(pq.read_metadata(x.removeprefix("file://")).num_rows for x in found.inputFiles()) == [2, 4, 4]
     assert sorted(r.id for r in found.collect()) == list(range(10))
+
+
+def test_a_mounted_folder_is_filled_without_a_rename_per_file(spark, monkeypatch):
+    root, renamed, true = new_workspace(spark, "filled") + "/published", [], files.Folder.rename
+    monkeypatch.setattr(files.Folder, "rename", lambda self, *names: renamed.append(names) or true(self, *names))
+    files.replace_folder(spark.createDataFrame([(f"loc={i}/weather_2020.csv", f"é {i}") for i in range(9)], "name string, content string"), root)
+    assert len(renamed) == 1
+    for i in range(9):
+        with open(f"{root}/loc={i}/weather_2020.csv", encoding="utf-8") as file:
+            assert file.read() == f"é {i}\n"
