@@ -89,12 +89,15 @@ def strip_blanks(c):
 
 def location_series_summary(raw: DataFrame, locations: DataFrame) -> DataFrame:
     """One overview line per series: place name, date range, rows, distinct
-    dates, rows with a null measure, and distinct source files."""
+    dates, rows with a null measure, and distinct source files.
+
+    Rows are dealt out by series first: counted where they are stored, the distinct
+    values of a whole piece of a file would be held by one task."""
     any_null = (
         F.col("temperature_min").isNull() | F.col("temperature_max").isNull()
         | F.col("precipitation").isNull()
     )
-    summary = raw.groupBy("location_id", "member").agg(
+    summary = raw.repartition("location_id", "member").groupBy("location_id", "member").agg(
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
         F.count(F.lit(1)).alias("n_rows"),

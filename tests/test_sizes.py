@@ -10,7 +10,7 @@ from meteolake.sinks import files
 
 BY_SERIES = ["latest_day_per_key", "dedupe_daily_rows", "annual_summary", "longest_dry_spell", "approx_monthly_percentiles",
              "missing_day_fill", "climate_zones", "diurnal_range_monthly", "drought_index", "ensemble_spread_monthly",
-             "typical_year"]
+             "typical_year", "location_series_summary"]
 
 
 @pytest.mark.parametrize("name", BY_SERIES)
