@@ -4,17 +4,22 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteolake.functions.calendar import month_of, year_of
 from meteolake.operators.current import VALID_CURRENT_ROWS_SQL
 from meteolake.operators.extremes import MONTH_DAYS
-from meteolake.operators.neighbours import NEIGHBOURS, nearest_in_space
+from meteolake.operators.neighbours import NEIGHBOURS
 from meteolake.operators.series import SERIES
+from meteolake.session import checkpoint_root
 
 MEASURES = ("temperature_min", "temperature_max", "precipitation")
 AVERAGES = ("avg_temp_min", "avg_temp_max", "avg_precip")
+#: Typical years that are compared with as many others in one step, and how many of them at a time.
+BLOCK, ROWS_AT_ONCE = 8192, 128
 
 
 def typical_year(days: DataFrame) -> DataFrame:
@@ -48,37 +53,65 @@ def typical_year(days: DataFrame) -> DataFrame:
             .select(*SERIES, "month", "day", "source_year", *MEASURES))
 
 
+def nearest_of_block(places: pa.Table, others: pa.Table, size: int, n: int) -> pa.Table:
+    """The `n` most alike of `others` for each of `places`, ties to the smaller id; traits have `size` values.
+
+    A matrix product tells roughly how far all pairs are apart.  Pairs that may be among the nearest are then
+    measured exactly.
+    """
+    matrix = lambda table: table["traits"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(table), size)
+    found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+    if len(places) and len(others):
+        own, theirs = matrix(places), matrix(others)
+        own_ids, their_ids = places["kind"].to_numpy(), others["location_id"].to_numpy()
+        own_lengths, their_lengths = (own**2).sum(axis=1), (theirs**2).sum(axis=1)
+        for start in range(0, len(own), ROWS_AT_ONCE):
+            rows = slice(start, start + ROWS_AT_ONCE)
+            squares = own_lengths[rows, None] + their_lengths - 2 * own[rows] @ theirs.T
+            last = min(n, len(theirs)) - 1
+            error = 1e-12 * (own_lengths[rows] + their_lengths.max())
+            limit = (np.sqrt(np.maximum(np.partition(squares, last, axis=1)[:, last], 0) + error) + 2e-9) ** 2 + error
+            i, j = np.nonzero(squares <= limit[:, None])
+            distance = np.round(np.sqrt(((own[rows][i] - theirs[j]) ** 2).sum(axis=1)), 9)
+            order = np.lexsort((their_ids[j], distance, i))
+            i, j, distance = i[order], j[order], distance[order]
+            first = np.arange(len(i)) - np.searchsorted(i, i) < n
+            found.append((own_ids[rows][i[first]], their_ids[j[first]], distance[first]))
+    return pa.table(dict(zip(("kind", "neighbour_id", "distance"), map(np.concatenate, zip(*found)))))
+
+
 def climate_analogues(climatology: DataFrame, n: int = NEIGHBOURS) -> DataFrame:
     """The `n` other locations whose typical year is most like each location's own.
 
-    Places are searched by how warm, how seasonal and how wet they are.  These three are projections
-    of the typical year, so places that differ in them differ at least as much as a whole.
+    Typical years have too many values to be sorted into cells, so all are compared, block by block.  Equal
+    ones are compared once: of these, only the `n` + 1 with the smallest ids can be among anyone's nearest.
     """
-    full = climatology.dropna(subset=["month", *AVERAGES])
-    spread = full.join(full.groupBy("location_id").count().where("count = 12"), "location_id", "left_semi")
-    bounds = spread.agg(*(f(x).alias(f"{name}_{x}") for x in AVERAGES for name, f in (("sd", F.stddev_pop), ("low", F.min), ("high", F.max)))).first()
+    checkpoint_root(climatology.sparkSession)
+    full = (climatology.dropna(subset=["month", *AVERAGES]).groupBy("location_id")
+            .agg(F.sort_array(F.collect_list(F.struct("month", *AVERAGES))).alias("year")).where(F.size("year") == 12).checkpoint())
+    bounds = full.select(F.inline("year")).agg(
+        *(f(x).alias(f"{name}_{x}") for x in AVERAGES for name, f in (("sd", F.stddev_pop), ("low", F.min), ("high", F.max)))).first()
     varying = [x for x in AVERAGES if bounds[f"low_{x}"] != bounds[f"high_{x}"]]
     scale = math.sqrt(12 * max(len(varying), 1))
-    part = lambda x: F.transform(F.sort_array(F.collect_list(F.struct("month", x))), lambda m: m[x] / F.lit(bounds[f"sd_{x}"] * scale))
-    years = spread.groupBy("location_id").agg(F.concat(F.array().cast("array<double>"), *map(part, varying)).alias("traits"))
-
-    def along(weights: dict[str, list[float]]) -> Column:
-        """The typical year's extent in one direction, given by a weight for each measure and month."""
-        flat = [w for x in varying for w in weights.get(x, [0.0] * 12)]
-        length = math.sqrt(sum(w * w for w in flat)) or 1.0
-        products = F.zip_with("traits", F.array(*(F.lit(w / length) for w in flat)).cast("array<double>"), lambda a, b: a * b)
-        return F.aggregate(products, F.lit(0.0), lambda total, x: total + x)
-
-    level, season = [1.0] * 12, [math.cos(math.pi * m / 6) for m in range(12)]
-    at = F.array(along({x: level for x in AVERAGES[:2]}), along({x: season for x in AVERAGES[:2]}), along({AVERAGES[2]: level}))
-    placed = years.withColumn("at", at).checkpoint()
-    range_of = placed.agg(F.count("*"), *(F.max(F.col("at")[i]) - F.min(F.col("at")[i]) for i in range(3))).first()
-    widest = max(x or 0.0 for x in range_of[1:]) + 1e-6
-    squares = lambda a, b: F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda total, x: total + x)
-    distance = lambda a, b: F.round(F.sqrt(squares(a, b)), 9)
-    found = nearest_in_space(placed, distance, widest / max(range_of[0], 1) ** (1 / 3), widest, lambda width: width - 1e-8, n)
-    rank = F.row_number().over(Window.partitionBy("location_id").orderBy("distance", "neighbour_id"))
-    return found.select("location_id", rank.alias("rank"), F.col("neighbour_id").alias("analogue_id"), "distance")
+    # Averages of the same days can differ in their last digits.
+    part = lambda x: F.transform("year", lambda m: F.round(m[x] / F.lit(bounds[f"sd_{x}"] * scale), 12) + F.lit(0.0))
+    years = full.select("location_id", F.concat(F.array().cast("array<double>"), *map(part, varying)).alias("traits"))
+
+    alike = Window.partitionBy("traits").orderBy("location_id")
+    places = years.select("*", F.first("location_id").over(alike).alias("kind"), F.row_number().over(alike).alias("nth")).checkpoint()
+    compared = places.where(F.col("nth") <= n + 1)
+    blocks = math.ceil(compared.count() / BLOCK) or 1
+    block, every = F.pmod(F.xxhash64("location_id"), F.lit(blocks)).cast("int"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    own = compared.where("nth = 1").select("kind", "traits", block.alias("block"), every.alias("other"))
+    others = compared.select("location_id", "traits", every.alias("block"), block.alias("other"))
+    size = 12 * len(varying)
+    near = own.groupBy("block", "other").cogroup(others.groupBy("block", "other")).applyInArrow(
+        lambda left, right: nearest_of_block(left, right, size, n + 1), "kind long, neighbour_id long, distance double")
+    place = lambda key: F.row_number().over(Window.partitionBy(key).orderBy("distance", "neighbour_id"))
+    nearest = near.withColumn("place", place("kind")).where(F.col("place") <= n + 1).drop("place")
+    return (places.select("location_id", "kind").join(nearest, "kind").where("location_id != neighbour_id")
+            .withColumn("rank", place("location_id")).where(F.col("rank") <= n)
+            .select("location_id", "rank", F.col("neighbour_id").alias("analogue_id"), "distance"))
 
 
 # DuckDB statements stating what the operators above return, by comparing every value and every pair.

@@ -5,6 +5,7 @@ import pytest
 
 from meteolake import jobs
 from meteolake.llm.expressions import stored
+from meteolake.operators.typical import climate_analogues
 from meteolake.session import new_workspace
 from meteolake.sinks import files
 
@@ -34,3 +35,21 @@ def test_a_mounted_folder_is_filled_without_a_rename_per_file(spark, monkeypatch
     for i in range(9):
         with open(f"{root}/loc={i}/weather_2020.csv", encoding="utf-8") as file:
             assert file.read() == f"é {i}\n"
+
+
+def passing_by(spark, rows):
+    """The rows, and a counter of how many of them have been computed so far."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), seen
+
+
+def test_analogues_compute_the_climatology_once(spark):
+    made = [(place, month, float(place), float(month), float(place * month)) for place in range(8) for month in range(1, 13)]
+    rows, seen = passing_by(spark, spark.createDataFrame(made, "location_id long, month int, avg_temp_min double, avg_temp_max double, avg_precip double"))
+    assert climate_analogues(rows).count() == 40 and seen.value == len(made)

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from meteolake import jobs
+from meteolake.operators import typical
 from meteolake.operators.breaks import series_breaks, shifts
 from meteolake.operators.current import valid_current_rows
 from meteolake.operators.neighbours import regional_departures
@@ -96,3 +97,8 @@ def test_analogues_among_many_equal_and_crowded_places(spark):
         wanted = sorted((d, j) for j, d in enumerate(apart) if j != i)[:5]
         assert [x[0] for x in own] == [j for _, j in wanted] and [x[1] for x in own] == pytest.approx([d for d, _ in wanted], abs=1e-8)
     assert climate_analogues(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_analogues_are_the_same_when_compared_in_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(typical, "BLOCK", 40)
+    test_analogues_among_many_equal_and_crowded_places(spark)
