@@ -1,10 +1,13 @@
 """Steps that must not grow with the pieces in which tables are stored."""
 
+from datetime import date
+
 import pyarrow.parquet as pq
 import pytest
 
 from meteolake import jobs
 from meteolake.llm.expressions import stored
+from meteolake.operators.neighbours import regional_departures
 from meteolake.operators.typical import climate_analogues
 from meteolake.session import new_workspace
 from meteolake.sinks import files
@@ -53,3 +56,14 @@ def test_analogues_compute_the_climatology_once(spark):
     made = [(place, month, float(place), float(month), float(place * month)) for place in range(8) for month in range(1, 13)]
     rows, seen = passing_by(spark, spark.createDataFrame(made, "location_id long, month int, avg_temp_min double, avg_temp_max double, avg_precip double"))
     assert climate_analogues(rows).count() == 40 and seen.value == len(made)
+
+
+def test_departures_compute_the_days_once_and_move_no_copies(spark):
+    made = [(place, 0, date(2020, 1, day), 0.0, float(place), 0.0) for place in range(6) for day in range(1, 9)]
+    rows, seen = passing_by(spark, spark.createDataFrame(
+        made, "location_id long, member int, date date, temperature_min float, temperature_max float, precipitation float"))
+    places = spark.createDataFrame([(i, float(i), 0.0) for i in range(6)], "location_id long, lat double, lon double")
+    found = regional_departures(rows, places)
+    assert found.count() == 48 and seen.value == len(made)
+    after_join = found._jdf.queryExecution().executedPlan().toString().partition("BroadcastHashJoin")[0]
+    assert "Exchange" not in after_join
