@@ -7,6 +7,7 @@ import pytest
 
 from meteolake import jobs
 from meteolake.llm.expressions import stored
+from meteolake.operators.breaks import series_breaks
 from meteolake.operators.neighbours import regional_departures
 from meteolake.operators.typical import climate_analogues
 from meteolake.session import new_workspace
@@ -67,3 +68,11 @@ def test_departures_compute_the_days_once_and_move_no_copies(spark):
     assert found.count() == 48 and seen.value == len(made)
     after_join = found._jdf.queryExecution().executedPlan().toString().partition("BroadcastHashJoin")[0]
     assert "Exchange" not in after_join
+
+
+def test_breaks_compute_the_days_once(spark):
+    made = [(place, 0, date(2020, 1, day), 0.0, float(place), 0.0) for place in range(6) for day in range(1, 9)]
+    rows, seen = passing_by(spark, spark.createDataFrame(
+        made, "location_id long, member int, date date, temperature_min float, temperature_max float, precipitation float"))
+    places = spark.createDataFrame([(i, float(i), 0.0) for i in range(6)], "location_id long, lat double, lon double")
+    assert series_breaks(rows, places).count() == 0 and seen.value == len(made)
