@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from statistics import NormalDist
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
@@ -23,35 +25,39 @@ SEASON_DAYS = 7
 MONTH_DAYS = (31, 28, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31)
 
 
-def _month_day(date: Column) -> Column:
-    return F.month(date) * 100 + F.dayofmonth(date)
+def _month_day(dates: np.ndarray) -> np.ndarray:
+    months = dates.astype("datetime64[M]")
+    return (months.astype(int) % 12 + 1) * 100 + (dates - months).astype(int) + 1
 
 
-def _anniversaries(date: Column) -> Column:
-    """The dates of the year (month * 100 + day) whose anniversary lies close to `date`."""
-    near = F.transform(F.sequence(F.lit(-SEASON_DAYS), F.lit(SEASON_DAYS)), lambda k: F.date_add(date, k))
-    stands_in = F.exists(near, lambda d: (_month_day(d) == 228) & (_month_day(F.date_add(d, 1)) == 301))
-    return F.concat(F.transform(near, _month_day), F.when(stands_in, F.array(F.lit(229))).otherwise(F.array().cast("array<int>")))
+def hot_days(days: pa.Table) -> pa.Table:
+    """The days of one series that are hotter than nine in ten days of their season, with that threshold."""
+    dates, highs = days["date"].to_numpy().astype("datetime64[D]"), days["temperature_max"].to_numpy()
+    near = dates[:, None] + np.arange(-SEASON_DAYS, SEASON_DAYS + 1)
+    # Each day tells what is usual for the dates of the year whose anniversary lies close to it.
+    season = _month_day(near)
+    stands_in = ((season == 228) & (_month_day(near + 1) == 301)).any(axis=1)
+    season = np.concatenate([season.ravel(), np.full(stands_in.sum(), 229)])
+    usual = np.concatenate([np.repeat(highs, near.shape[1]), highs[stands_in]])
+    usual = usual[np.lexsort((usual, season))]
+    dates_of_year, n = np.unique(season, return_counts=True)
+    thresholds = usual[np.cumsum(n) - n + (9 * n + 9) // 10 - 1]
+    threshold = thresholds[np.searchsorted(dates_of_year, _month_day(dates))]
+    # NaN counts as the greatest value.
+    hot = (highs > threshold) | (np.isnan(highs) & ~np.isnan(threshold))
+    return days.append_column("threshold", pa.array(threshold)).filter(pa.array(hot))
 
 
 def heat_waves(days: DataFrame, least_days: int = 3) -> DataFrame:
     """Runs of at least `least_days` days that are hotter than nine in ten days of their season.
 
     A date is compared with its series' days around its anniversaries in all years; 28 February
-    stands in for a missing 29th.  The days are dealt out by series once; thresholds and runs are
-    found there.
+    stands in for a missing 29th.  Thresholds are found series by series, each of which holds at
+    most the days on record.
     """
-    seasons = (
-        days.where("temperature_max IS NOT NULL").select(*SERIES, "date", "temperature_max").repartition(*SERIES)
-        .select("*", F.explode(_anniversaries(F.col("date"))).alias("month_day"))
-        .groupBy(*SERIES, "month_day")
-        .agg(F.sort_array(F.collect_list("temperature_max")).alias("usual"),
-             F.collect_list(F.when(_month_day(F.col("date")) == F.col("month_day"), F.struct("date", "temperature_max"))).alias("own"))
-    )
-    place = F.floor((9 * F.size("usual") + 9) / 10).cast("int")
     hot = (
-        seasons.select(*SERIES, F.element_at("usual", place).alias("threshold"), F.explode("own").alias("day"))
-        .select(*SERIES, "day.*", "threshold").where(F.col("temperature_max") > F.col("threshold"))
+        days.where("temperature_max IS NOT NULL").select(*SERIES, "date", "temperature_max").groupBy(*SERIES)
+        .applyInArrow(hot_days, "location_id long, member int, date date, temperature_max float, threshold float")
     )
     run = day_number("date") - F.row_number().over(Window.partitionBy(*SERIES).orderBy("date"))
     return (

@@ -76,3 +76,7 @@ def test_breaks_compute_the_days_once(spark):
         made, "location_id long, member int, date date, temperature_min float, temperature_max float, precipitation float"))
     places = spark.createDataFrame([(i, float(i), 0.0) for i in range(6)], "location_id long, lat double, lon double")
     assert series_breaks(rows, places).count() == 0 and seen.value == len(made)
+
+
+def test_days_are_not_multiplied_to_find_what_is_usual(spark, small_dir):
+    assert "Generate" not in jobs.heat_waves(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
