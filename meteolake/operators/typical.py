@@ -22,35 +22,50 @@ AVERAGES = ("avg_temp_min", "avg_temp_max", "avg_precip")
 BLOCK, ROWS_AT_ONCE = 8192, 128
 
 
+def apart_by_year(values: np.ndarray, years: np.ndarray) -> np.ndarray:
+    """How far each year's values are spread from those of all years, on average over its values; one for each year.
+
+    A value's place is the share of values that are at most as great, among its own year's and among all.
+    """
+    order = np.lexsort((values, years))
+    values, years = values[order], years[order]
+    among_all = np.searchsorted(np.sort(values), values, side="right") / len(values)
+    _, start, n = np.unique(years, return_index=True, return_counts=True)
+    # Equal values share the place of the last of them.
+    last = np.append((values[1:] != values[:-1]) | (years[1:] != years[:-1]), True)
+    ends = np.flatnonzero(last)
+    among_own = (np.repeat(ends, np.diff(ends, prepend=-1)) + 1 - np.repeat(start, n)) / np.repeat(n, n)
+    return np.add.reduceat(np.abs(among_own - among_all), start) / n
+
+
+def typical_months(days: pa.Table) -> pa.Table:
+    """The days of each month of one series in the year in which it was most typical; none unless all months have one."""
+    month, year = days["month"].to_numpy(), days["source_year"].to_numpy()
+    measures = [(days[x].fill_null(0).to_numpy(), days[x].is_valid().to_numpy()) for x in MEASURES]
+    chosen = np.zeros(len(days), bool)
+    for m in np.unique(month):
+        own = np.flatnonzero(month == m)
+        years, place, n = np.unique(year[own], return_inverse=True, return_counts=True)
+        whole = n == MONTH_DAYS[m - 1]
+        for _, known in measures:
+            whole &= np.bincount(place, known[own], len(years)) > 0
+        own = own[whole[place]]
+        if len(own):
+            score = np.round(sum(apart_by_year(values[own[known[own]]], year[own[known[own]]]) for values, known in measures), 9)
+            best = years[whole][np.flatnonzero(score == score.min())[-1]]
+            chosen[own[year[own] == best]] = True
+    return days.filter(pa.array(chosen if chosen.sum() == sum(MONTH_DAYS) else np.zeros(len(days), bool)))
+
+
 def typical_year(days: DataFrame) -> DataFrame:
     """A year of 365 real days for each series: every month comes whole from the year in which it was most typical.
 
     A month is typical if its values are spread like those of the same month in all years.  Only
-    months without gaps are considered.  The days are dealt out by series once; all comparisons and
-    the choice are made there.
+    months without gaps are considered.  The choice is made series by series, each of which holds at
+    most the days on record.
     """
-    month = Window.partitionBy(*SERIES, "month")
-    own = Window.partitionBy(*SERIES, "month", "source_year")
-    month_days = F.element_at(F.array(*map(F.lit, MONTH_DAYS)), F.col("month"))
-    whole = F.count("*").over(own) == month_days
-    for measure in MEASURES:
-        whole &= F.count(measure).over(own) > 0
     dated = days.select(*SERIES, month_of("date").alias("month"), F.dayofmonth("date").alias("day"), year_of("date").alias("source_year"), *MEASURES)
-    candidates = (dated.where("NOT (month = 2 AND day = 29)").repartition(*SERIES)
-                  .withColumn("whole", whole).where("whole").drop("whole"))
-
-    def distance(measure: str) -> Column:
-        """How far a value's place among its own month's values is from its place among all years' values."""
-        known = F.col(measure).isNotNull()
-        place = lambda *keys: F.cume_dist().over(Window.partitionBy(*SERIES, "month", *keys, known).orderBy(F.col(measure) + F.lit(0.0)))
-        return F.when(known, F.abs(place("source_year") - place()))
-
-    apart = candidates.select("*", *(distance(x).alias(f"{x}_apart") for x in MEASURES))
-    score = F.round(sum(F.avg(f"{x}_apart").over(own) for x in MEASURES), 9)
-    best = F.min(F.struct("score", -F.col("source_year"))).over(month)
-    chosen = apart.withColumn("score", score).withColumn("best", best).where(F.struct("score", -F.col("source_year")) == F.col("best"))
-    return (chosen.withColumn("n_days", F.count("*").over(Window.partitionBy(*SERIES))).where(F.col("n_days") == sum(MONTH_DAYS))
-            .select(*SERIES, "month", "day", "source_year", *MEASURES))
+    return dated.where("NOT (month = 2 AND day = 29)").groupBy(*SERIES).applyInArrow(typical_months, dated.schema)
 
 
 def nearest_of_block(places: pa.Table, others: pa.Table, size: int, n: int) -> pa.Table:

@@ -80,3 +80,8 @@ def test_breaks_compute_the_days_once(spark):
 
 def test_days_are_not_multiplied_to_find_what_is_usual(spark, small_dir):
     assert "Generate" not in jobs.heat_waves(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_the_typical_year_sorts_days_by_series_only(spark, small_dir):
+    plan = jobs.typical_year(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") <= 2
