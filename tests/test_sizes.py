@@ -41,6 +41,16 @@ def test_a_mounted_folder_is_filled_without_a_rename_per_file(spark, monkeypatch
             assert file.read() == f"é {i}\n"
 
 
+def test_files_land_in_a_mounted_folder_once_and_without_a_folder_each(spark, monkeypatch):
+    root = new_workspace(spark, "landed")
+    monkeypatch.setattr(files, "_stage", lambda *_: pytest.fail("Spark made a folder for each file"))
+    made = lambda numbers, text: spark.createDataFrame([(f"loc={i}/weather_2020.csv", text) for i in numbers], "name string, content string")
+    assert [files.land_files(made(range(6), "first"), root), files.land_files(made(range(9), "second"), root)] == [6, 3]
+    for i in range(9):
+        with open(f"{root}/loc={i}/weather_2020.csv", encoding="utf-8") as file:
+            assert file.read() == ("first\n" if i < 6 else "second\n")
+
+
 def passing_by(spark, rows):
     """The rows, and a counter of how many of them have been computed so far."""
     seen = spark.sparkContext.accumulator(0)
