@@ -33,6 +33,12 @@ def monthly_sums(raw: DataFrame) -> DataFrame:
             .agg(F.count("*").alias("n_rows"), *parts))
 
 
+def combined_sums(sums: DataFrame) -> DataFrame:
+    """Sums of several loads as one row per month."""
+    parts = [f(f"{name}_{m}").alias(f"{name}_{m}") for m in MEASURES for name, f in (("sum", F.sum), ("n", F.sum), ("min", F.min), ("max", F.max))]
+    return sums.groupBy(*MONTH).agg(F.sum("n_rows").alias("n_rows"), *parts)
+
+
 def statistics_of(sums: DataFrame) -> DataFrame:
     """The monthly statistics of all loads' sums together."""
 

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from meteolake.plans.loading import incremental_load
 from meteolake.schemas import SOURCE_MEASURES
 from meteolake.sources import archive
-from meteolake.streaming.versions import append_version
+from meteolake.streaming.versions import append_part
 
 ANSWER_KEY = ("location_id", "year")
 
@@ -62,8 +62,8 @@ def start_archive_ingest(responses_stream: DataFrame, answers_path: str, quarant
         classified = archive.classify_responses(batch).persist()
         try:
             bad = classified.where(F.col("status") != "ok").drop("_items")
-            append_version(bad, batch_id, quarantine_path)
-            append_version(archive.best_ok_answers(classified, ANSWER_KEY), batch_id, answers_path)
+            append_part(bad, batch_id, quarantine_path)
+            append_part(archive.best_ok_answers(classified, ANSWER_KEY), batch_id, answers_path)
         finally:
             classified.unpersist()
 
@@ -87,4 +87,4 @@ def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
     """Responses set aside as not ok, each once (a replayed micro-batch
     writes its rows again under a new attempt)."""
     versions = spark.read.option("basePath", quarantine_path).parquet(quarantine_path)
-    return versions.drop("batch_id", "batch", "attempt").dropDuplicates(["response_id"])
+    return versions.drop("batch", "attempt").dropDuplicates(["response_id"])

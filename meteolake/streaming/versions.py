@@ -1,84 +1,74 @@
-"""A table of row versions written by streaming micro-batches.
-
-Each micro-batch appends the rows it updated, tagged with its batch id, to
-its own folder.  The current table is the last version of each key, chosen
-by a grouped ``max_by`` over the batch id: a batch replayed after a restart
-writes the same rows again, which changes nothing, and no file is ever
-rewritten or removed.  Compaction stores the current rows beside the batches,
-and readers start from there.
+"""A table kept current by streaming micro-batches.
+
+Each micro-batch appends its part to a folder of its own, so what it costs depends on its own rows and not
+on those stored before.  Readers merge the parts.  How is up to the table; merged rows can be merged again.
+No file is ever rewritten or removed.  Compaction stores the merged rows beside the parts, and readers start
+from there.
+
+A batch replayed after a restart is written again beside its first attempt.  One complete attempt counts.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from meteolake.sinks.files import HIDDEN, Folder
 
 COMPACTED = f"{HIDDEN}compacted"
+Merge = Callable[[DataFrame], DataFrame]
 
 
-def append_version(batch: DataFrame, batch_id: int, path: str) -> None:
-    """Append the updated rows of micro-batch ``batch_id`` below ``path``."""
-    (batch.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
-          .write.mode("errorifexists")
-          .parquet(f"{path}/batch={int(batch_id)}/attempt={uuid.uuid4().hex[:12]}"))
-
-
-def _batches(folder: Folder) -> dict[int, str]:
-    """The folder of every micro-batch below the table, by batch id."""
-    found = [x.getPath() for x in folder.files.listStatus(folder.path(folder.root))]
-    return {int(x.getName().removeprefix("batch=")): x.toString() for x in found if x.getName().startswith("batch=")}
+def append_part(part: DataFrame, batch_id: int, path: str) -> None:
+    """Append the part of micro-batch ``batch_id`` below ``path``."""
+    part.write.mode("errorifexists").parquet(f"{path}/batch={int(batch_id)}/attempt={uuid.uuid4().hex[:12]}")
 
 
-def _is_complete(folder: Folder, path: str) -> bool:
-    return folder.files.exists(folder.path(f"{path}/_SUCCESS"))
+def _complete(folder: Folder, path: str) -> list[str]:
+    """The folders in ``path`` that were written in full."""
+    found = [x.getPath().toString() for x in folder.files.listStatus(folder.path(path))]
+    return sorted(x for x in found if folder.files.exists(folder.path(f"{x}/_SUCCESS")))
 
 
 def _newest_compaction(folder: Folder) -> tuple[int, str | None]:
     """The last batch that a complete compaction covers, and where it stands; (-1, None) without one."""
-    root = folder.path(f"{folder.root}/{COMPACTED}")
-    found = [x.getPath() for x in folder.files.listStatus(root)] if folder.files.exists(root) else []
-    return max(((int(x.getName().split("-")[0]), x.toString()) for x in found if _is_complete(folder, x.toString())), default=(-1, None))
+    root = f"{folder.root}/{COMPACTED}"
+    found = _complete(folder, root) if folder.files.exists(folder.path(root)) else []
+    return max(((int(x.rpartition("/")[2].split("-")[0]), x) for x in found), default=(-1, None))
 
 
-def _latest(versions: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    rest = [c for c in columns if c not in keys]
-    return versions.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.col("batch_id")).alias("_r")).select(
-        *[F.col(c) if c in keys else F.col(f"_r.{c}").alias(c) for c in columns])
+def _parts(folder: Folder, covered: int) -> dict[int, str]:
+    """Where the part of each batch after ``covered`` stands, by batch id."""
+    names = [x.getPath().getName() for x in folder.files.listStatus(folder.path(folder.root))]
+    batches = sorted(int(x.removeprefix("batch=")) for x in names if x.startswith("batch="))
+    attempts = {batch: _complete(folder, f"{folder.root}/batch={batch}") for batch in batches if batch > covered}
+    return {batch: found[0] for batch, found in attempts.items() if found}
 
 
-def _versions(spark: SparkSession, folder: Folder, upto: int | None = None) -> DataFrame:
-    """The newest compaction and all versions after it, up to a batch if one is given."""
+def current_rows(spark: SparkSession, path: str, merge: Merge) -> DataFrame:
+    """The newest compaction merged with all parts after it."""
+    folder = Folder(spark, path)
     covered, compacted = _newest_compaction(folder)
-    later = [path for batch, path in sorted(_batches(folder).items()) if batch > covered and (upto is None or batch <= upto)]
-    if not compacted:
-        return spark.read.option("basePath", folder.root).parquet(*later or [folder.root]).drop("batch", "attempt")
-    rows = spark.read.parquet(compacted)
-    return rows.unionByName(spark.read.option("basePath", folder.root).parquet(*later).drop("batch", "attempt")) if later else rows
-
+    parts = list(_parts(folder, covered).values())
+    if compacted and not parts:
+        return spark.read.parquet(compacted)
+    return merge(spark.read.parquet(*([compacted] if compacted else []), *parts))
 
-def current_rows(spark: SparkSession, path: str, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """The last stored version of every key."""
-    return _latest(_versions(spark, Folder(spark, path)), keys, columns)
 
+def compact(spark: SparkSession, path: str, merge: Merge) -> int:
+    """Store the current rows once, so that readers need no part before them; returns the last batch covered.
 
-def compact(spark: SparkSession, path: str, keys: Sequence[str], columns: Sequence[str]) -> int:
-    """Store the current rows once, so that readers need no version before them; returns the last batch covered.
-
-    The stream may go on meanwhile: only batches written in full are covered, and a batch written again after
-    a restart holds the same rows.  Old versions stay on disk.  Returns -1 if no batch is complete.
+    The stream may go on meanwhile: only batches written in full are covered.  Old parts stay on disk.
+    Returns -1 if no batch is complete.
     """
     folder = Folder(spark, path)
-    covered, _ = _newest_compaction(folder)
-    for batch, own in sorted(_batches(folder).items(), reverse=True):
-        if batch <= covered:
-            return covered
-        if any(_is_complete(folder, x.getPath().toString()) for x in folder.files.listStatus(folder.path(own))):
-            (_latest(_versions(spark, folder, batch), keys, columns).withColumn("batch_id", F.lit(batch).cast("long"))
-             .write.parquet(f"{folder.root}/{COMPACTED}/{batch:012d}-{uuid.uuid4().hex}"))
-            return batch
-    return covered
+    covered, compacted = _newest_compaction(folder)
+    parts = _parts(folder, covered)
+    if not parts:
+        return covered
+    last = max(parts)
+    merge(spark.read.parquet(*([compacted] if compacted else []), *parts.values())).write.parquet(
+        f"{folder.root}/{COMPACTED}/{last:012d}-{uuid.uuid4().hex}")
+    return last

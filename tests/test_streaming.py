@@ -6,6 +6,7 @@ from meteolake.operators import current, monthly
 from meteolake.plans.warehouse import Warehouse
 from meteolake.schemas import RAW_DAILY
 from meteolake.session import new_workspace
+from meteolake.sinks.tables import path_exists
 from meteolake.streaming import aggregates, ingest
 
 T0 = dt.datetime(2024, 1, 1)
@@ -68,3 +69,11 @@ def test_of_two_files_for_a_year_the_first_to_arrive_is_loaded(spark):
         stream = spark.readStream.schema(schema).parquet(f"{ws}/in")
         ingest.start_csv_ingest(stream, wh.raw_daily, f"{ws}/reports", f"{ws}/cp", available_now=True).awaitTermination()
     assert [(r.temperature_min, r.source_file) for r in spark.table(wh.raw_daily).collect()] == [(1.0, "landing/loc=1/weather_x_2020.csv")]
+
+
+def test_streamed_tables_are_their_own_state(spark):
+    ws = new_workspace(spark, "stream-test")
+    _arrive(spark, f"{ws}/in", ROWS, 0)
+    for start in (aggregates.start_monthly_stats, aggregates.start_latest_day):
+        start(_stream(spark, f"{ws}/in"), f"{ws}/{start.__name__}", f"{ws}/cp-{start.__name__}", available_now=True).awaitTermination()
+        assert not path_exists(spark, f"{ws}/cp-{start.__name__}/state")
