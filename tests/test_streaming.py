@@ -3,11 +3,12 @@
 import datetime as dt
 
 from meteolake.operators import current, monthly
+from meteolake.plans import updates
 from meteolake.plans.warehouse import Warehouse
-from meteolake.schemas import RAW_DAILY
+from meteolake.schemas import MONTHLY_STATS_COLUMNS, RAW_DAILY
 from meteolake.session import new_workspace
 from meteolake.sinks.tables import path_exists
-from meteolake.streaming import aggregates, ingest
+from meteolake.streaming import aggregates, ingest, versions
 
 T0 = dt.datetime(2024, 1, 1)
 
@@ -77,3 +78,15 @@ def test_streamed_tables_are_their_own_state(spark):
     for start in (aggregates.start_monthly_stats, aggregates.start_latest_day):
         start(_stream(spark, f"{ws}/in"), f"{ws}/{start.__name__}", f"{ws}/cp-{start.__name__}", available_now=True).awaitTermination()
         assert not path_exists(spark, f"{ws}/cp-{start.__name__}/state")
+
+
+def test_a_batch_written_again_counts_once_in_the_monthly_stats(spark):
+    out = f"{new_workspace(spark, 'stream-test')}/stats"
+    first, second = (updates.monthly_sums(spark.createDataFrame(rows, RAW_DAILY)) for rows in (ROWS[:3], ROWS[3:]))
+    for part, batch in ((first, 0), (first, 0), (second, 1)):
+        versions.append_part(part, batch, out)
+    want = _bag(monthly.monthly_stats(spark.createDataFrame(ROWS, RAW_DAILY)).select(*MONTHLY_STATS_COLUMNS))
+    assert _bag(aggregates.read_monthly_stats(spark, out)) == want
+    assert aggregates.compact_monthly_stats(spark, out) == 1
+    versions.append_part(first.where("false"), 2, out)
+    assert _bag(aggregates.read_monthly_stats(spark, out)) == want
