@@ -132,42 +132,38 @@ def csv_scan(lines: DataFrame, empty_as_nan: bool = False) -> CsvScan:
 
 
 def parse_lines(lines: DataFrame, empty_as_nan: bool = False) -> DataFrame:
-    """Every line of yearly-pattern files with its typed fields and what is wrong with it."""
-    clean = clean_lines(lines)
-    heads = _headers(clean).select("file_path", "header_no", F.split("header", ",", -1).alias("names"))
-    joined = clean.join(heads, "file_path")
-    is_data = F.col("line_no") > F.col("header_no")
-    fields = F.split("line", ",", -1)
-
-    def field(name: str) -> Column:
-        pos = F.array_position(F.col("names"), name)
-        return F.when(pos > 0, F.try_element_at(fields, pos.cast("int")))
-
-    raw_time = field("time")
-    raw_measures = [field(m) for m in SOURCE_MEASURES]
-    bad_time = (raw_time != "") & ~(raw_time.rlike(ISO_DATE) & F.try_to_date(raw_time).isNotNull())
-    bad_measure = F.lit(False)
-    for m in raw_measures:
-        bad_measure = bad_measure | ((m != "") & ~m.rlike(DECIMAL_NUMBER))
+    """Every line of yearly-pattern files with its typed fields and what is wrong with it.
 
-    def nullable(c: Column) -> Column:
-        return F.when(c != "", c)
+    Where each column stands is found once per file.  A line is split once, and each field taken from it once.
+    """
+    clean = clean_lines(lines)
+    names = F.split("header", ",", -1)
+    places = [F.array_position("names", c).cast("int").alias(f"at_{c}") for c in CSV_HEADER]
+    heads = _headers(clean).select("file_path", "header_no", names.alias("names")).select(
+        "file_path", "header_no", F.size("names").alias("n_names"), *places)
+    split = clean.join(heads, "file_path").select(
+        "file_path", "line_no", "n_names", *[f"at_{c}" for c in CSV_HEADER],
+        (F.col("line_no") > F.col("header_no")).alias("is_data"), F.split("line", ",", -1).alias("fields"))
+    raw = split.select(
+        "file_path", "line_no", "is_data", (F.least(*[f"at_{c}" for c in CSV_HEADER]) > 0).alias("head_ok"),
+        (F.col("is_data") & (F.size("fields") != F.col("n_names"))).alias("bad_count"),
+        *[F.when(F.col(f"at_{c}") > 0, F.try_element_at("fields", F.col(f"at_{c}"))).alias(f"raw_{c}") for c in CSV_HEADER])
+    dated = raw.withColumn("time", F.try_to_date(F.when(F.col("raw_time") != "", F.col("raw_time"))))
+
+    bad_value = (F.col("raw_time") != "") & ~(F.col("raw_time").rlike(ISO_DATE) & F.col("time").isNotNull())
+    for m in SOURCE_MEASURES:
+        bad_value = bad_value | ((F.col(f"raw_{m}") != "") & ~F.col(f"raw_{m}").rlike(DECIMAL_NUMBER))
 
     def measure(c: Column) -> Column:
-        value = nullable(c).try_cast("double")
+        value = F.when(c != "", c).try_cast("double")
         if empty_as_nan:
             value = F.when(c == "", F.lit(float("nan"))).otherwise(value)
         return value
 
-    head_ok = F.forall(F.array(*[F.lit(c) for c in CSV_HEADER]),
-                       lambda c: F.array_contains(F.col("names"), c))
-    return joined.select(
-        "file_path", "line_no", is_data.alias("is_data"),
-        head_ok.alias("head_ok"),
-        (is_data & (F.size(fields) != F.size("names"))).alias("bad_count"),
-        (is_data & F.coalesce(bad_time | bad_measure, F.lit(False))).alias("bad_value"),
-        F.try_to_date(nullable(raw_time)).alias("time"),
-        *[measure(m).alias(n) for m, n in zip(raw_measures, SOURCE_MEASURES)],
+    return dated.select(
+        "file_path", "line_no", "is_data", "head_ok", "bad_count",
+        (F.col("is_data") & F.coalesce(bad_value, F.lit(False))).alias("bad_value"),
+        "time", *[measure(F.col(f"raw_{m}")).alias(m) for m in SOURCE_MEASURES],
     )
 
 

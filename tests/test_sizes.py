@@ -12,6 +12,8 @@ from meteolake.operators.neighbours import regional_departures
 from meteolake.operators.typical import climate_analogues
 from meteolake.session import new_workspace
 from meteolake.sinks import files
+from meteolake.sources.landed import parse_lines
+from meteolake.sources.tables import read_table
 
 BY_SERIES = ["latest_day_per_key", "dedupe_daily_rows", "annual_summary", "longest_dry_spell", "approx_monthly_percentiles",
              "missing_day_fill", "climate_zones", "diurnal_range_monthly", "drought_index", "ensemble_spread_monthly",
@@ -95,3 +97,8 @@ def test_days_are_not_multiplied_to_find_what_is_usual(spark, small_dir):
 def test_the_typical_year_sorts_days_by_series_only(spark, small_dir):
     plan = jobs.typical_year(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Sort [") <= 2
+
+
+def test_a_landed_line_is_split_once(spark, small_dir):
+    parsed = parse_lines(read_table(spark, small_dir, "landed_csv_lines"))
+    assert parsed._jdf.queryExecution().optimizedPlan().toString().count("split(line") == 1
