@@ -18,6 +18,23 @@ DAY_KEY = ("location_id", "member", "date")
 # greater stored year, source file and measures (nulls lowest).
 VERSION_ORDER = ("loaded_at", "year", "source_file", "temperature_min", "temperature_max", "precipitation")
 
+# Rows that one task sorts or groups, as long as the table has fewer than MOST_PARTS times as many.
+ROWS_TOGETHER = 250_000
+# A shuffle writes up to this many parts without holding rows in memory (spark.shuffle.sort.bypassMergeThreshold).
+MOST_PARTS = 200
+
+
+def dealt_by_series(raw: DataFrame) -> DataFrame:
+    """The rows dealt out so that each series is in one task, with about ``ROWS_TOGETHER`` rows to a task.
+
+    Raw rows compress so well that tasks sized by shuffled bytes would hold millions of them.  The rows are
+    counted first, which takes only the footers of stored files.  For the largest tables,
+    ``spark.sql.shuffle.partitions`` can allow more parts.
+    """
+    most = max(MOST_PARTS, int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    parts = -(-raw.count() // ROWS_TOGETHER)
+    return raw.repartition(min(max(parts, 1), most), "location_id", "member")
+
 
 def latest_day_per_key(raw: DataFrame) -> DataFrame:
     """One row per (location_id, member, date): the highest-ranking version.
@@ -30,9 +47,8 @@ def latest_day_per_key(raw: DataFrame) -> DataFrame:
     order = [F.col(c).desc_nulls_last() for c in VERSION_ORDER]
     w = Window.partitionBy(*DAY_KEY).orderBy(*order)
     return (
-        raw.where(F.col("date").isNotNull())
-        .select(*RAW_COLUMNS)
-        .repartition("location_id", "member")
+        dealt_by_series(raw.select(*RAW_COLUMNS))
+        .where(F.col("date").isNotNull())
         .withColumn("_rank", F.row_number().over(w))
         .where(F.col("_rank") == 1)
         .drop("_rank")
@@ -81,7 +97,7 @@ def dedupe_rows(raw: DataFrame) -> DataFrame:
     with null.  Rows are dealt out by series first, so that no task has to hold
     the distinct rows of a whole piece of a stored file.
     """
-    return raw.repartition("location_id", "member").groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("n_copies"))
+    return dealt_by_series(raw).groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("n_copies"))
 
 
 def merge_days(target: DataFrame, changes: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteolake.functions.calendar import days_in_year, year_of
+from meteolake.operators.current import dealt_by_series
 
 
 def count_by_stored_year(raw: DataFrame) -> DataFrame:
@@ -97,7 +98,7 @@ def location_series_summary(raw: DataFrame, locations: DataFrame) -> DataFrame:
         F.col("temperature_min").isNull() | F.col("temperature_max").isNull()
         | F.col("precipitation").isNull()
     )
-    summary = raw.repartition("location_id", "member").groupBy("location_id", "member").agg(
+    summary = dealt_by_series(raw).groupBy("location_id", "member").agg(
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
         F.count(F.lit(1)).alias("n_rows"),

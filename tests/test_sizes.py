@@ -7,6 +7,7 @@ import pytest
 
 from meteolake import jobs
 from meteolake.llm.expressions import stored
+from meteolake.operators import current
 from meteolake.operators.breaks import series_breaks
 from meteolake.operators.neighbours import regional_departures
 from meteolake.operators.typical import climate_analogues
@@ -27,6 +28,15 @@ def test_stored_rows_are_dealt_out_before_they_are_sorted_or_grouped(spark, smal
     assert "Scan parquet" in where_stored and "Sort" not in where_stored and "Aggregate" not in where_stored
 
 
+def test_a_task_sorts_a_bounded_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(current, "ROWS_TOGETHER", 100)
+    made = spark.range(3000).selectExpr(
+        "id % 300 location_id", "int(id % 2) member", "date_add(DATE'2020-01-01', int(id / 300)) date", "1f temperature_min", "2f temperature_max",
+        "0f precipitation", "2020 year", "'weather_2020.csv' source_file", "TIMESTAMP'2021-01-01' loaded_at")
+    sorted_rows = current.latest_day_per_key(made).rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
+    assert sum(sorted_rows) == 3000 and max(sorted_rows) < 300
+
+
 def test_large_rows_are_stored_a_few_to_a_file(spark):
     found = stored(spark.range(10).coalesce(1), "large-rows", 4)
     assert sorted(pq.read_metadata(x.removeprefix("file://")).num_rows for x in found.inputFiles()) == [2, 4, 4]
